@@ -23,6 +23,18 @@ from ordersmith.session import stage
 from ordersmith.spec import RETAIL, RetailSpec
 
 
+# Column names and types of the enriched table, in order.
+ENRICHED_DDL = (
+    "Row_ID string, Order_ID string, Order_Date date, Ship_Date date, Ship_Mode string, "
+    "Customer_ID string, Customer_Name string, Segment string, Country string, City string, "
+    "State string, Postal_Code string, Region string, Product_ID string, Category string, "
+    "Sub_Category string, Product_Name string, Sales double, Quantity int, Discount double, "
+    "Profit double, Order_Year int, Order_Month int, Order_Quarter int, Order_DayOfWeek string, "
+    "Delivery_Days int, Profit_Margin_Pct double, Revenue_Band string, Is_Loss boolean, "
+    "Discount_Band string, Revenue_Per_Unit double, Profit_Per_Unit double"
+)
+
+
 @dataclass
 class EnrichedTable:
     """The enriched rows together with what produced them."""

@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersmith.operators import (
     cleaning, dashboards, enrich, outliers, profiling, reports, runs, schema, uploads,
 )
-from ordersmith.plans.enrich_job import EnrichedTable, clean_and_enrich as _clean_and_enrich, clean_stage, prepare_raw
+from ordersmith.plans.enrich_job import (
+    ENRICHED_DDL, EnrichedTable, clean_and_enrich as _clean_and_enrich, clean_stage, prepare_raw,
+)
 from ordersmith.plans.etl_job import run_retail_etl
 from ordersmith.session import scratch_path, stage
 from ordersmith.sources import csv_sink, landed as landed_src
 from ordersmith.sources.tables import read_raw_with_uid, read_table
 from ordersmith.spec import RETAIL
+from ordersmith.streaming.incremental import start_incremental
+from ordersmith.streaming.ingest import landed_stream_from_table, read_ingested, start_ingest
+from ordersmith.streaming.refresh import start_refresh
+from ordersmith.streaming.validation import read_file_validation, start_file_validation
 
 RAW = "order_lines_raw"
 LANDED = "landed_files"
@@ -355,3 +361,40 @@ def daily_upload_activity(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_bands_of_valid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many valid order lines fall in each revenue band, sorted by band."""
     return revenue_band_counts(spark, folder).orderBy("Revenue_Band")
+
+
+# -- streams over the landing folder --------------------------------------
+#
+# Each runs its stream with an available-now trigger over the landed-file
+# listing, then reads back what the sink committed.
+
+def _landed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_stream_from_table(spark, folder, glob=f"{LANDED}.parquet")
+
+
+def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "ingest")
+    start_ingest(_landed_stream(spark, folder), f"{base}/raw", f"{base}/checkpoint").awaitTermination()
+    return read_ingested(spark, f"{base}/raw")
+
+
+def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "refresh")
+    start_refresh(_landed_stream(spark, folder), f"{base}/raw", f"{base}/processed", f"{base}/checkpoint",
+                  history=read_table(spark, folder, RAW)).awaitTermination()
+    return csv_sink.read_csv(spark, f"{base}/processed", ENRICHED_DDL)
+
+
+def file_validation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "file_validation")
+    start_file_validation(_landed_stream(spark, folder), f"{base}/counts", f"{base}/checkpoint").awaitTermination()
+    return read_file_validation(spark, f"{base}/counts")
+
+
+def streaming_clean_and_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving uploads cleaned and enriched one row at a time, clipped with the raw table's fences."""
+    fences = outliers.iqr_fences(_clean_staged(spark, folder), exact=True)
+    base = scratch_path(spark, "incremental")
+    start_incremental(_landed_stream(spark, folder), fences, f"{base}/enriched",
+                      f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(ENRICHED_DDL).parquet(f"{base}/enriched")

@@ -31,7 +31,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv`, typed by ``schema``."""
     return (
         spark.read.schema(schema).options(**CSV_OPTIONS)

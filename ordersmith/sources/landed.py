@@ -31,8 +31,10 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 # One row per CSV record of a file: record 0 is the header (fields = header).
+# landed_us is the file's modification time in microseconds since the epoch.
 RECORD_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
+    T.StructField("landed_us", T.LongType()),
     T.StructField("record_no", T.IntegerType()),
     T.StructField("fields", T.ArrayType(T.StringType())),
     T.StructField("header", T.ArrayType(T.StringType())),
@@ -51,7 +53,7 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -
 
 
 def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Split each file into CSV records: (path, record_no, fields, header).
+    """Split each file into CSV records: (path, landed_at, record_no, fields, header).
 
     Content is decoded one character per byte by default, as the exports are
     Latin-1; UTF-8 text then shows as mojibake and a byte-order mark as
@@ -70,8 +72,8 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
         import pyarrow as pa
 
         csv.field_size_limit(2**31 - 1)
-        types = [pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string())]
-        schema = pa.schema(list(zip(["path", "record_no", "fields", "header"], types)))
+        types = [pa.string(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string())]
+        schema = pa.schema(list(zip(["path", "landed_us", "record_no", "fields", "header"], types)))
 
         def flush(buf):
             cols = list(zip(*buf))
@@ -79,30 +81,35 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
 
         for batch in batches:
             paths = batch.column("path").to_pylist()
+            landed = batch.column("modification_time").cast(pa.int64()).to_pylist()
             contents = batch.column("content")
             buf = []
             for i, path in enumerate(paths):
+                at = landed[i]
                 raw = contents[i].as_py() or b""
                 header = None
                 n = 0
                 for rec in csv.reader(io.StringIO(raw.decode(encoding), newline="")):
                     if header is None:
                         header = [v if v != "" else None for v in rec]
-                        buf.append((path, 0, header, header))
+                        buf.append((path, at, 0, header, header))
                         continue
                     if not rec:
                         continue
                     n += 1
-                    buf.append((path, n, [v if v != "" else None for v in rec], header))
+                    buf.append((path, at, n, [v if v != "" else None for v in rec], header))
                     if len(buf) >= chunk_rows:
                         yield flush(buf)
                         buf = []
                 if header is None:
-                    buf.append((path, 0, [], []))
+                    buf.append((path, at, 0, [], []))
             if buf:
                 yield flush(buf)
 
-    return landed.select("path", "content").mapInArrow(split_files, RECORD_SCHEMA)
+    parsed = landed.select("path", "modification_time", "content").mapInArrow(split_files, RECORD_SCHEMA)
+    return parsed.select(
+        "path", F.timestamp_micros("landed_us").alias("landed_at"), "record_no", "fields", "header"
+    )
 
 
 def normalize_name_col(name: Column) -> Column:
@@ -139,18 +146,27 @@ def csv_scan(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     )
 
 
-def bind_by_header(records: DataFrame, columns: tuple[str, ...] = RETAIL.columns) -> DataFrame:
+def bind_fields(records: DataFrame, columns: tuple[str, ...] = RETAIL.columns,
+                extra: tuple[str, ...] = ()) -> DataFrame:
     """Bind each record's fields to ``columns`` by normalised header name.
 
     Names match exactly (case counts); a name missing from a file's header is
-    NULL for its rows, and extra columns are dropped.
+    NULL for its rows, and extra columns are dropped.  The output keeps
+    ``path``, ``record_no`` and the record columns named in ``extra``; header
+    records (record 0) are kept too.
     """
     norm = normalized_header("header")
-    out = [F.col("path"), F.col("record_no")]
+    out = [F.col("path"), F.col("record_no"), *[F.col(c) for c in extra]]
     for name in columns:
         pos = F.array_position(norm, name).cast("int")
         out.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).alias(name))
-    return records.where(F.col("record_no") > 0).select(*out)
+    return records.select(*out)
+
+
+def bind_by_header(records: DataFrame, columns: tuple[str, ...] = RETAIL.columns,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
+    """The data records of :func:`bind_fields`, without the header records."""
+    return bind_fields(records.where(F.col("record_no") > 0), columns, extra)
 
 
 def csv_scan_folder(landed: DataFrame, spec: RetailSpec = RETAIL, encoding: str = "ISO-8859-1") -> DataFrame:
