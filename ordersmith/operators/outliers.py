@@ -93,9 +93,9 @@ class _Bracket:
     column: str
     k: int          # 1-based target rank among the column's values
     lo: float | None = None   # exclusive lower bound; None is minus infinity
-    hi: float | None = None   # inclusive upper bound; None is plus infinity
+    hi: float | None = None   # exclusive upper bound; None is plus infinity
     below: int = 0  # values <= lo
-    m: int = 0      # values in (lo, hi]
+    m: int = 0      # values strictly between lo and hi
     a: float | None = None
     b: float | None = None
     value: float | None = None
@@ -105,19 +105,22 @@ class _Bracket:
         if self.lo is not None:
             cond = cond & (v > F.lit(self.lo))
         if self.hi is not None:
-            cond = cond & (v <= F.lit(self.hi))
+            cond = cond & (v < F.lit(self.hi))
         return cond
 
 
 def exact_quantiles(df: DataFrame, columns: tuple[str, ...] = RETAIL.clipped,
                     probs: tuple[float, ...] = QUARTILES, max_buffer: int = 100_000,
-                    accuracy: int = 10_000, max_passes: int = 40) -> dict[str, tuple[int, list[float]]]:
+                    accuracy: int = 10_000, max_passes: int = 64) -> dict[str, tuple[int, list[float]]]:
     """Per column: (n, values at ranks ceil(p * n)), exact and never interpolated.
 
-    Each round sorts a bracket's values in one buffer once it holds at most
-    ``max_buffer`` of them; larger brackets are narrowed around their target
-    rank by sketch pivots whose ranks are then counted exactly, so the result
-    does not depend on sketch accuracy -- only the number of passes does.
+    Each target rank sits in an open value bracket.  A bracket holding at most
+    ``max_buffer`` values is sorted in one buffer and the value read off.  A
+    larger one gets two sketch pivots near its target; the next pass counts
+    exactly how many bracket values lie below and at each pivot, which either
+    identifies a pivot as the answer or shrinks the bracket to exclude both
+    pivots' values.  Sketch accuracy changes only the number of passes, never
+    the result, and every pass handles all brackets of all columns at once.
     """
     counts = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     brackets: list[_Bracket] = []
@@ -136,18 +139,20 @@ def exact_quantiles(df: DataFrame, columns: tuple[str, ...] = RETAIL.clipped,
         aggs = []
         for j, b in enumerate(open_):
             v = F.col(b.column)
-            inside = F.when(b.inside(v), v)
+            inside = b.inside(v)
             r = b.k - b.below
             if b.m <= max_buffer:
-                aggs.append(F.element_at(F.array_sort(F.collect_list(inside)), r).alias(f"x{j}"))
+                aggs.append(F.element_at(F.array_sort(F.collect_list(F.when(inside, v))), r).alias(f"x{j}"))
             elif b.a is None:
                 p = r / b.m
                 aggs.append(F.percentile_approx(
-                    inside, [max(0.0, p - delta), min(1.0, p + delta)], accuracy).alias(f"x{j}"))
+                    F.when(inside, v), [max(0.0, p - delta), min(1.0, p + delta)], accuracy).alias(f"x{j}"))
             else:
                 aggs.append(F.struct(
-                    F.count_if(b.inside(v) & (v <= F.lit(b.a))).alias("ca"),
-                    F.count_if(b.inside(v) & (v <= F.lit(b.b))).alias("cb"),
+                    F.count_if(inside & (v < F.lit(b.a))).alias("lt_a"),
+                    F.count_if(inside & (v <= F.lit(b.a))).alias("le_a"),
+                    F.count_if(inside & (v < F.lit(b.b))).alias("lt_b"),
+                    F.count_if(inside & (v <= F.lit(b.b))).alias("le_b"),
                 ).alias(f"x{j}"))
         row = df.agg(*aggs).first()
         for j, b in enumerate(open_):
@@ -157,14 +162,17 @@ def exact_quantiles(df: DataFrame, columns: tuple[str, ...] = RETAIL.clipped,
             elif b.a is None:
                 b.a, b.b = float(x[0]), float(x[1])
             else:
-                ca, cb = x["ca"], x["cb"]
                 r = b.k - b.below
-                if r <= ca:
-                    b.hi, b.m = b.a, ca
-                elif r <= cb:
-                    b.lo, b.hi, b.below, b.m = b.a, b.b, b.below + ca, cb - ca
+                if x["lt_a"] < r <= x["le_a"]:
+                    b.value = b.a
+                elif x["lt_b"] < r <= x["le_b"]:
+                    b.value = b.b
+                elif r <= x["lt_a"]:
+                    b.hi, b.m = b.a, x["lt_a"]
+                elif r <= x["lt_b"]:
+                    b.lo, b.hi, b.below, b.m = b.a, b.b, b.below + x["le_a"], x["lt_b"] - x["le_a"]
                 else:
-                    b.lo, b.below, b.m = b.b, b.below + cb, b.m - cb
+                    b.lo, b.below, b.m = b.b, b.below + x["le_b"], b.m - x["le_b"]
                 b.a = b.b = None
     else:
         raise RuntimeError("exact quantile selection did not converge")
@@ -253,7 +261,3 @@ def quartiles_by_group(df: DataFrame, group: str, value: str,
         df.groupBy(group).agg(F.count(value).alias("n"), q.alias("q"))
         .select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     )
-
-
-def quartiles_spec_columns(spec: RetailSpec = RETAIL) -> tuple[str, ...]:
-    return spec.clipped

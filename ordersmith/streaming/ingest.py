@@ -19,6 +19,15 @@ from ordersmith.sources.landed import LANDED_SCHEMA, bind_by_header, object_key,
 from ordersmith.spec import RETAIL, RetailSpec
 
 
+# The fixed layout of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 def raw_schema(spec: RetailSpec = RETAIL) -> T.StructType:
     """The raw table's layout: every export column and the source file, as strings."""
     return T.StructType([T.StructField(c, T.StringType()) for c in (*spec.columns, spec.source_column)])
@@ -27,7 +36,7 @@ def raw_schema(spec: RetailSpec = RETAIL) -> T.StructType:
 def landed_stream_from_folder(spark: SparkSession, folder: str, glob: str = "*.csv",
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the files landing in ``folder``, one row per file."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(
