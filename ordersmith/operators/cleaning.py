@@ -67,24 +67,53 @@ def filter_date_order(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
     return df.where(F.col(spec.ship_date) >= F.col(spec.order_date))
 
 
-def typed_rows(raw: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> DataFrame:
-    """Deduplicated rows with numbers parsed and failures dropped; dates parsed, kept if NULL."""
-    return (
-        drop_duplicates(raw, spec)
-        .transform(lambda d: nullify_sentinels(d, spec))
-        .transform(lambda d: drop_null_rows(d, spec.numeric))
-        .transform(lambda d: cast_numeric(d, spec))
-        .transform(lambda d: parse_dates(d, spec, iso_fallback))
-    )
+COPIES = "_copies"
+
+
+def distinct_with_copies(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
+    """One row per distinct raw row, with how many copies of it the input holds."""
+    return export_columns(raw, spec).groupBy(*spec.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def typed_columns(spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> list:
+    """The export columns with null tokens nulled, numbers and dates parsed."""
+    out = []
+    for c in spec.columns:
+        v = nullify_tokens(c, spec.null_tokens)
+        if c in spec.numeric:
+            v = parse_number(v)
+        elif c in spec.date_columns:
+            v = parse_mixed_date(v, iso_fallback)
+        out.append(v.alias(c))
+    return out
+
+
+def valid_row(spec: RetailSpec = RETAIL) -> F.Column:
+    """A typed row passes every row rule: four numbers, two dates, shipped on or after ordered."""
+    cond = F.col(spec.ship_date) >= F.col(spec.order_date)
+    for c in (*spec.numeric, *spec.date_columns):
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def clean_distinct(distinct: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> DataFrame:
+    """Typed, valid rows from the output of :func:`distinct_with_copies`."""
+    typed = distinct.select(*typed_columns(spec, iso_fallback), F.col(COPIES))
+    keep = F.col(COPIES) * F.coalesce(valid_row(spec).cast("int"), F.lit(0)) > 0
+    return typed.where(keep).drop(COPIES)
 
 
 def clean_rows(raw: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> DataFrame:
-    """Raw order lines to typed, valid rows, before outlier handling."""
-    return (
-        typed_rows(raw, spec, iso_fallback)
-        .transform(lambda d: drop_missing_dates(d, spec))
-        .transform(lambda d: filter_date_order(d, spec))
-    )
+    """Raw order lines to typed, valid rows, before outlier handling.
+
+    Equivalent to the step-by-step chain (dedup, null tokens, missing numbers,
+    number parsing, date parsing, missing dates, date order), planned as one
+    aggregate, one projection and one filter.  The filter is tied to the
+    dedup's copy count so that Catalyst keeps it above the dedup: the parsing
+    then runs once per distinct row in the parallel post-shuffle tasks, rather
+    than on every raw row in the scan tasks and again after the shuffle.
+    """
+    return clean_distinct(distinct_with_copies(raw, spec), spec, iso_fallback)
 
 
 def date_failures(parsed: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.functions.values import is_null_token, nullify_tokens, parse_fails, parse_mixed_date
+from ordersmith.functions.values import is_null_token, nullify_tokens, parse_fails, parse_mixed_date, parse_number
+from ordersmith.operators.cleaning import COPIES, distinct_with_copies
 from ordersmith.spec import RETAIL, RetailSpec
 
 FUNNEL_STAGES = ("read", "dedup", "missing_numbers", "bad_numbers", "bad_dates", "date_order", "winsorize")
@@ -19,21 +20,43 @@ QUARANTINE_REASONS = ("duplicate", "missing_number", "bad_number", "bad_date", "
 ROW_FILE, ROW_INDEX = "_row_file", "_row_index"
 
 
-def rule_flags(spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> dict[str, Column]:
-    """Which clean-up rule a raw (string) row breaks first, as boolean columns.
+def _helper(kind: str, column: str) -> str:
+    return f"_{kind}_{column}"
 
-    Each flag is true only when every earlier rule passed, so at most one is true.
+
+def with_rule_helpers(df: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> DataFrame:
+    """Append each core column nulled and parsed once, for :func:`rule_flags` to read.
+
+    Keeping them as their own columns lets every flag refer to them instead
+    of repeating the parsing expressions, so each is computed once per row.
     """
     tokens = spec.null_tokens
-    nulled = {c: nullify_tokens(c, tokens) for c in spec.columns}
-    missing = F.lit(False)
+    helpers = []
     for c in spec.numeric:
-        missing = missing | nulled[c].isNull()
+        nulled = nullify_tokens(c, tokens)
+        helpers += [nulled.alias(_helper("n", c)), parse_number(nulled).alias(_helper("p", c))]
+    for c in spec.date_columns:
+        helpers.append(parse_mixed_date(nullify_tokens(c, tokens), iso_fallback).alias(_helper("d", c)))
+    return df.select("*", *helpers)
+
+
+def drop_rule_helpers(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
+    names = [_helper(k, c) for c in spec.numeric for k in ("n", "p")]
+    names += [_helper("d", c) for c in spec.date_columns]
+    return df.drop(*names)
+
+
+def rule_flags(spec: RetailSpec = RETAIL) -> dict[str, Column]:
+    """Which clean-up rule a row with :func:`with_rule_helpers` columns breaks first.
+
+    Each flag is true only when every earlier rule passed, so at most one is true.
+    """
+    missing = F.lit(False)
     bad_number = F.lit(False)
     for c in spec.numeric:
-        bad_number = bad_number | parse_fails(nulled[c])
-    od = parse_mixed_date(nulled[spec.order_date], iso_fallback)
-    sd = parse_mixed_date(nulled[spec.ship_date], iso_fallback)
+        missing = missing | F.col(_helper("n", c)).isNull()
+        bad_number = bad_number | F.col(_helper("p", c)).isNull()
+    od, sd = (F.col(_helper("d", c)) for c in spec.date_columns)
     bad_date = od.isNull() | sd.isNull()
     return {
         "missing_number": missing,
@@ -43,21 +66,25 @@ def rule_flags(spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> dict[st
     }
 
 
-def first_failed_rule(spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> Column:
-    """The name of the first rule a raw row breaks, or NULL for a clean row."""
+def first_failed_rule(spec: RetailSpec = RETAIL) -> Column:
+    """The name of the first rule a row breaks, or NULL for a clean row (needs the helpers)."""
     reason = F.lit(None).cast("string")
-    for name, flag in reversed(list(rule_flags(spec, iso_fallback).items())):
+    for name, flag in reversed(list(rule_flags(spec).items())):
         reason = F.when(flag, F.lit(name)).otherwise(reason)
     return reason
 
 
 def row_funnel(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
     """Rows kept and dropped at each cleaning stage, from one pass over the raw rows."""
-    cols = list(spec.columns)
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    return funnel_from_distinct(distinct_with_copies(raw, spec), spec)
+
+
+def funnel_from_distinct(distinct: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
+    """The row funnel from distinct rows carrying their copy count (``_copies``)."""
+    distinct = with_rule_helpers(distinct, spec)
     flags = rule_flags(spec)
     totals = distinct.agg(
-        F.sum("_copies").alias("read"),
+        F.sum(COPIES).alias("read"),
         F.count(F.lit(1)).alias("dedup"),
         *[F.count_if(flag).alias(name) for name, flag in flags.items()],
     )
@@ -86,28 +113,41 @@ def with_row_uid(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias(ROW_INDEX))
 
 
-def quarantine_bad_rows(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
+KEEPER = "_keeper"
+
+
+def distinct_with_keepers(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
+    """Distinct raw rows with their copy count and the lowest row id among the copies.
+
+    ``raw`` must carry the unique row id of :func:`with_row_uid`.
+    """
+    return raw.groupBy(*spec.columns).agg(
+        F.count(F.lit(1)).alias(COPIES),
+        F.min(F.struct(F.col(ROW_FILE), F.col(ROW_INDEX))).alias(KEEPER),
+    )
+
+
+def quarantine_bad_rows(raw: DataFrame, spec: RetailSpec = RETAIL, distinct: DataFrame | None = None) -> DataFrame:
     """Every raw row the clean-up drops, with the first rule it breaks.
 
-    ``raw`` must carry the unique row id of :func:`with_row_uid`.  Of k equal
-    rows one (the lowest id) is kept and k-1 are duplicates.  The keeper is
-    found by aggregation and joined back on the unique id, so the join keys
-    never skew, however many copies one row has.
+    ``raw`` must carry the unique row id of :func:`with_row_uid`; ``distinct``
+    is :func:`distinct_with_keepers` of it, computed here unless given.  Of k
+    equal rows one (the lowest id) is kept and k-1 are duplicates.  Rules are
+    judged once per distinct row, and the verdicts reach the raw rows by a
+    join on the unique row id, so the join keys never skew, however many
+    copies one row has.
     """
     cols = list(spec.columns)
-    keepers = (
-        raw.groupBy(*cols)
-        .agg(F.min(F.struct(F.col(ROW_FILE), F.col(ROW_INDEX))).alias("_k"))
-        .select(F.col("_k")[ROW_FILE].alias(ROW_FILE), F.col("_k")[ROW_INDEX].alias(ROW_INDEX),
-                F.lit(True).alias("_keeper"))
+    distinct = distinct if distinct is not None else distinct_with_keepers(raw, spec)
+    verdicts = with_rule_helpers(distinct, spec).select(
+        F.col(KEEPER)[ROW_FILE].alias(ROW_FILE), F.col(KEEPER)[ROW_INDEX].alias(ROW_INDEX),
+        F.coalesce(first_failed_rule(spec), F.lit("")).alias("_verdict"),
     )
-    tagged = raw.join(keepers, [ROW_FILE, ROW_INDEX], "left")
-    reason = F.when(F.col("_keeper").isNull(), F.lit("duplicate")).otherwise(first_failed_rule(spec))
     out_cols = cols + ([spec.source_column] if spec.source_column in raw.columns else [])
-    return (
-        tagged.select(*out_cols, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    tagged = raw.select(*out_cols, ROW_FILE, ROW_INDEX).join(verdicts, [ROW_FILE, ROW_INDEX], "left")
+    reason = F.when(F.col("_verdict").isNull(), F.lit("duplicate")) \
+        .when(F.col("_verdict") != "", F.col("_verdict"))
+    return tagged.select(*out_cols, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def raw_null_profile(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
@@ -141,9 +181,13 @@ def cast_failure_values(rows: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame
 
 def conflicting_row_versions(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
     """Row IDs that occur with more than one distinct version of the export columns."""
+    return versions_from_distinct(distinct_with_copies(raw, spec), spec)
+
+
+def versions_from_distinct(distinct: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
+    """Conflicting Row IDs from distinct rows carrying their copy count (``_copies``)."""
     key = spec.columns[0]
     return (
-        raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy(key).agg(F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("copies"))
+        distinct.groupBy(key).agg(F.count(F.lit(1)).alias("versions"), F.sum(COPIES).alias("copies"))
         .where(F.col("versions") > 1)
     )

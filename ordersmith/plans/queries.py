@@ -15,10 +15,10 @@ from ordersmith.operators import (
     cleaning, dashboards, enrich, outliers, profiling, reports, runs, schema, uploads,
 )
 from ordersmith.plans.enrich_job import (
-    ENRICHED_DDL, EnrichedTable, clean_and_enrich as _clean_and_enrich, clean_stage, prepare_raw,
+    ENRICHED_DDL, EnrichedTable, enrich_clean, prepare_raw,
 )
 from ordersmith.plans.etl_job import run_retail_etl
-from ordersmith.session import scratch_path, stage
+from ordersmith.session import scratch_path, snapshot_key, stage, stage_once
 from ordersmith.sources import csv_sink, landed as landed_src
 from ordersmith.sources.tables import read_raw_with_uid, read_table
 from ordersmith.spec import RETAIL
@@ -37,8 +37,53 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_raw(read_table(spark, folder, RAW))
 
 
+# Reports over one snapshot of the raw table share one staged copy of its
+# clean rows and one fence table per quartile mode.  Parquet files are never
+# rewritten in place, so the input file list identifies the snapshot.
+SNAPSHOT_VERSION = 2
+
+
+def _snapshot_key(spark: SparkSession, folder: str, *settings: object) -> str:
+    files = sorted(read_table(spark, folder, RAW).inputFiles())
+    return snapshot_key(SNAPSHOT_VERSION, files, RETAIL, *settings)
+
+
+def _distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot's distinct raw rows, each with its copy count and keeper row id.
+
+    The one shuffle of the raw table; every per-step report, the funnel, the
+    quarantine and the clean rows derive from it without shuffling raw rows again.
+    """
+    def build() -> DataFrame:
+        raw = prepare_raw(read_raw_with_uid(spark, folder), keep=(profiling.ROW_FILE, profiling.ROW_INDEX))
+        return profiling.distinct_with_keepers(raw)
+
+    return stage_once(spark, "distinct_rows", _snapshot_key(spark, folder), build)
+
+
+def _distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _distinct(spark, folder).select(*RETAIL.columns)
+
+
+def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
+    return stage_once(spark, "clean_rows", _snapshot_key(spark, folder),
+                      lambda: cleaning.clean_distinct(_distinct(spark, folder)))
+
+
+def _fences(spark: SparkSession, folder: str, exact: bool) -> outliers.FenceTable:
+    clean = _clean_staged(spark, folder)
+    if not exact:
+        return outliers.iqr_fences(clean)
+    frame = stage_once(spark, "exact_fences", _snapshot_key(spark, folder, "exact"),
+                       lambda: outliers.iqr_fences(clean, exact=True).to_frame(spark))
+    by_column = {r.column_name: outliers.Fence(*r) for r in frame.collect()}
+    return outliers.FenceTable(tuple(by_column[c] for c in RETAIL.clipped if c in by_column))
+
+
 def _exact(spark: SparkSession, folder: str) -> EnrichedTable:
-    return _clean_and_enrich(read_table(spark, folder, RAW), RETAIL, exact=True)
+    clean = _clean_staged(spark, folder)
+    fences = _fences(spark, folder, exact=True)
+    return EnrichedTable(clean, fences, enrich_clean(clean, fences))
 
 
 def _exact_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +93,7 @@ def _exact_enriched(spark: SparkSession, folder: str) -> DataFrame:
 # -- cleaning steps ----------------------------------------------------------
 
 def drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.drop_duplicates(_raw(spark, folder))
+    return _distinct_rows(spark, folder)
 
 
 def nullify_sentinels(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +101,7 @@ def nullify_sentinels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _nulled(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.nullify_sentinels(cleaning.drop_duplicates(_raw(spark, folder)))
+    return cleaning.nullify_sentinels(_distinct_rows(spark, folder))
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +121,7 @@ def parse_dates_iso_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_rows(_raw(spark, folder))
+    return _clean_staged(spark, folder)
 
 
 def date_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +146,7 @@ def require_columns(spark: SparkSession, folder: str) -> DataFrame:
 # -- profiles of the raw rows ---------------------------------------------
 
 def row_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.row_funnel(_raw(spark, folder))
+    return profiling.funnel_from_distinct(_distinct(spark, folder))
 
 
 def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,39 +158,35 @@ def cast_failure_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_row_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.conflicting_row_versions(_raw(spark, folder))
+    return profiling.versions_from_distinct(_distinct(spark, folder))
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows, written to their own table and read back from it."""
     raw = prepare_raw(read_raw_with_uid(spark, folder), keep=(profiling.ROW_FILE, profiling.ROW_INDEX))
-    return stage(profiling.quarantine_bad_rows(raw), "quarantine")
+    return stage(profiling.quarantine_bad_rows(raw, distinct=_distinct(spark, folder)), "quarantine")
 
 
 # -- per-row features of clean rows --------------------------------------
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.calendar_features(clean_rows(spark, folder))
+    return enrich.calendar_features(_clean_staged(spark, folder))
 
 
 def delivery_days(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.delivery_days(clean_rows(spark, folder))
+    return enrich.delivery_days(_clean_staged(spark, folder))
 
 
 def profit_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.profit_ratios(clean_rows(spark, folder))
+    return enrich.profit_ratios(_clean_staged(spark, folder))
 
 
 def segment_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.segment_bands(clean_rows(spark, folder))
+    return enrich.segment_bands(_clean_staged(spark, folder))
 
 
 # -- quartiles, fences, clipping ------------------------------------------
 
-def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_stage(read_table(spark, folder, RAW))
-
-
 def exact_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.quartile_frame(spark, outliers.exact_quantiles(_clean_staged(spark, folder), RETAIL.clipped))
 
@@ -159,7 +200,7 @@ def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.fence_frame(spark, outliers.iqr_fences(_clean_staged(spark, folder), exact=True))
+    return outliers.fence_frame(spark, _fences(spark, folder, exact=True))
 
 
 def winsorize(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +214,7 @@ def clip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_clip_report(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean_staged(spark, folder)
-    return outliers.clip_report(clean, outliers.iqr_fences(clean, exact=True))
+    return outliers.clip_report(_clean_staged(spark, folder), _fences(spark, folder, exact=True))
 
 
 def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,13 +223,14 @@ def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_quartiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.quartiles_by_group(clean_rows(spark, folder), "Category", "Sales")
+    return outliers.quartiles_by_group(_clean_staged(spark, folder), "Category", "Sales")
 
 
 # -- the enriched table and its reports -----------------------------------
 
 def clean_and_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean_and_enrich(read_table(spark, folder, RAW)).enriched
+    clean = _clean_staged(spark, folder)
+    return enrich_clean(clean, outliers.iqr_fences(clean))
 
 
 def clean_and_enrich_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,7 +434,7 @@ def file_validation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_clean_and_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving uploads cleaned and enriched one row at a time, clipped with the raw table's fences."""
-    fences = outliers.iqr_fences(_clean_staged(spark, folder), exact=True)
+    fences = _fences(spark, folder, exact=True)
     base = scratch_path(spark, "incremental")
     start_incremental(_landed_stream(spark, folder), fences, f"{base}/enriched",
                       f"{base}/checkpoint").awaitTermination()

@@ -8,9 +8,13 @@ one machine.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,3 +46,40 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def snapshot_key(*parts: object) -> str:
+    """A stable key for a result computed from ``parts`` (input files, settings)."""
+    return hashlib.sha256(json.dumps([repr(p) for p in parts]).encode("utf-8")).hexdigest()[:32]
+
+
+def _complete(spark: SparkSession, path: str) -> bool | None:
+    """True if a finished write sits at ``path``, False if a partial one, None if nothing."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        pass
+    try:
+        spark.read.text(path)
+        return False
+    except AnalysisException:
+        return None
+
+
+def stage_once(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write ``build()`` once per key under the checkpoint folder; later calls read it back.
+
+    Meant for results of immutable inputs -- the key must name them (for
+    example the input file list and every setting).  A finished earlier write
+    is reused; a partial one is left untouched and the result is written to a
+    fresh folder instead.  Nothing is ever overwritten or deleted.
+    """
+    path = f"{checkpoint_root(spark)}/ordersmith/snapshots/{name}-{key}"
+    state = _complete(spark, path)
+    if state:
+        return spark.read.parquet(path)
+    if state is False:
+        return stage(build(), name)
+    build().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordersmith.operators.profiling import rule_flags
+from ordersmith.operators.profiling import rule_flags, with_rule_helpers
 from ordersmith.sources.landed import bind_fields, parse_records
 from ordersmith.spec import RETAIL, RetailSpec
 
@@ -23,7 +23,7 @@ VALIDATION_SCHEMA = ("path string, records bigint, missing_numbers bigint, bad_n
 
 def file_validation_counts(landed: DataFrame, spec: RetailSpec = RETAIL, encoding: str = "ISO-8859-1") -> DataFrame:
     """Per file: records and how many fall to each row rule (no duplicate check)."""
-    bound = bind_fields(parse_records(landed, encoding), spec.columns)
+    bound = with_rule_helpers(bind_fields(parse_records(landed, encoding), spec.columns), spec)
     flags = rule_flags(spec)
     is_record = F.col("record_no") > 0
     any_flag = F.lit(False)
