@@ -3,9 +3,8 @@
 Sums and counts aggregate partially map-side.  Distinct counts
 (``count(DISTINCT Order_ID)``) are planned by Spark as a first aggregation
 keyed on (group, Order_ID), so even a customer holding a tenth of all rows is
-spread over many tasks before its final count.  Top-k reports rank in two
-stages -- within salted sub-groups, then among the few survivors -- so no task
-ever sorts a whole group.
+spread over many tasks before its final count.  Top-k reports keep only each
+map partition's top k before shuffling, so no task ever ranks a whole group.
 """
 
 from __future__ import annotations
@@ -18,6 +17,11 @@ def _margin(profit: Column, sales: Column) -> Column:
     return F.try_divide(100 * profit, F.when(sales != 0, sales))
 
 
+# Largest k for which Spark plans a rank filter as a partial top-k ahead of
+# the shuffle (spark.sql.optimizer.windowGroupLimitThreshold, default 1000).
+WINDOW_GROUP_LIMIT = 1000
+
+
 def _salt_buckets(df: DataFrame) -> int:
     return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
@@ -27,19 +31,23 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, entity: list[str],
     """Rows whose ``rank`` (1 + rows in the same partition with a strictly larger
     ``value``) is at most ``k``; ties at the cut are all kept.
 
-    Stage one ranks within (partition, salt) sub-groups, where the salt is a
-    hash of the entity; any row of global rank <= k has sub-group rank <= k,
-    so only the survivors -- at most about k per sub-group -- meet in stage two.
+    For ``k`` up to the window-group limit, Spark itself keeps only the top k
+    of each map partition before the shuffle, so no task ever ranks a whole
+    group.  Above it (or when ``buckets`` is given) the ranking runs in two
+    stages: within (partition, salt) sub-groups, the salt a hash of the
+    entity, then among the survivors; a row of global rank <= k has sub-group
+    rank <= k, so the result is the same.
     """
     partition = partition or []
+    order = F.col(value).desc()
+    final = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
+    if buckets is None and k <= WINDOW_GROUP_LIMIT:
+        return df.withColumn("rank", F.rank().over(final)).where(F.col("rank") <= k)
     buckets = buckets or _salt_buckets(df)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in entity]), F.lit(buckets))
-    salted = df.withColumn("_salt", salt)
-    w1 = Window.partitionBy(*partition, "_salt").orderBy(F.col(value).desc())
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in entity]), F.lit(buckets)))
+    w1 = Window.partitionBy(*partition, "_salt").orderBy(order)
     survivors = salted.withColumn("_r", F.rank().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(*partition).orderBy(F.col(value).desc()) if partition else \
-        Window.orderBy(F.col(value).desc())
-    return survivors.withColumn("rank", F.rank().over(w2)).where(F.col("rank") <= k)
+    return survivors.withColumn("rank", F.rank().over(final)).where(F.col("rank") <= k)
 
 
 def monthly_sales_trend(df: DataFrame) -> DataFrame:

@@ -81,5 +81,11 @@ def stage_once(spark: SparkSession, name: str, key: str, build: Callable[[], Dat
         return spark.read.parquet(path)
     if state is False:
         return stage(build(), name)
-    build().write.mode("errorifexists").parquet(path)
+    try:
+        build().write.mode("errorifexists").parquet(path)
+    except AnalysisException:
+        # Another job wrote the same snapshot meanwhile: use it if finished.
+        if _complete(spark, path):
+            return spark.read.parquet(path)
+        return stage(build(), name)
     return spark.read.parquet(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from ordersmith.operators import dashboards, runs
 from ordersmith.operators.skew import salted_lookup_join
 from ordersmith.sources.tables import read_table
@@ -29,12 +31,13 @@ def test_latest_state_prefers_advanced_state_on_tie(spark):
     assert got == {"r1": "SUCCEEDED", "r2": "RUNNING"}
 
 
-def test_top_k_with_ties_matches_brute_force(spark):
+@pytest.mark.parametrize("buckets", [None, 7])
+def test_top_k_with_ties_matches_brute_force(spark, buckets):
     rng = random.Random(3)
     rows = [(f"g{rng.randint(0, 2)}", f"e{i}", float(rng.randint(0, 30))) for i in range(400)]
-    df = spark.createDataFrame(rows, "g string, e string, v double")
+    df = spark.createDataFrame(rows, "g string, e string, v double").repartition(5)
     got = sorted((r.g, r.e, r.rank) for r in
-                 dashboards.top_k_with_ties(df, "v", 10, entity=["e"], partition=["g"], buckets=7).collect())
+                 dashboards.top_k_with_ties(df, "v", 10, entity=["e"], partition=["g"], buckets=buckets).collect())
     expected = []
     for g, e, v in rows:
         rank = 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 > v)
