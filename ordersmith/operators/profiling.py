@@ -150,6 +150,11 @@ def quarantine_bad_rows(raw: DataFrame, spec: RetailSpec = RETAIL, distinct: Dat
     return tagged.select(*out_cols, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def quarantine_by_file(quarantined: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
+    """Per upload and rule: how many of its rows were quarantined."""
+    return quarantined.groupBy(spec.source_column, "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def raw_null_profile(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
     """Per export column: rows, real NULLs, null-like tokens and their combined share."""
     cols = list(spec.columns)

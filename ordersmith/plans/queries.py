@@ -167,6 +167,11 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     return stage(profiling.quarantine_bad_rows(raw, distinct=_distinct(spark, folder)), "quarantine")
 
 
+def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per upload and rule, to trace a bad export to its source."""
+    return profiling.quarantine_by_file(quarantine_bad_rows(spark, folder))
+
+
 # -- per-row features of clean rows --------------------------------------
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,13 @@ def test_quarantine_keeps_one_copy_of_each_row(spark):
     df = spark.createDataFrame(rows, schema)
     out = sorted(r.reason for r in profiling.quarantine_bad_rows(df).collect())
     assert out == ["bad_number", "duplicate", "duplicate"]
+
+
+def test_quarantine_by_file_counts_every_quarantined_row(spark, tables):
+    from collections import Counter
+
+    path = tables("odd")
+    rows = queries.quarantine_bad_rows(spark, path).select("source_file", "reason").collect()
+    expected = Counter((r.source_file, r.reason) for r in rows)
+    got = {(r.source_file, r.reason): r.rows for r in queries.quarantine_by_file(spark, path).collect()}
+    assert got == dict(expected)
