@@ -6,7 +6,10 @@ the quality report and the row funnel as tables.
 
 The parsed uploads are written once under the checkpoint folder, so parsing
 (the only Python step) runs once, and the funnel, the cleaned rows and the
-report all count the very same rows even if more files land mid-run.
+report all count the very same rows even if more files land mid-run.  The
+raw rows are shuffled once, by the dedup; its distinct rows (with copy
+counts) are staged, and both the clean rows and the row funnel derive from
+them without another shuffle.
 """
 
 from __future__ import annotations
@@ -16,10 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.operators import profiling, reports
+from ordersmith.operators import cleaning, outliers, profiling, reports
 from ordersmith.operators.outliers import FenceTable
 from ordersmith.operators.schema import MissingColumnsError, needed_columns
-from ordersmith.plans.enrich_job import clean_and_enrich
+from ordersmith.plans.enrich_job import enrich_clean
 from ordersmith.session import stage
 from ordersmith.sources import csv_sink
 from ordersmith.sources.landed import bind_by_header, normalized_header, parse_records
@@ -56,10 +59,13 @@ def run_retail_etl(landed: DataFrame, output_path: str, spec: RetailSpec = RETAI
     records = stage(parse_records(landed, encoding), "parsed_uploads")
     check_landed_columns(records, spec)
     raw = bind_by_header(records, spec.columns).drop("path", "record_no")
-    table = clean_and_enrich(raw, spec, exact=exact)
-    csv_sink.write_csv(table.enriched, output_path, single_file=single_file)
-    report = stage(reports.quality_report(table.enriched), "quality_report")
-    funnel = stage(profiling.row_funnel(raw, spec), "row_funnel")
-    return JobResult(table.enriched, report, funnel, table.fences, output_path)
+    distinct = stage(cleaning.distinct_with_copies(raw, spec), "distinct_rows")
+    clean = stage(cleaning.clean_distinct(distinct, spec), "clean_rows")
+    fences = outliers.iqr_fences(clean, spec.clipped, spec.fence_factor, exact, spec.quantile_rel_error)
+    enriched = enrich_clean(clean, fences, spec)
+    csv_sink.write_csv(enriched, output_path, single_file=single_file)
+    report = stage(reports.quality_report(enriched), "quality_report")
+    funnel = stage(profiling.funnel_from_distinct(distinct, spec), "row_funnel")
+    return JobResult(enriched, report, funnel, fences, output_path)
 
 
