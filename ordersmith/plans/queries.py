@@ -25,6 +25,7 @@ from ordersmith.spec import RETAIL
 from ordersmith.streaming.incremental import start_incremental
 from ordersmith.streaming.ingest import landed_stream_from_table, read_ingested, start_ingest
 from ordersmith.streaming.refresh import start_refresh
+from ordersmith.streaming.run_states import read_run_states, snapshot_stream_from_table, start_run_state_upserts
 from ordersmith.streaming.validation import read_file_validation, start_file_validation
 
 RAW = "order_lines_raw"
@@ -373,15 +374,20 @@ def upload_manifest(spark: SparkSession, folder: str) -> DataFrame:
 # -- runs and requests ----------------------------------------------------
 
 def run_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.run_latest_state(read_table(spark, folder, RUN_STATES))
+    """Current state per run, kept as an upserted table fed by the snapshot log."""
+    base = scratch_path(spark, "run_states")
+    stream = snapshot_stream_from_table(spark, folder, glob=f"{RUN_STATES}.parquet")
+    start_run_state_upserts(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    latest = read_run_states(spark, f"{base}/table")
+    return latest if latest is not None else runs.run_latest_state(read_table(spark, folder, RUN_STATES))
 
 
 def run_state_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.run_state_summary(run_latest_state(spark, folder))
+    return runs.run_state_summary(runs.run_latest_state(read_table(spark, folder, RUN_STATES)))
 
 
 def run_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.run_failure_reasons(run_latest_state(spark, folder))
+    return runs.run_failure_reasons(runs.run_latest_state(read_table(spark, folder, RUN_STATES)))
 
 
 def uploads_missed_by_run(spark: SparkSession, folder: str) -> DataFrame:

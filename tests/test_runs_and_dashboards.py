@@ -20,6 +20,26 @@ def test_merging_snapshots_later_equals_one_pass(spark, tables):
     assert sorted(map(repr, merged.collect())) == sorted(map(repr, runs.run_latest_state(states).collect()))
 
 
+def test_upserted_table_equals_one_pass_however_snapshots_arrive(spark, tables, scratch):
+    from ordersmith.streaming.run_states import (
+        read_run_states, snapshot_stream_from_table, start_run_state_upserts,
+    )
+
+    states = read_table(spark, tables("odd"), "job_run_states")
+    log = f"{scratch}/log"
+    states.where("observed_at < timestamp'2026-01-01 00:00:00'").write.parquet(f"{log}/part=1")
+    args = (f"{scratch}/table", f"{scratch}/cp")
+    start_run_state_upserts(snapshot_stream_from_table(spark, log + "/part=1"), *args).awaitTermination()
+    first = read_run_states(spark, f"{scratch}/table").count()
+    assert first > 0
+    # Later snapshots arrive as a second file, in two batches, after a restart.
+    states.where("observed_at >= timestamp'2026-01-01 00:00:00'").repartition(2).write.parquet(f"{log}/part=2")
+    stream = snapshot_stream_from_table(spark, log, max_files_per_trigger=1)
+    start_run_state_upserts(stream, *args).awaitTermination()
+    got = read_run_states(spark, f"{scratch}/table")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, runs.run_latest_state(states).collect()))
+
+
 def test_latest_state_prefers_advanced_state_on_tie(spark):
     t = dt.datetime(2026, 1, 1, 12, 0, 0)
     rows = [("r1", t, "STARTING", None, None), ("r1", t + dt.timedelta(seconds=10), "RUNNING", None, None),
