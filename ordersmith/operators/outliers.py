@@ -1,13 +1,13 @@
 """Quartiles, interquartile fences, clipping and the clip report.
 
 Fences are computed once, by one aggregate over all clipped columns, and come
-back to the driver as a handful of numbers (:class:`FenceTable`).  Clipping is
+back to the Spark driver as a handful of numbers (:class:`FenceTable`).  Clipping is
 then a plain projection with those numbers as literals -- no join, no
 broadcast -- and the clip report counts against exactly the same numbers, so
 the two can never disagree, however often the plan is re-run.
 
-Approximate quartiles use Spark's mergeable quantile sketch, the reference
-behaviour.  Exact quartiles use a distributed selection: each pass counts rows
+Approximate quartiles use Spark's mergeable quantile sketch at 1% rank
+error.  Exact quartiles use a distributed selection: each pass counts rows
 below sketch pivots exactly, narrowing a value bracket around the target rank
 until few enough values remain to sort in one bounded buffer.  No pass holds a
 whole column in one task.

@@ -41,7 +41,7 @@ class JobResult:
 def check_landed_columns(records: DataFrame, spec: RetailSpec = RETAIL) -> None:
     """Fail, naming missing and found columns, unless some file supplies every needed name.
 
-    Only the distinct header names travel to the driver: one short list,
+    Only the distinct header names travel to the Spark driver: one short list,
     however many files there are.
     """
     found = sorted(

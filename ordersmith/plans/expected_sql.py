@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the exact reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the exact reports return.
 
 Each constant is a self-contained query over the tables registered as views
 under their own names (``order_lines_raw``, ``landed_files``,

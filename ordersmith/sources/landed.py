@@ -4,7 +4,7 @@ A landing folder is listed as one row per file -- ``path``,
 ``modification_time``, ``length``, ``content`` -- which is exactly what
 Spark's ``binaryFile`` source gives.  Parsing happens in Spark tasks, one file
 at a time, so files are read in parallel across the cluster and no file passes
-through the driver.  Each file keeps its own header, which lets columns be
+through the Spark driver.  Each file keeps its own header, which lets columns be
 bound by name even when export tools order them differently.
 
 The only Python in the hot path is the standard library's CSV reader, run by

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a table folder and compare with Spark rows."""
+"""Run expected-result SQL in DuckDB over a table folder and compare with Spark rows."""
 
 from __future__ import annotations
 
