@@ -25,7 +25,7 @@ from ordersmith.operators.schema import MissingColumnsError, needed_columns
 from ordersmith.plans.enrich_job import enrich_clean
 from ordersmith.session import stage
 from ordersmith.sources import csv_sink
-from ordersmith.sources.landed import bind_by_header, normalized_header, parse_records
+from ordersmith.sources.landed import bind_by_header, parse_records
 from ordersmith.spec import RETAIL, RetailSpec
 
 
@@ -46,7 +46,7 @@ def check_landed_columns(records: DataFrame, spec: RetailSpec = RETAIL) -> None:
     """
     found = sorted(
         r[0] for r in records.where(F.col("record_no") == 0)
-        .select(F.explode(normalized_header("header")).alias("n")).distinct().collect()
+        .select(F.explode("header").alias("n")).distinct().collect()
     )
     missing = [n for n, _ in needed_columns(spec) if n not in found]
     if missing:

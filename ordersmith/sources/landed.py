@@ -8,8 +8,9 @@ through the Spark driver.  Each file keeps its own header, which lets columns be
 bound by name even when export tools order them differently.
 
 The only Python in the hot path is the standard library's CSV reader, run by
-``mapInArrow`` on Arrow batches; header normalisation and binding are Spark
-expressions.  Cap the bytes per Arrow batch with
+``mapInArrow`` on Arrow batches.  Each file's header is normalised once, by
+that reader, and every record carries the normalised header, so binding a
+field to its column is one ``array_position`` per record.  Cap the bytes per Arrow batch with
 ``spark.sql.execution.arrow.maxBytesPerBatch`` when files are large.
 """
 
@@ -21,6 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
+from ordersmith.functions import names
 from ordersmith.spec import RETAIL, RetailSpec
 
 LANDED_SCHEMA = T.StructType([
@@ -30,8 +34,9 @@ LANDED_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-# One row per CSV record of a file: record 0 is the header (fields = header).
-# landed_us is the file's modification time in microseconds since the epoch.
+# One row per CSV record of a file: record 0 is the header (fields = the raw
+# header names).  header holds the file's normalised header names on every
+# record; landed_us is the file's modification time in microseconds.
 RECORD_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("landed_us", T.LongType()),
@@ -40,6 +45,10 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("header", T.ArrayType(T.StringType())),
 ])
 
+# The name rule runs inside the parsing tasks; ship it by value so executors
+# need no copy of this package.
+cloudpickle.register_pickle_by_value(names)
+
 LANDING_PREFIX = "landing/"
 _CHUNK_ROWS = 4096
 
@@ -55,6 +64,10 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -
 def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Split each file into CSV records: (path, landed_at, record_no, fields, header).
 
+    ``header`` is the file's header normalised by
+    :func:`ordersmith.functions.names.normalize_name` (an empty name for a
+    blank one), repeated on every record.
+
     Content is decoded one character per byte by default, as the exports are
     Latin-1; UTF-8 text then shows as mojibake and a byte-order mark as
     ``ï»¿``.  Fields in double quotes may hold commas, line breaks and doubled
@@ -62,6 +75,7 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     present, so header-only files still appear.  A blank line holds no record.
     """
     chunk_rows = _CHUNK_ROWS
+    normalize = names.normalize_name
 
     # Defined here so that it travels to the Python workers by value: the
     # executors need only PySpark, not this package.
@@ -91,8 +105,8 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
                 n = 0
                 for rec in csv.reader(io.StringIO(raw.decode(encoding), newline="")):
                     if header is None:
-                        header = [v if v != "" else None for v in rec]
-                        buf.append((path, at, 0, header, header))
+                        header = [normalize(v) for v in rec]
+                        buf.append((path, at, 0, [v if v != "" else None for v in rec], header))
                         continue
                     if not rec:
                         continue
@@ -121,6 +135,7 @@ def normalize_name_col(name: Column) -> Column:
 
 
 def normalized_header(header: str | Column = "header") -> Column:
+    """An array of names normalised in Spark, a blank name becoming the empty name."""
     col = F.col(header) if isinstance(header, str) else header
     return F.transform(col, lambda h: F.coalesce(normalize_name_col(h), F.lit("")))
 
@@ -155,7 +170,7 @@ def bind_fields(records: DataFrame, columns: tuple[str, ...] = RETAIL.columns,
     ``path``, ``record_no`` and the record columns named in ``extra``; header
     records (record 0) are kept too.
     """
-    norm = normalized_header("header")
+    norm = F.col("header")
     out = [F.col("path"), F.col("record_no"), *[F.col(c) for c in extra]]
     for name in columns:
         pos = F.array_position(norm, name).cast("int")
@@ -184,7 +199,7 @@ def file_headers(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """One row per file: path, its raw header names and the normalised ones."""
     return (
         parse_records(landed, encoding).where(F.col("record_no") == 0)
-        .select("path", F.col("header").alias("raw_header"), normalized_header("header").alias("header"))
+        .select("path", F.col("fields").alias("raw_header"), "header")
     )
 
 
@@ -236,4 +251,4 @@ def validated_records(records: DataFrame, spec: RetailSpec = RETAIL) -> DataFram
     Every record carries its file's header, so the verdict is a per-row
     expression: no join back to a per-file table, whatever the file sizes.
     """
-    return records.where(header_passes(normalized_header("header"), spec))
+    return records.where(header_passes(F.col("header"), spec))
