@@ -96,9 +96,10 @@ def valid_row(spec: RetailSpec = RETAIL) -> F.Column:
     return cond
 
 
-def clean_distinct(distinct: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> DataFrame:
-    """Typed, valid rows from the output of :func:`distinct_with_copies`."""
-    typed = distinct.select(*typed_columns(spec, iso_fallback), F.col(COPIES))
+def clean_distinct(distinct: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, valid rows from the output of :func:`distinct_with_copies` (plus columns ``keep``)."""
+    typed = distinct.select(*typed_columns(spec, iso_fallback), *[F.col(c) for c in keep], F.col(COPIES))
     keep = F.col(COPIES) * F.coalesce(valid_row(spec).cast("int"), F.lit(0)) > 0
     return typed.where(keep).drop(COPIES)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith.operators import (
-    cleaning, dashboards, enrich, outliers, profiling, reports, runs, schema, uploads,
+    cleaning, dashboards, drift, enrich, outliers, profiling, reports, runs, schema, uploads,
 )
 from ordersmith.plans.enrich_job import (
     ENRICHED_DDL, EnrichedTable, enrich_clean, prepare_raw,
@@ -173,6 +173,11 @@ def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.quarantine_by_file(quarantine_bad_rows(spark, folder))
 
 
+def fence_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fences before and after the newest upload, and the earlier rows it re-clipped."""
+    return drift.fence_drift(_raw(spark, folder))
+
+
 # -- per-row features of clean rows --------------------------------------
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:

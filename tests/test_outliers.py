@@ -115,3 +115,28 @@ def test_sales_quartiles_by_category_within_bound(spark, tables):
         assert g.n == len(values)
         for est, p in ((g.q1, 0.25), (g.median, 0.5), (g.q3, 0.75)):
             assert _within_rank(values, est, p)
+
+
+def test_fence_drift_matches_separate_runs(spark, tables):
+    from pyspark.sql import functions as F
+
+    from ordersmith.operators.cleaning import clean_rows
+    from ordersmith.operators.drift import upload_millis
+    from ordersmith.plans.enrich_job import prepare_raw
+    from ordersmith.sources.tables import read_table
+
+    path = tables("sf0.01")
+    raw = prepare_raw(read_table(spark, path, "order_lines_raw"))
+    newest = raw.agg(F.max(upload_millis("source_file"))).first()[0]
+    earlier = clean_rows(raw.where(~F.coalesce(upload_millis("source_file") == newest, F.lit(False))))
+    before = outliers.iqr_fences(earlier, exact=True)
+    after = outliers.iqr_fences(clean_rows(raw), exact=True)
+    got = {r.column_name: r for r in queries.fence_drift(spark, path).collect()}
+    values = earlier.select("Sales", "Profit", "Quantity").collect()
+    clipv = lambda v, f: min(max(v, f.lower), f.upper)
+    for i, c in enumerate(("Sales", "Profit", "Quantity")):
+        r = got[c]
+        assert (r.before_lower, r.before_upper) == (before[c].lower, before[c].upper)
+        assert (r.after_lower, r.after_upper) == (after[c].lower, after[c].upper)
+        assert r.earlier_rows == len(values)
+        assert r.changed_rows == sum(1 for v in values if clipv(v[i], before[c]) != clipv(v[i], after[c]))
