@@ -437,8 +437,9 @@ def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "refresh")
+    history = (_distinct_rows(spark, folder), _clean_staged(spark, folder))
     start_refresh(_landed_stream(spark, folder), f"{base}/raw", f"{base}/processed", f"{base}/checkpoint",
-                  history=read_table(spark, folder, RAW)).awaitTermination()
+                  history_tables=history).awaitTermination()
     return csv_sink.read_csv(spark, f"{base}/processed", ENRICHED_DDL)
 
 

@@ -53,7 +53,7 @@ def snapshot_key(*parts: object) -> str:
     return hashlib.sha256(json.dumps([repr(p) for p in parts]).encode("utf-8")).hexdigest()[:32]
 
 
-def _complete(spark: SparkSession, path: str) -> bool | None:
+def finished_write(spark: SparkSession, path: str) -> bool | None:
     """True if a finished write sits at ``path``, False if a partial one, None if nothing."""
     try:
         spark.read.text(f"{path}/_SUCCESS")
@@ -76,7 +76,7 @@ def stage_once(spark: SparkSession, name: str, key: str, build: Callable[[], Dat
     fresh folder instead.  Nothing is ever overwritten or deleted.
     """
     path = f"{checkpoint_root(spark)}/ordersmith/snapshots/{name}-{key}"
-    state = _complete(spark, path)
+    state = finished_write(spark, path)
     if state:
         return spark.read.parquet(path)
     if state is False:
@@ -85,7 +85,7 @@ def stage_once(spark: SparkSession, name: str, key: str, build: Callable[[], Dat
         build().write.mode("errorifexists").parquet(path)
     except AnalysisException:
         # Another job wrote the same snapshot meanwhile: use it if finished.
-        if _complete(spark, path):
+        if finished_write(spark, path):
             return spark.read.parquet(path)
         return stage(build(), name)
     return spark.read.parquet(path)

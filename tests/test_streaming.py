@@ -95,3 +95,40 @@ def test_incremental_stream_clips_with_fixed_fences(spark, tables, scratch):
     from ordersmith.plans.enrich_job import enrich_clean
     expected = enrich_clean(clean_rows(batch_raw), fences)
     assert _rows(got) == _rows(expected)
+
+
+def test_refresh_with_reupload_and_nulls_equals_one_batch_run(spark, tables, scratch):
+    path = tables("odd")
+    landed = read_table(spark, path, "landed_files")
+    history = read_table(spark, path, "order_lines_raw")
+    land = f"{scratch}/landing/uploads"
+    args = (f"{scratch}/raw", f"{scratch}/out", f"{scratch}/cp")
+    _write_files(landed, land, [r.path for r in landed.select("path").collect()])
+    start_refresh(landed_stream_from_folder(spark, land), *args, history=history, exact=True).awaitTermination()
+    # A byte copy of the largest upload under a new key: every row is already known.
+    biggest = landed.orderBy(landed.length.desc()).first()
+    with open(f"{land}/9999999999999_copy.csv", "wb") as f:
+        f.write(bytes(biggest.content))
+    start_refresh(landed_stream_from_folder(spark, land), *args, history=history, exact=True).awaitTermination()
+    got = csv_sink.read_csv(spark, f"{scratch}/out", ENRICHED_DDL)
+    expected = clean_and_enrich(history.unionByName(ingested_rows(landed)), exact=True).enriched
+    assert _rows(got) == _rows(expected)
+    assert spark.read.parquet(f"{scratch}/cp/state/distinct").where("batch = 1").count() == 0
+
+
+def test_refresh_from_prepared_history_tables(spark, tables, scratch):
+    from ordersmith.operators import cleaning
+    from ordersmith.plans.enrich_job import prepare_raw
+
+    path = tables("sf0.001")
+    landed = read_table(spark, path, "landed_files")
+    history = read_table(spark, path, "order_lines_raw")
+    distinct = cleaning.distinct_with_copies(prepare_raw(history))
+    prepared = (distinct, cleaning.clean_distinct(distinct))
+    land = f"{scratch}/landing/uploads"
+    _write_files(landed, land, [r.path for r in landed.select("path").collect()])
+    start_refresh(landed_stream_from_folder(spark, land, max_files_per_trigger=1), f"{scratch}/raw",
+                  f"{scratch}/out", f"{scratch}/cp", history_tables=prepared, exact=True).awaitTermination()
+    got = csv_sink.read_csv(spark, f"{scratch}/out", ENRICHED_DDL)
+    expected = clean_and_enrich(history.unionByName(ingested_rows(landed)), exact=True).enriched
+    assert _rows(got) == _rows(expected)
