@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import datetime as dt
 import io
 
@@ -106,3 +107,28 @@ def test_reupload_detection_brute_force(spark):
     got = sorted(tuple(r) for r in uploads.reupload_detection(_landed(spark, files), buckets=4).collect())
     assert got == [("landing/uploads/2_b.csv", "landing/uploads/1_a.csv"),
                    ("landing/uploads/4_d.csv", "landing/uploads/1_a.csv")]
+
+
+def test_positional_folder_reader_and_strict_headers(spark, scratch):
+    import pytest
+
+    from ordersmith.sources.csv_sink import read_csv_folder
+
+    # Made-up uploads: the same two columns, once reordered, once with a BOM.
+    same = f"{scratch}/same"
+    swapped = f"{scratch}/swapped"
+    for folder in (same, swapped):
+        os.makedirs(folder)
+    with open(f"{same}/1_a.csv", "wb") as f:
+        f.write("\ufeffSales,Profit\n1,2\n".encode("utf-8"))
+    with open(f"{same}/2_b.csv", "wb") as f:
+        f.write(b"Sales,Profit\n3,4\n")
+    with open(f"{swapped}/1_a.csv", "wb") as f:
+        f.write(b"Sales,Profit\n1,2\n")
+    with open(f"{swapped}/2_b.csv", "wb") as f:
+        f.write(b"Profit,Sales\n4,3\n")
+    assert read_csv_folder(spark, same).count() == 2
+    rows = read_csv_folder(spark, swapped).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "2"), ("4", "3")]
+    with pytest.raises(Exception):
+        read_csv_folder(spark, swapped, strict_headers=True).collect()
