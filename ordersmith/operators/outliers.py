@@ -122,16 +122,29 @@ def exact_quantiles(df: DataFrame, columns: tuple[str, ...] = RETAIL.clipped,
     pivots' values.  Sketch accuracy changes only the number of passes, never
     the result, and every pass handles all brackets of all columns at once.
     """
-    counts = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    delta = 2.0 / accuracy
+    # The first pass counts each column and, since the first bracket is the
+    # whole column, already sketches pivots around every target rank.
+    grid = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
+    first = []
+    for i, c in enumerate(columns):
+        first.append(F.count(c).alias(f"n{i}"))
+        first.append(F.percentile_approx(c, grid, accuracy).alias(f"s{i}"))
+    counts = df.agg(*first).first()
     brackets: list[_Bracket] = []
     sizes = {}
     for i, c in enumerate(columns):
         n = counts[f"n{i}"]
         sizes[c] = n
-        if n:
-            for p in probs:
-                brackets.append(_Bracket(c, max(1, math.ceil(p * n)), m=n))
-    delta = 2.0 / accuracy
+        if not n:
+            continue
+        pivots = dict(zip(grid, counts[f"s{i}"]))
+        for p in probs:
+            b = _Bracket(c, max(1, math.ceil(p * n)), m=n)
+            if n > max_buffer:
+                b.a = float(pivots[min(1.0, max(0.0, p - delta))])
+                b.b = float(pivots[min(1.0, max(0.0, p + delta))])
+            brackets.append(b)
     for _ in range(max_passes):
         open_ = [b for b in brackets if b.value is None]
         if not open_:
