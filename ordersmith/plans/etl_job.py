@@ -25,7 +25,7 @@ from ordersmith.operators.schema import MissingColumnsError, needed_columns
 from ordersmith.plans.enrich_job import enrich_clean
 from ordersmith.session import stage
 from ordersmith.sources import csv_sink
-from ordersmith.sources.landed import bind_by_header, parse_records
+from ordersmith.sources.landed import bind_by_header, parse_records, validated_records
 from ordersmith.spec import RETAIL, RetailSpec
 
 
@@ -54,9 +54,18 @@ def check_landed_columns(records: DataFrame, spec: RetailSpec = RETAIL) -> None:
 
 
 def run_retail_etl(landed: DataFrame, output_path: str, spec: RetailSpec = RETAIL, exact: bool = False,
-                   encoding: str = "ISO-8859-1", single_file: bool = True) -> JobResult:
-    """Run the whole job over the files in ``landed`` and write the output CSV."""
-    records = stage(parse_records(landed, encoding), "parsed_uploads")
+                   encoding: str = "ISO-8859-1", single_file: bool = True,
+                   validate_headers: bool = False) -> JobResult:
+    """Run the whole job over the files in ``landed`` and write the output CSV.
+
+    With ``validate_headers``, files whose header lacks a needed name or has
+    colliding names are kept out of the load (see
+    :func:`ordersmith.sources.landed.schema_validation` for the per-file verdicts).
+    """
+    parsed = parse_records(landed, encoding)
+    if validate_headers:
+        parsed = validated_records(parsed, spec)
+    records = stage(parsed, "parsed_uploads")
     check_landed_columns(records, spec)
     raw = bind_by_header(records, spec.columns).drop("path", "record_no")
     distinct = stage(cleaning.distinct_with_copies(raw, spec), "distinct_rows")

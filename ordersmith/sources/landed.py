@@ -184,9 +184,21 @@ def bind_by_header(records: DataFrame, columns: tuple[str, ...] = RETAIL.columns
     return bind_fields(records.where(F.col("record_no") > 0), columns, extra)
 
 
-def csv_scan_folder(landed: DataFrame, spec: RetailSpec = RETAIL, encoding: str = "ISO-8859-1") -> DataFrame:
-    """All uploads as one table: path, record_no and the export columns as strings."""
-    return bind_by_header(parse_records(landed, encoding), spec.columns)
+def standard_header(spec: RetailSpec = RETAIL) -> Column:
+    return F.array(*[F.lit(c) for c in spec.columns])
+
+
+def csv_scan_folder(landed: DataFrame, spec: RetailSpec = RETAIL, encoding: str = "ISO-8859-1",
+                    strict: bool = False) -> DataFrame:
+    """All uploads as one table: path, record_no and the export columns as strings.
+
+    With ``strict``, files whose normalised header is not exactly the standard
+    layout are rejected (left out) instead of bound by name.
+    """
+    records = parse_records(landed, encoding)
+    if strict:
+        records = records.where(F.col("header") == standard_header(spec))
+    return bind_by_header(records, spec.columns)
 
 
 def object_key(path: str | Column = "path") -> Column:
@@ -205,9 +217,8 @@ def file_headers(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
 
 def header_check(landed: DataFrame, spec: RetailSpec = RETAIL, encoding: str = "ISO-8859-1") -> DataFrame:
     """Per file: normalised header and whether it is exactly the standard layout."""
-    standard = F.array(*[F.lit(c) for c in spec.columns])
     return file_headers(landed, encoding).select(
-        "path", "header", (F.col("header") == standard).alias("matches")
+        "path", "header", (F.col("header") == standard_header(spec)).alias("matches")
     )
 
 

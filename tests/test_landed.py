@@ -60,6 +60,10 @@ def test_bind_by_header_name_not_position(spark):
     valid = {r.path: r for r in L.schema_validation(df).collect()}
     assert valid["landing/uploads/2_b.csv"].missing == ["Sales"]
     assert valid["landing/uploads/1_a.csv"].passes
+    strict = L.csv_scan_folder(df, strict=True).collect()
+    assert [r.path for r in strict] == ["landing/uploads/1_a.csv"]
+    kept = L.validated_records(L.parse_records(df)).select("path").distinct().collect()
+    assert [r.path for r in kept] == ["landing/uploads/1_a.csv"]
 
 
 def test_collisions_and_header_only_files(spark):
