@@ -94,10 +94,12 @@ def _exact_enriched(spark: SparkSession, folder: str) -> DataFrame:
 # -- cleaning steps ----------------------------------------------------------
 
 def drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines with exact copies removed; all 21 export columns compared as raw text."""
     return _distinct_rows(spark, folder)
 
 
 def nullify_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw order line with null-like tokens turned into NULL in every column."""
     return cleaning.nullify_sentinels(cleaning.export_columns(_raw(spark, folder)))
 
 
@@ -106,39 +108,48 @@ def _nulled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated lines that have all four core numbers after null tokens are nulled."""
     return cleaning.drop_null_rows(_nulled(spark, folder), RETAIL.numeric)
 
 
 def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Those lines with Sales, Profit, Quantity and Discount parsed strictly; failures dropped."""
     return cleaning.cast_numeric(drop_null_rows(spark, folder))
 
 
 def parse_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Those lines with order and ship dates parsed by separator; failures NULL."""
     return cleaning.parse_dates(cast_numeric(spark, folder))
 
 
 def parse_dates_iso_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """As parse_mixed_dates, also accepting exact ISO dates."""
     return cleaning.parse_dates(cast_numeric(spark, folder), iso_fallback=True)
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, valid order lines before outlier handling (the snapshot's clean rows)."""
     return _clean_staged(spark, folder)
 
 
 def date_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date column, how many lines have no date after parsing."""
     return cleaning.date_failures(parse_mixed_dates(spark, folder))
 
 
 def date_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines with both dates were shipped before they were ordered."""
     return cleaning.date_order_violations(parse_mixed_dates(spark, folder))
 
 
 def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw column name with its normalised form."""
     raw = read_table(spark, folder, RAW)
     return schema.column_name_report(spark, [c for c in raw.columns if c != RETAIL.source_column])
 
 
 def require_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column the clean-up and its report need, and whether it is present."""
     raw = read_table(spark, folder, RAW)
     names = schema.normalize_columns(raw, keep=(RETAIL.source_column,)).columns
     return schema.required_columns_report(spark, names)
@@ -147,18 +158,22 @@ def require_columns(spark: SparkSession, folder: str) -> DataFrame:
 # -- profiles of the raw rows ---------------------------------------------
 
 def row_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept and dropped at each cleaning stage."""
     return profiling.funnel_from_distinct(_distinct(spark, folder))
 
 
 def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw column: real NULLs and null-like tokens before any cleaning."""
     return profiling.raw_null_profile(_raw(spark, folder))
 
 
 def cast_failure_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct texts that fail number parsing, per core column, with counts."""
     return profiling.cast_failure_values(drop_null_rows(spark, folder))
 
 
 def conflicting_row_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Row IDs that arrive with more than one version of the line."""
     return profiling.versions_from_distinct(_distinct(spark, folder))
 
 
@@ -181,156 +196,192 @@ def fence_drift(spark: SparkSession, folder: str) -> DataFrame:
 # -- per-row features of clean rows --------------------------------------
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, month, quarter and weekday of each clean line's order date."""
     return enrich.calendar_features(_clean_staged(spark, folder))
 
 
 def delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment for each clean line."""
     return enrich.delivery_days(_clean_staged(spark, folder))
 
 
 def profit_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin and per-unit ratios for each clean line, NULL at a zero divisor."""
     return enrich.profit_ratios(_clean_staged(spark, folder))
 
 
 def segment_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue band, discount band and loss flag for each clean line."""
     return enrich.segment_bands(_clean_staged(spark, folder))
 
 
 # -- quartiles, fences, clipping ------------------------------------------
 
 def exact_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact Q1 and Q3 of Sales, Profit and Quantity over the clean lines."""
     return outliers.quartile_frame(spark, outliers.exact_quantiles(_clean_staged(spark, folder), RETAIL.clipped))
 
 
 def approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch Q1 and Q3 of Sales, Profit and Quantity within 1% rank error."""
     return outliers.quartile_frame(spark, outliers.approx_quartiles(_clean_staged(spark, folder), RETAIL.clipped))
 
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Clipping fences from the sketch quartiles."""
     return outliers.fence_frame(spark, outliers.iqr_fences(_clean_staged(spark, folder)))
 
 
 def exact_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Clipping fences from the exact quartiles."""
     return outliers.fence_frame(spark, _fences(spark, folder, exact=True))
 
 
 def winsorize(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines with Sales, Profit and Quantity clipped to the sketch fences."""
     clean = _clean_staged(spark, folder)
     return outliers.winsorize(clean, outliers.iqr_fences(clean))
 
 
 def clip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clipped column, the sketch fences and how many values lie beyond them."""
     clean = _clean_staged(spark, folder)
     return outliers.clip_report(clean, outliers.iqr_fences(clean))
 
 
 def exact_clip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clipped column, the exact fences and how many values lie beyond them."""
     return outliers.clip_report(_clean_staged(spark, folder), _fences(spark, folder, exact=True))
 
 
 def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines whose clipped columns all lie within the sketch fences."""
     clean = _clean_staged(spark, folder)
     return outliers.iqr_filter(clean, outliers.iqr_fences(clean))
 
 
 def sales_quartiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch quartiles and median of line Sales per category."""
     return outliers.quartiles_by_group(_clean_staged(spark, folder), "Category", "Sales")
 
 
 # -- the enriched table and its reports -----------------------------------
 
 def clean_and_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table, clipped with sketch fences as the clean-up job does."""
     clean = _clean_staged(spark, folder)
     return enrich_clean(clean, outliers.iqr_fences(clean))
 
 
 def clean_and_enrich_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table, clipped with exact fences (repeatable)."""
     return _exact_enriched(spark, folder)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean-up's quality report over the enriched table, as rows."""
     return reports.quality_report(clean_and_enrich(spark, folder))
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, stddev, min and max of the core measures."""
     return reports.numeric_summary(_exact_enriched(spark, folder))
 
 
 def revenue_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched lines per revenue band."""
     return reports.value_counts(_exact_enriched(spark, folder), "Revenue_Band")
 
 
 def discount_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched lines per discount band."""
     return reports.value_counts(_exact_enriched(spark, folder), "Discount_Band")
 
 
 def loss_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched lines per loss flag."""
     return reports.value_counts(_exact_enriched(spark, folder), "Is_Loss")
 
 
 def year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched lines per order year."""
     return reports.value_counts(_exact_enriched(spark, folder), "Order_Year")
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched lines per category, NULL a group of its own."""
     return reports.value_counts(_exact_enriched(spark, folder), "Category")
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the derived columns that can be NULL."""
     return reports.null_counts(_exact_enriched(spark, folder))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types and row count of the enriched table."""
     return reports.table_shape(_exact_enriched(spark, folder))
 
 
 # -- dashboards -----------------------------------------------------------
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, orders, sales, profit and margin per order month."""
     return dashboards.monthly_sales_trend(_exact_enriched(spark, folder))
 
 
 def category_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, profit, loss lines and margin per category and sub-category."""
     return dashboards.category_profitability(_exact_enriched(spark, folder))
 
 
 def region_state_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, customers, sales and profit per region and state."""
     return dashboards.region_state_sales(_exact_enriched(spark, folder))
 
 
 def segment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, orders, customers, sales, profit and mean discount per segment."""
     return dashboards.segment_sales(_exact_enriched(spark, folder))
 
 
 def top_products_by_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products per category, ties kept."""
     return dashboards.top_products_by_sales(_exact_enriched(spark, folder))
 
 
 def top_customers_by_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty customers with the largest sales, ties kept."""
     return dashboards.top_customers_by_sales(_exact_enriched(spark, folder))
 
 
 def ship_mode_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and delivery days per ship mode."""
     return dashboards.ship_mode_delivery(_exact_enriched(spark, folder))
 
 
 def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, losses, sales and mean margin per discount and revenue band."""
     return dashboards.discount_impact(_exact_enriched(spark, folder))
 
 
 def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose total clipped profit is negative."""
     return dashboards.loss_making_products(_exact_enriched(spark, folder))
 
 
 def quarterly_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per quarter with growth against the same quarter a year earlier."""
     return dashboards.quarterly_yoy_growth(_exact_enriched(spark, folder))
 
 
 def weekday_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines and sales per weekday."""
     return dashboards.weekday_order_counts(_exact_enriched(spark, folder))
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines, first and last order, sales and profit per customer."""
     return dashboards.customer_order_summary(_exact_enriched(spark, folder))
 
 
@@ -353,26 +404,32 @@ def retail_etl_job(spark: SparkSession, folder: str) -> DataFrame:
 # -- the landing folder ---------------------------------------------------
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data record of every landed upload, as its list of fields."""
     return landed_src.csv_scan(read_table(spark, folder, LANDED))
 
 
 def csv_scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed upload as one table of the export columns, bound by header name."""
     return landed_src.csv_scan_folder(read_table(spark, folder, LANDED))
 
 
 def file_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upload's normalised header and whether it is the standard layout."""
     return landed_src.header_check(read_table(spark, folder, LANDED))
 
 
 def file_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upload's missing and colliding header names, and a verdict."""
     return landed_src.schema_validation(read_table(spark, folder, LANDED))
 
 
 def reupload_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads that repeat an earlier upload byte for byte."""
     return uploads.reupload_detection(read_table(spark, folder, LANDED))
 
 
 def upload_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed upload's key, client name, times, size and record count."""
     return uploads.upload_manifest(read_table(spark, folder, LANDED))
 
 
@@ -388,29 +445,35 @@ def run_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_state_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and mean execution time per current run state."""
     return runs.run_state_summary(runs.run_latest_state(read_table(spark, folder, RUN_STATES)))
 
 
 def run_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each error message ends a failed run."""
     return runs.run_failure_reasons(runs.run_latest_state(read_table(spark, folder, RUN_STATES)))
 
 
 def uploads_missed_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads whose run started before the file landed."""
     return runs.uploads_missed_by_run(
         read_table(spark, folder, REQUESTS), read_table(spark, folder, RUN_STATES),
         read_table(spark, folder, LANDED))
 
 
 def orphan_upload_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload requests whose file never arrived."""
     return runs.orphan_upload_requests(
         read_table(spark, folder, REQUESTS), read_table(spark, folder, LANDED), read_table(spark, folder, RAW))
 
 
 def request_run_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's run state and the seconds from request to that state."""
     return runs.request_run_outcome(read_table(spark, folder, REQUESTS), read_table(spark, folder, RUN_STATES))
 
 
 def daily_upload_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, runs, arrivals and bytes landed per UTC day."""
     return runs.daily_upload_activity(
         read_table(spark, folder, REQUESTS), read_table(spark, folder, LANDED), read_table(spark, folder, RAW))
 
@@ -430,12 +493,14 @@ def _landed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after streaming every landed upload into it once."""
     base = scratch_path(spark, "ingest")
     start_ingest(_landed_stream(spark, folder), f"{base}/raw", f"{base}/checkpoint").awaitTermination()
     return read_ingested(spark, f"{base}/raw")
 
 
 def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed output after refreshing it on the arrival of every upload."""
     base = scratch_path(spark, "refresh")
     history = (_distinct_rows(spark, folder), _clean_staged(spark, folder))
     start_refresh(_landed_stream(spark, folder), f"{base}/raw", f"{base}/processed", f"{base}/checkpoint",
@@ -444,6 +509,7 @@ def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_validation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed upload, how many records each row rule would drop."""
     base = scratch_path(spark, "file_validation")
     start_file_validation(_landed_stream(spark, folder), f"{base}/counts", f"{base}/checkpoint").awaitTermination()
     return read_file_validation(spark, f"{base}/counts")
