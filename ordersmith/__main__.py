@@ -1,6 +1,6 @@
 """Command line: run the clean-up job or one report.
 
-    python -m ordersmith job --landing DIR --output DIR [--exact]
+    python -m ordersmith job --landing DIR --output DIR [--exact] [--validate-headers]
     python -m ordersmith report NAME --tables DIR [--output DIR]
     python -m ordersmith list
 
@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--output", required=True)
     job.add_argument("--exact", action="store_true", help="exact quartiles instead of the sketch")
     job.add_argument("--encoding", default="ISO-8859-1")
+    job.add_argument("--validate-headers", action="store_true",
+                     help="keep uploads with missing or colliding header names out of the load")
     rep = sub.add_parser("report", help="run one report over a folder of tables")
     rep.add_argument("name")
     rep.add_argument("--tables", required=True)
@@ -53,8 +55,8 @@ def main(argv: list[str] | None = None) -> int:
         from ordersmith.plans.etl_job import run_retail_etl
         from ordersmith.sources.landed import read_landing_folder
 
-        result = run_retail_etl(read_landing_folder(spark, args.landing), args.output,
-                                exact=args.exact, encoding=args.encoding)
+        result = run_retail_etl(read_landing_folder(spark, args.landing), args.output, exact=args.exact,
+                                encoding=args.encoding, validate_headers=args.validate_headers)
         result.funnel.orderBy("step").show(truncate=False)
         result.report.show(200, truncate=False)
         return 0

@@ -61,13 +61,19 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -
     )
 
 
-def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
+def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1", drop_repeats: bool = False) -> DataFrame:
     """Split each file into CSV records: (path, landed_at, record_no, fields, header).
 
     ``header`` is the file's header normalised by
     :func:`ordersmith.functions.names.normalize_name` (an empty name for a
     blank one), repeated on every record.
 
+    ``drop_repeats`` is for consumers that deduplicate anyway: a data record
+    equal (same header, same fields) to one already in the same output chunk
+    of a few thousand records is left out, so a row repeated across much of
+    the input reaches the later dedup shuffle at most once per chunk.  Memory
+    stays bounded by the chunk.
+
     Content is decoded one character per byte by default, as the exports are
     Latin-1; UTF-8 text then shows as mojibake and a byte-order mark as
     ``ï»¿``.  Fields in double quotes may hold commas, line breaks and doubled
@@ -94,6 +100,7 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, types)], schema=schema)
 
         for batch in batches:
+            seen = set()
             paths = batch.column("path").to_pylist()
             landed = batch.column("modification_time").cast(pa.int64()).to_pylist()
             contents = batch.column("content")
@@ -111,10 +118,16 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
                     if not rec:
                         continue
                     n += 1
+                    if drop_repeats:
+                        key = (tuple(header), tuple(rec))
+                        if key in seen:
+                            continue
+                        seen.add(key)
                     buf.append((path, at, n, [v if v != "" else None for v in rec], header))
                     if len(buf) >= chunk_rows:
                         yield flush(buf)
                         buf = []
+                        seen = set()
                 if header is None:
                     buf.append((path, at, 0, [], []))
             if buf:

@@ -10,6 +10,8 @@ history in state.  This stream therefore bounds both:
   computed beforehand from the history (for example the raw table), so each
   row is clipped the moment it arrives and never revised.
 
+Exact repeats are already dropped inside each parsing chunk, so a row copied
+across much of the input reaches the dedup's shuffle at most once per chunk.
 Every other step is a per-row projection or filter.  Rows are appended once
 to the sink; the checkpoint makes that exactly once across restarts.
 """
@@ -29,7 +31,8 @@ from ordersmith.spec import RETAIL, RetailSpec
 def incremental_enriched(landed_stream: DataFrame, fences: FenceTable, spec: RetailSpec = RETAIL,
                          dedup_window: str = "1 day", encoding: str = "ISO-8859-1") -> DataFrame:
     """Enriched rows of a stream of landed files, with windowed dedup and fixed fences."""
-    bound = bind_by_header(parse_records(landed_stream, encoding), spec.columns, extra=("landed_at",))
+    records = parse_records(landed_stream, encoding, drop_repeats=True)
+    bound = bind_by_header(records, spec.columns, extra=("landed_at",))
     deduped = (
         bound.withWatermark("landed_at", dedup_window)
         .dropDuplicatesWithinWatermark(list(spec.columns))

@@ -136,3 +136,13 @@ def test_positional_folder_reader_and_strict_headers(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [("1", "2"), ("4", "3")]
     with pytest.raises(Exception):
         read_csv_folder(spark, swapped, strict_headers=True).collect()
+
+
+def test_drop_repeats_keeps_one_copy_per_chunk(spark):
+    # Made-up file: one line repeated many times between two distinct lines.
+    content = b"a,b\n" + b"1,2\n" + b"x,y\n" * 50 + b"3,4\n"
+    df = _landed(spark, [("landing/uploads/1_r.csv", content)])
+    all_records = L.parse_records(df).where("record_no > 0").count()
+    kept = L.parse_records(df, drop_repeats=True).where("record_no > 0").orderBy("record_no").collect()
+    assert all_records == 52
+    assert [r.fields for r in kept] == [["1", "2"], ["x", "y"], ["3", "4"]]
