@@ -350,3 +350,29 @@ GROUP BY 1""")
 REUPLOAD_DETECTION_SQL = """SELECT path, original_path FROM (
   SELECT path, first_value(path) OVER (PARTITION BY content ORDER BY modification_time, path) AS original_path
   FROM landed_files) WHERE path <> original_path"""
+
+# -- fence drift from the newest upload --------------------------------------
+
+_UPLOAD_MS = "TRY_CAST(regexp_extract(source_file, '^(.*/)?uploads/([0-9]+)_', 2) AS BIGINT)"
+
+
+def _over(sql: str, table: str) -> str:
+    """``sql`` with the raw table replaced by ``table``."""
+    return sql.replace("FROM order_lines_raw", f"FROM {table}")
+
+
+FENCE_DRIFT_SQL = f"""WITH newest AS (SELECT max({_UPLOAD_MS}) AS m FROM order_lines_raw),
+earlier_raw AS (
+  SELECT * FROM order_lines_raw WHERE NOT coalesce({_UPLOAD_MS} = (SELECT m FROM newest), false)),
+b AS ({_over(EXACT_IQR_FENCES_SQL, "earlier_raw")}),
+a AS ({EXACT_IQR_FENCES_SQL}),
+ec AS ({_over(CLEAN_ROWS_SQL, "earlier_raw")})
+SELECT b.column_name, b.lower AS before_lower, b.upper AS before_upper,
+  a.lower AS after_lower, a.upper AS after_upper,
+  (SELECT CAST(count(*) AS BIGINT) FROM ec) AS earlier_rows,
+  (SELECT CAST(count_if(
+     least(greatest(CASE b.column_name WHEN 'Sales' THEN ec."Sales" WHEN 'Profit' THEN ec."Profit"
+                    ELSE ec."Quantity" END, b.lower), b.upper)
+     <> least(greatest(CASE b.column_name WHEN 'Sales' THEN ec."Sales" WHEN 'Profit' THEN ec."Profit"
+                       ELSE ec."Quantity" END, a.lower), a.upper)) AS BIGINT) FROM ec) AS changed_rows
+FROM b JOIN a ON a.column_name = b.column_name"""
