@@ -49,8 +49,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def snapshot_key(*parts: object) -> str:
-    """A stable key for a result computed from ``parts`` (input files, settings)."""
-    return hashlib.sha256(json.dumps([repr(p) for p in parts]).encode("utf-8")).hexdigest()[:32]
+    """A stable key for a result computed from ``parts`` (input files, settings).
+
+    Lists are hashed element by element, so a table of millions of files
+    needs no single huge string.
+    """
+    digest = hashlib.sha256()
+    for part in parts:
+        items = part if isinstance(part, (list, tuple)) else [part]
+        digest.update(f"<{type(part).__name__}:{len(items)}>".encode("utf-8"))
+        for item in items:
+            digest.update(json.dumps(repr(item)).encode("utf-8"))
+            digest.update(b"\0")
+    return digest.hexdigest()[:32]
 
 
 def finished_write(spark: SparkSession, path: str) -> bool | None:

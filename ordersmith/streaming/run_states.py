@@ -48,10 +48,20 @@ def read_run_states(spark: SparkSession, table_path: str, before: int | None = N
         .select(*LATEST_COLUMNS)
 
 
+def _previous(spark: SparkSession, table_path: str, version: int) -> DataFrame | None:
+    """The version just before ``version``; batch ids are consecutive, so it is
+    usually ``version - 1`` and found without listing the table."""
+    try:
+        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(
+            f"{table_path.rstrip('/')}/version={version - 1}").select(*LATEST_COLUMNS)
+    except AnalysisException:
+        return read_run_states(spark, table_path, before=version)
+
+
 def upsert_run_states(snapshots: DataFrame, table_path: str, version: int) -> None:
     """Merge ``snapshots`` into the table and write the result as ``version``."""
     spark = snapshots.sparkSession
-    current = read_run_states(spark, table_path, before=version)
+    current = _previous(spark, table_path, version)
     merged = run_latest_state(snapshots) if current is None else merge_run_states(current, snapshots)
     merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={version}")
 
