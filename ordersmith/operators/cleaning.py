@@ -20,6 +20,17 @@ from ordersmith.functions.values import nullify_tokens, parse_mixed_date, parse_
 from ordersmith.spec import RETAIL, RetailSpec
 
 
+def evaluated_once(df: DataFrame, columns: list) -> DataFrame:
+    """``df.select(*columns)``, computed once even when a filter reads the results.
+
+    Catalyst pushes a filter below the projection it reads, substituting the
+    projected expressions, so a filter on freshly parsed values would parse
+    everything twice.  Producing the values from a one-row generator
+    (``inline`` of a one-element array) keeps the filter above them.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def export_columns(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
     """The export's columns only, in export order (the source file is dropped)."""
     return df.select(*spec.columns)
@@ -46,7 +57,7 @@ def drop_null_rows(df: DataFrame, columns: list[str] | tuple[str, ...] = RETAIL.
 
 def cast_numeric(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
     """Parse the core numbers to double and drop rows where any fails to parse."""
-    typed = df.select(*[parse_number(c).alias(c) if c in spec.numeric else F.col(c) for c in df.columns])
+    typed = evaluated_once(df, [parse_number(c).alias(c) if c in spec.numeric else F.col(c) for c in df.columns])
     return drop_null_rows(typed, spec.numeric)
 
 
@@ -99,9 +110,9 @@ def valid_row(spec: RetailSpec = RETAIL) -> F.Column:
 def clean_distinct(distinct: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, valid rows from the output of :func:`distinct_with_copies` (plus columns ``keep``)."""
-    typed = distinct.select(*typed_columns(spec, iso_fallback), *[F.col(c) for c in keep], F.col(COPIES))
-    keep = F.col(COPIES) * F.coalesce(valid_row(spec).cast("int"), F.lit(0)) > 0
-    return typed.where(keep).drop(COPIES)
+    typed = evaluated_once(distinct, [*typed_columns(spec, iso_fallback), *[F.col(c) for c in keep], F.col(COPIES)])
+    passes = F.col(COPIES) * F.coalesce(valid_row(spec).cast("int"), F.lit(0)) > 0
+    return typed.where(passes).drop(COPIES)
 
 
 def clean_rows(raw: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = False) -> DataFrame:
@@ -110,9 +121,9 @@ def clean_rows(raw: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = F
     Equivalent to the step-by-step chain (dedup, null tokens, missing numbers,
     number parsing, date parsing, missing dates, date order), planned as one
     aggregate, one projection and one filter.  The filter is tied to the
-    dedup's copy count so that Catalyst keeps it above the dedup: the parsing
-    then runs once per distinct row in the parallel post-shuffle tasks, rather
-    than on every raw row in the scan tasks and again after the shuffle.
+    dedup's copy count so that Catalyst keeps it above the dedup, and the
+    typed values are evaluated once (:func:`evaluated_once`): the parsing runs
+    once per distinct row, in the parallel post-shuffle tasks.
     """
     return clean_distinct(distinct_with_copies(raw, spec), spec, iso_fallback)
 

@@ -40,8 +40,9 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports over one snapshot of the raw table share one staged copy of its
 # clean rows and one fence table per quartile mode.  Parquet files are never
-# rewritten in place, so the input file list identifies the snapshot.
-SNAPSHOT_VERSION = 3
+# rewritten in place, so the input file list identifies the snapshot; bump
+# SNAPSHOT_VERSION whenever the way a snapshot is built changes.
+SNAPSHOT_VERSION = 4
 
 
 def _snapshot_key(spark: SparkSession, folder: str, *settings: object) -> str:
