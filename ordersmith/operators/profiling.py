@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.functions.values import is_null_token, nullify_tokens, parse_fails, parse_mixed_date, parse_number
-from ordersmith.operators.cleaning import COPIES, distinct_with_copies
+from ordersmith.operators.cleaning import COPIES, distinct_with_copies, evaluated_once
 from ordersmith.spec import RETAIL, RetailSpec
 
 FUNNEL_STAGES = ("read", "dedup", "missing_numbers", "bad_numbers", "bad_dates", "date_order", "winsorize")
@@ -28,7 +28,9 @@ def with_rule_helpers(df: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bo
     """Append each core column nulled and parsed once, for :func:`rule_flags` to read.
 
     Keeping them as their own columns lets every flag refer to them instead
-    of repeating the parsing expressions, so each is computed once per row.
+    of repeating the parsing expressions, and :func:`evaluated_once` keeps a
+    later filter from pushing the parsing into itself, so each is computed
+    once per row.
     """
     tokens = spec.null_tokens
     helpers = []
@@ -37,7 +39,7 @@ def with_rule_helpers(df: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bo
         helpers += [nulled.alias(_helper("n", c)), parse_number(nulled).alias(_helper("p", c))]
     for c in spec.date_columns:
         helpers.append(parse_mixed_date(nullify_tokens(c, tokens), iso_fallback).alias(_helper("d", c)))
-    return df.select("*", *helpers)
+    return evaluated_once(df, [F.col(c) for c in df.columns] + helpers)
 
 
 def drop_rule_helpers(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:

@@ -84,3 +84,12 @@ def test_clipping_keeps_rows_and_stays_within_fences(spark, values):
                 assert f.lower <= after <= f.upper
                 if f.lower <= before <= f.upper:
                     assert after == before
+
+
+def test_parsed_values_are_evaluated_once(spark, tables):
+    raw = prepare_raw(read_table(spark, tables("sf0.001"), "order_lines_raw"))
+    plan = cleaning.clean_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
+    generate = plan.index("Generate inline")
+    # The validity filter sits above the generator that produces the parsed values.
+    assert plan.index("Filter") < generate
+    assert "rlike" not in plan[:generate].lower() and "gettimestamp" not in plan[:generate].lower()
