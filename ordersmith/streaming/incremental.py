@@ -19,6 +19,7 @@ to the sink; the checkpoint makes that exactly once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersmith.operators import cleaning
@@ -38,14 +39,9 @@ def incremental_enriched(landed_stream: DataFrame, fences: FenceTable, spec: Ret
         .dropDuplicatesWithinWatermark(list(spec.columns))
         .select(*spec.columns)
     )
-    clean = (
-        cleaning.nullify_sentinels(deduped, spec)
-        .transform(lambda d: cleaning.drop_null_rows(d, spec.numeric))
-        .transform(lambda d: cleaning.cast_numeric(d, spec))
-        .transform(lambda d: cleaning.parse_dates(d, spec))
-        .transform(lambda d: cleaning.drop_missing_dates(d, spec))
-        .transform(lambda d: cleaning.filter_date_order(d, spec))
-    )
+    # Deduplicated rows are distinct rows with one copy each: the batch
+    # clean step applies as is, parsing every value once.
+    clean = cleaning.clean_distinct(deduped.withColumn(cleaning.COPIES, F.lit(1)), spec)
     return enrich_clean(clean, fences, spec)
 
 
