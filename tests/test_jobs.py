@@ -72,3 +72,15 @@ def test_column_name_reports(spark, tables):
     assert needed["Category"] == ("report", True)
     assert needed["Sales"] == ("etl", True)
     assert len(needed) == 7
+
+
+def test_command_line_lists_and_runs_reports(spark, tables, scratch, capsys):
+    from ordersmith.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "table_shape" in listed and "fence_drift" in listed
+    out = f"{scratch}/shape"
+    assert main(["report", "table_shape", "--tables", tables("sf0.001"), "--output", out]) == 0
+    shape = spark.read.parquet(out).orderBy("position").collect()
+    assert len(shape) == 32 and shape[0].column_name == "Row_ID"
