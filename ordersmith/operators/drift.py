@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.operators.cleaning import COPIES, clean_distinct
-from ordersmith.operators.outliers import clip, iqr_fences
+from ordersmith.operators.outliers import FenceTable, clip, iqr_fences
 from ordersmith.session import stage
 from ordersmith.spec import RETAIL, RetailSpec
 
@@ -30,8 +30,12 @@ def upload_millis(source: str | Column) -> Column:
     return F.regexp_extract(col, r"^(.*/)?uploads/([0-9]+)_", 2).try_cast("bigint")
 
 
-def fence_drift(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
-    """Per clipped column: fences before and after the newest upload, earlier rows, changed rows."""
+def fence_drift(raw: DataFrame, spec: RetailSpec = RETAIL, after: FenceTable | None = None) -> DataFrame:
+    """Per clipped column: fences before and after the newest upload, earlier rows, changed rows.
+
+    ``after`` may pass in the exact fences of all of ``raw``'s clean rows when
+    they are already known, saving their computation.
+    """
     ms = upload_millis(spec.source_column)
     newest = raw.agg(F.max(ms).alias("m")).first()["m"]
     is_newest = F.coalesce(ms == F.lit(newest), F.lit(False)) if newest is not None else F.lit(False)
@@ -40,7 +44,7 @@ def fence_drift(raw: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
     clean = stage(clean_distinct(distinct, spec, keep=(ONLY_NEWEST,)), "fence_drift_clean")
     earlier = clean.where(F.col(ONLY_NEWEST) == 0)
     before = iqr_fences(earlier, spec.clipped, spec.fence_factor, exact=True)
-    after = iqr_fences(clean, spec.clipped, spec.fence_factor, exact=True)
+    after = after or iqr_fences(clean, spec.clipped, spec.fence_factor, exact=True)
     aggs = [F.count(F.lit(1)).alias("_earlier")]
     for i, c in enumerate(spec.clipped):
         if c in before.columns and c in after.columns:

@@ -191,7 +191,7 @@ def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def fence_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Fences before and after the newest upload, and the earlier rows it re-clipped."""
-    return drift.fence_drift(_raw(spark, folder))
+    return drift.fence_drift(_raw(spark, folder), after=_fences(spark, folder, exact=True))
 
 
 # -- per-row features of clean rows --------------------------------------
