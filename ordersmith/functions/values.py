@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 # A number: optional sign, digits with an optional fraction (or a point and
 # digits), then an optional exponent.  Thousands separators, currency and
 # percent signs, parentheses, words, NaN and Infinity do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Month-first dates: exactly two-digit month and day with dashes, or one- or
 # two-digit month and day with slashes; always a four-digit year.
-DASH_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DASH_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 DASH_DATE_FORMAT = "MM-dd-yyyy"
-SLASH_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+SLASH_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 SLASH_DATE_FORMAT = "M/d/yyyy"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 

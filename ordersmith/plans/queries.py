@@ -18,7 +18,7 @@ from ordersmith.plans.enrich_job import (
     ENRICHED_DDL, EnrichedTable, enrich_clean, prepare_raw,
 )
 from ordersmith.plans.etl_job import run_retail_etl
-from ordersmith.session import scratch_path, snapshot_key, stage, stage_once
+from ordersmith.session import scratch_path, stage
 from ordersmith.sources import csv_sink, landed as landed_src
 from ordersmith.sources.tables import read_raw_with_uid, read_table
 from ordersmith.spec import RETAIL
@@ -38,53 +38,32 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_raw(read_table(spark, folder, RAW))
 
 
-# Reports over one snapshot of the raw table share one staged copy of its
-# clean rows and one fence table per quartile mode.  Parquet files are never
-# rewritten in place, so the input file list identifies the snapshot; bump
-# SNAPSHOT_VERSION whenever the way a snapshot is built changes.
-SNAPSHOT_VERSION = 4
-
-
-def _snapshot_key(spark: SparkSession, folder: str, *settings: object) -> str:
-    files = sorted(read_table(spark, folder, RAW).inputFiles())
-    return snapshot_key(SNAPSHOT_VERSION, files, RETAIL, *settings)
-
-
 def _distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot's distinct raw rows, each with its copy count and keeper row id.
-
-    The one shuffle of the raw table; every per-step report, the funnel, the
-    quarantine and the clean rows derive from it without shuffling raw rows again.
-    """
-    def build() -> DataFrame:
-        raw = prepare_raw(read_raw_with_uid(spark, folder), keep=(profiling.ROW_FILE, profiling.ROW_INDEX))
-        return profiling.distinct_with_keepers(raw)
-
-    return stage_once(spark, "distinct_rows", _snapshot_key(spark, folder), build)
+    """The distinct raw rows, each with its copy count: the one shuffle of the raw table."""
+    return cleaning.distinct_with_copies(_raw(spark, folder))
 
 
 def _distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _distinct(spark, folder).select(*RETAIL.columns)
 
 
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rows, for reports that read them once."""
+    return cleaning.clean_distinct(_distinct(spark, folder))
+
+
 def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_once(spark, "clean_rows", _snapshot_key(spark, folder),
-                      lambda: cleaning.clean_distinct(_distinct(spark, folder)))
+    """The clean rows written once for this call, for reports that read them several times."""
+    return stage(_clean(spark, folder), "clean_rows")
 
 
-def _fences(spark: SparkSession, folder: str, exact: bool) -> outliers.FenceTable:
-    clean = _clean_staged(spark, folder)
-    if not exact:
-        return outliers.iqr_fences(clean)
-    frame = stage_once(spark, "exact_fences", _snapshot_key(spark, folder, "exact"),
-                       lambda: outliers.iqr_fences(clean, exact=True).to_frame(spark))
-    by_column = {r.column_name: outliers.Fence(*r) for r in frame.collect()}
-    return outliers.FenceTable(tuple(by_column[c] for c in RETAIL.clipped if c in by_column))
+def _fences(spark: SparkSession, folder: str) -> outliers.FenceTable:
+    return outliers.iqr_fences(_clean_staged(spark, folder), exact=True)
 
 
 def _exact(spark: SparkSession, folder: str) -> EnrichedTable:
     clean = _clean_staged(spark, folder)
-    fences = _fences(spark, folder, exact=True)
+    fences = outliers.iqr_fences(clean, exact=True)
     return EnrichedTable(clean, fences, enrich_clean(clean, fences))
 
 
@@ -129,8 +108,8 @@ def parse_dates_iso_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, valid order lines before outlier handling (the snapshot's clean rows)."""
-    return _clean_staged(spark, folder)
+    """Typed, valid order lines before outlier handling."""
+    return _clean(spark, folder)
 
 
 def date_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +160,7 @@ def conflicting_row_versions(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows, written to their own table and read back from it."""
     raw = prepare_raw(read_raw_with_uid(spark, folder), keep=(profiling.ROW_FILE, profiling.ROW_INDEX))
-    return stage(profiling.quarantine_bad_rows(raw, distinct=_distinct(spark, folder)), "quarantine")
+    return stage(profiling.quarantine_bad_rows(raw), "quarantine")
 
 
 def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,29 +170,29 @@ def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def fence_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Fences before and after the newest upload, and the earlier rows it re-clipped."""
-    return drift.fence_drift(_raw(spark, folder), after=_fences(spark, folder, exact=True))
+    return drift.fence_drift(_raw(spark, folder), after=_fences(spark, folder))
 
 
 # -- per-row features of clean rows --------------------------------------
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Year, month, quarter and weekday of each clean line's order date."""
-    return enrich.calendar_features(_clean_staged(spark, folder))
+    return enrich.calendar_features(_clean(spark, folder))
 
 
 def delivery_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to shipment for each clean line."""
-    return enrich.delivery_days(_clean_staged(spark, folder))
+    return enrich.delivery_days(_clean(spark, folder))
 
 
 def profit_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Margin and per-unit ratios for each clean line, NULL at a zero divisor."""
-    return enrich.profit_ratios(_clean_staged(spark, folder))
+    return enrich.profit_ratios(_clean(spark, folder))
 
 
 def segment_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue band, discount band and loss flag for each clean line."""
-    return enrich.segment_bands(_clean_staged(spark, folder))
+    return enrich.segment_bands(_clean(spark, folder))
 
 
 # -- quartiles, fences, clipping ------------------------------------------
@@ -225,17 +204,17 @@ def exact_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch Q1 and Q3 of Sales, Profit and Quantity within 1% rank error."""
-    return outliers.quartile_frame(spark, outliers.approx_quartiles(_clean_staged(spark, folder), RETAIL.clipped))
+    return outliers.quartile_frame(spark, outliers.approx_quartiles(_clean(spark, folder), RETAIL.clipped))
 
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Clipping fences from the sketch quartiles."""
-    return outliers.fence_frame(spark, outliers.iqr_fences(_clean_staged(spark, folder)))
+    return outliers.fence_frame(spark, outliers.iqr_fences(_clean(spark, folder)))
 
 
 def exact_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Clipping fences from the exact quartiles."""
-    return outliers.fence_frame(spark, _fences(spark, folder, exact=True))
+    return outliers.fence_frame(spark, _fences(spark, folder))
 
 
 def winsorize(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +231,8 @@ def clip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_clip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per clipped column, the exact fences and how many values lie beyond them."""
-    return outliers.clip_report(_clean_staged(spark, folder), _fences(spark, folder, exact=True))
+    table = _exact(spark, folder)
+    return outliers.clip_report(table.clean, table.fences)
 
 
 def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +243,7 @@ def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_quartiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch quartiles and median of line Sales per category."""
-    return outliers.quartiles_by_group(_clean_staged(spark, folder), "Category", "Sales")
+    return outliers.quartiles_by_group(_clean(spark, folder), "Category", "Sales")
 
 
 # -- the enriched table and its reports -----------------------------------
@@ -503,7 +483,8 @@ def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """The processed output after refreshing it on the arrival of every upload."""
     base = scratch_path(spark, "refresh")
-    history = (_distinct_rows(spark, folder), _clean_staged(spark, folder))
+    distinct = stage(_distinct(spark, folder), "distinct_rows")
+    history = (distinct.select(*RETAIL.columns), stage(cleaning.clean_distinct(distinct), "clean_rows"))
     start_refresh(_landed_stream(spark, folder), f"{base}/raw", f"{base}/processed", f"{base}/checkpoint",
                   history_tables=history).awaitTermination()
     return csv_sink.read_csv(spark, f"{base}/processed", ENRICHED_DDL)
@@ -518,7 +499,7 @@ def file_validation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_clean_and_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving uploads cleaned and enriched one row at a time, clipped with the raw table's fences."""
-    fences = _fences(spark, folder, exact=True)
+    fences = _fences(spark, folder)
     base = scratch_path(spark, "incremental")
     start_incremental(_landed_stream(spark, folder), fences, f"{base}/enriched",
                       f"{base}/checkpoint").awaitTermination()

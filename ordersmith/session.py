@@ -8,11 +8,8 @@ one machine.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import tempfile
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +45,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def snapshot_key(*parts: object) -> str:
-    """A stable key for a result computed from ``parts`` (input files, settings).
-
-    Lists are hashed element by element, so a table of millions of files
-    needs no single huge string.
-    """
-    digest = hashlib.sha256()
-    for part in parts:
-        items = part if isinstance(part, (list, tuple)) else [part]
-        digest.update(f"<{type(part).__name__}:{len(items)}>".encode("utf-8"))
-        for item in items:
-            digest.update(json.dumps(repr(item)).encode("utf-8"))
-            digest.update(b"\0")
-    return digest.hexdigest()[:32]
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is there yet, and not for damage or a mismatch."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def finished_write(spark: SparkSession, path: str) -> bool | None:
@@ -69,34 +55,13 @@ def finished_write(spark: SparkSession, path: str) -> bool | None:
     try:
         spark.read.text(f"{path}/_SUCCESS")
         return True
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
     try:
         spark.read.text(path)
         return False
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
-
-
-def stage_once(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write ``build()`` once per key under the checkpoint folder; later calls read it back.
-
-    Meant for results of immutable inputs -- the key must name them (for
-    example the input file list and every setting).  A finished earlier write
-    is reused; a partial one is left untouched and the result is written to a
-    fresh folder instead.  Nothing is ever overwritten or deleted.
-    """
-    path = f"{checkpoint_root(spark)}/ordersmith/snapshots/{name}-{key}"
-    state = finished_write(spark, path)
-    if state:
-        return spark.read.parquet(path)
-    if state is False:
-        return stage(build(), name)
-    try:
-        build().write.mode("errorifexists").parquet(path)
-    except AnalysisException:
-        # Another job wrote the same snapshot meanwhile: use it if finished.
-        if finished_write(spark, path):
-            return spark.read.parquet(path)
-        return stage(build(), name)
-    return spark.read.parquet(path)

@@ -88,9 +88,11 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1", drop_repeats:
     def split_files(batches: Iterator) -> Iterator:
         import csv
         import io
+        import re
 
         import pyarrow as pa
 
+        lone_return = re.compile("\r(?!\n)")
         csv.field_size_limit(2**31 - 1)
         types = [pa.string(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string())]
         schema = pa.schema(list(zip(["path", "landed_us", "record_no", "fields", "header"], types)))
@@ -110,13 +112,18 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1", drop_repeats:
                 raw = contents[i].as_py() or b""
                 header = None
                 n = 0
-                for rec in csv.reader(io.StringIO(raw.decode(encoding), newline="")):
+                # The reader would end a record at a lone carriage return, too; a
+                # lone surrogate, which no decoded text holds, stands in for it.
+                text = lone_return.sub("\ud800", raw.decode(encoding))
+                for rec in csv.reader(io.StringIO(text, newline="")):
+                    if not rec:
+                        continue
+                    if "\ud800" in text:
+                        rec = [v.replace("\ud800", "\r") for v in rec]
                     if header is None:
                         header = [normalize(v) for v in rec]
                         buf.append((path, at, 0, [v if v != "" else None for v in rec], header))
                         continue
-                    if not rec:
-                        continue
                     n += 1
                     if drop_repeats:
                         key = (tuple(header), tuple(rec))
@@ -215,9 +222,9 @@ def csv_scan_folder(landed: DataFrame, spec: RetailSpec = RETAIL, encoding: str
 
 
 def object_key(path: str | Column = "path") -> Column:
-    """The object key of a landed path: the text after the ``landing/`` folder."""
+    """The object key of a landed path: the text after the first ``landing/`` folder."""
     col = F.col(path) if isinstance(path, str) else path
-    return F.regexp_replace(col, r"^(.*/)?" + LANDING_PREFIX, "")
+    return F.regexp_replace(col, r"^(.*?/)??" + LANDING_PREFIX, "")
 
 
 def file_headers(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:

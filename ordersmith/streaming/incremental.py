@@ -4,8 +4,8 @@ The batch job's dedup and fences cover all history; a stream cannot keep all
 history in state.  This stream therefore bounds both:
 
 * duplicates are dropped among rows that land within ``dedup_window`` of each
-  other (``dropDuplicatesWithinWatermark`` on the file's landing time), so
-  the dedup state holds only that window;
+  other (``dropDuplicatesWithinWatermark`` on the time a batch takes them
+  in, as files may carry any date), so the dedup state holds only that window;
 * clipping uses a fixed :class:`~ordersmith.operators.outliers.FenceTable`,
   computed beforehand from the history (for example the raw table), so each
   row is clipped the moment it arrives and never revised.
@@ -33,9 +33,9 @@ def incremental_enriched(landed_stream: DataFrame, fences: FenceTable, spec: Ret
                          dedup_window: str = "1 day", encoding: str = "ISO-8859-1") -> DataFrame:
     """Enriched rows of a stream of landed files, with windowed dedup and fixed fences."""
     records = parse_records(landed_stream, encoding, drop_repeats=True)
-    bound = bind_by_header(records, spec.columns, extra=("landed_at",))
+    bound = bind_by_header(records, spec.columns).withColumn("arrived_at", F.current_timestamp())
     deduped = (
-        bound.withWatermark("landed_at", dedup_window)
+        bound.withWatermark("arrived_at", dedup_window)
         .dropDuplicatesWithinWatermark(list(spec.columns))
         .select(*spec.columns)
     )

@@ -19,6 +19,9 @@ from ordersmith.sources.landed import LANDED_SCHEMA, bind_by_header, object_key,
 from ordersmith.spec import RETAIL, RetailSpec
 
 
+# A file stream ignores files much older than the newest one; uploads may carry any date.
+ANY_AGE = "36500d"
+
 # The fixed layout of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -36,7 +39,7 @@ def raw_schema(spec: RetailSpec = RETAIL) -> T.StructType:
 def landed_stream_from_folder(spark: SparkSession, folder: str, glob: str = "*.csv",
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the files landing in ``folder``, one row per file."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(
@@ -46,7 +49,7 @@ def landed_stream_from_folder(spark: SparkSession, folder: str, glob: str = "*.c
 def landed_stream_from_table(spark: SparkSession, folder: str, glob: str = "*.parquet",
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of file listings kept as Parquet (path, modification_time, length, content)."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -63,14 +66,6 @@ def read_ingested(spark: SparkSession, path: str, spec: RetailSpec = RETAIL) ->
     return spark.read.schema(raw_schema(spec)).parquet(path)
 
 
-def read_raw_table(spark: SparkSession, path: str, spec: RetailSpec = RETAIL) -> DataFrame:
-    """Every row under ``path``, whatever its folder layout (empty if nothing landed yet)."""
-    return (
-        spark.read.schema(raw_schema(spec)).option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet").parquet(path)
-    )
-
-
 def start_ingest(landed_stream: DataFrame, raw_table_path: str, checkpoint_path: str,
                  spec: RetailSpec = RETAIL, encoding: str = "ISO-8859-1",
                  trigger: dict | None = None) -> StreamingQuery:

@@ -8,12 +8,12 @@ batch: the distinct raw rows seen so far and their clean rows.  A batch
 
 1. appends its raw rows to the raw table (``ingest_batch=<id>``);
 2. finds which of its distinct rows are already known, by a semi-join that
-   scans the known distinct rows against the batch's own rows broadcast
-   (their count is checked first; above the limit a shuffle join is used);
+   scans the known distinct rows against the batch's own rows, which Spark
+   broadcasts if they are small enough;
 3. appends only the new distinct rows and their clean rows as ``batch=<id>``;
 4. fits the fences over all clean rows and rewrites the output CSV.
 
-History is never shuffled again.  Every write replaces only the folder of its
+Every write replaces only the folder of its
 own batch and every read takes only older batches, so a batch re-run after a
 failure gives the same state, and the stream checkpoint fixes which files each
 batch holds: the output equals one batch run over all files, however they
@@ -31,15 +31,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersmith.operators import cleaning, outliers
 from ordersmith.plans.enrich_job import enrich_clean, prepare_raw
-from ordersmith.session import finished_write
+from ordersmith.session import finished_write, is_missing, stage
 from ordersmith.sources import csv_sink
 from ordersmith.spec import RETAIL, RetailSpec
 from ordersmith.streaming.ingest import ingested_rows
 
-# Most new distinct rows of one batch that are broadcast to the history scan.
-BROADCAST_ROWS = 1_000_000
-
-
 def _same_row(left: str, right: str, columns: tuple[str, ...]):
     """Null-safe equality of every export column: the dedup's notion of equal rows."""
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
@@ -49,24 +45,28 @@ def _batches(spark: SparkSession, path: str, upto: int, base: DataFrame | None)
     """``base`` together with the state folders of batches up to ``upto`` (inclusive)."""
     try:
         df = spark.read.parquet(path).where(F.col("batch") <= upto).drop("batch")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         df = None
     if base is None:
         return df
     return base if df is None else base.unionByName(df.select(*base.columns))
 
 
-def new_distinct_rows(new: DataFrame, known: DataFrame | None, spec: RetailSpec = RETAIL,
-                      broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Distinct rows of ``new`` (export columns) that ``known`` does not hold yet."""
+def new_distinct_rows(new: DataFrame, known: DataFrame | None, spec: RetailSpec = RETAIL) -> DataFrame:
+    """Distinct rows of ``new`` (export columns) that ``known`` does not hold yet.
+
+    The batch's own rows are written once, so Spark knows their size when it
+    chooses how to join them with the known ones.
+    """
     cols = spec.columns
     fresh = new.select(*cols).distinct()
     if known is None:
         return fresh
-    if fresh.count() <= broadcast_rows:
-        seen = known.alias("k").join(F.broadcast(fresh.alias("f")), _same_row("k", "f", cols), "left_semi")
-        return fresh.alias("f").join(F.broadcast(seen.alias("s")), _same_row("f", "s", cols), "left_anti")
-    return fresh.alias("f").join(known.alias("k"), _same_row("f", "k", cols), "left_anti")
+    fresh = stage(fresh, "new_rows")
+    seen = known.alias("k").join(fresh.alias("f"), _same_row("k", "f", cols), "left_semi")
+    return fresh.alias("f").join(seen.alias("s"), _same_row("f", "s", cols), "left_anti")
 
 
 def start_refresh(landed_stream: DataFrame, raw_table_path: str, output_path: str, checkpoint_path: str,

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersmith.operators.runs import LATEST_COLUMNS, merge_run_states, run_latest_state
+from ordersmith.session import is_missing
+from ordersmith.streaming.ingest import ANY_AGE
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -34,7 +36,9 @@ _VERSION = re.compile(r"/version=(\d+)/")
 def _versions(spark: SparkSession, table_path: str) -> list[int]:
     try:
         files = spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return []
     return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
 
@@ -54,7 +58,9 @@ def _previous(spark: SparkSession, table_path: str, version: int) -> DataFrame |
     try:
         return spark.read.schema(SNAPSHOT_SCHEMA).parquet(
             f"{table_path.rstrip('/')}/version={version - 1}").select(*LATEST_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return read_run_states(spark, table_path, before=version)
 
 
@@ -80,7 +86,7 @@ def start_run_state_upserts(snapshot_stream: DataFrame, table_path: str, checkpo
 def snapshot_stream_from_table(spark: SparkSession, folder: str, glob: str = "*.parquet",
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of status snapshots kept as Parquet files."""
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
