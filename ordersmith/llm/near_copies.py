@@ -2,8 +2,10 @@
 
 A document is its set of two-word shingles, hashed by one function.  Its sketch is the
 ``SKETCH`` smallest hashes.  Documents with equal sets form a class at once.  Two other
-classes that are similar enough share most of their sketches, so they meet in the
-inverted list of at least one value that is among the rarer ones of both.
+classes that are similar enough share most of their sketches.  So somewhere they share
+``RUN`` neighbouring values, and they meet in the inverted list of that run: where at
+most a fifth of the values differs, those that differ can't break up all longer runs.
+Documents that only share common phrases hardly ever share such a run.
 
 A list of n classes isn't turned into n * n pairs.  Its classes are compared with a few
 hubs first, and similar ones join into components.  A comparison estimates the
@@ -29,8 +31,10 @@ from ordersmith.session import stage
 
 SIMILAR_PERCENT = 80
 SKETCH = 64
-#: Sketch values that similar documents share at least; fewer are five standard deviations off.
-SHARED = 35
+#: In full sets a shared run this long is certain; in sketches one link in a million at the threshold lacks it.
+RUN = 4
+#: Similar sets of up to ``SMALL`` shingles are only sure to share a run of two.
+SMALL = 16
 #: Estimates this far below the threshold are still settled on the full sets.
 MARGIN = 0.25
 #: Hubs of each list in the first and the second round.
@@ -70,8 +74,19 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(_mix(words[:-1] * np.uint64(3) + (words[1:] ^ np.uint64(_BASE))))
 
 
+def _runs(hashes: np.ndarray) -> np.ndarray:
+    """A value for each run of neighbouring values in the sketch."""
+    sketch, found = hashes[:SKETCH], []
+    for size in (RUN, 2)[: 1 + (len(hashes) <= SMALL)]:
+        value = np.full(max(0, len(sketch) - size + 1), size, np.uint64)
+        for i in range(size if len(value) else 0):
+            value = _mix(value * np.uint64(3) + sketch[i : i + len(value)])
+        found.append(value)
+    return np.concatenate(found).view(np.int64)
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole set, and the sketch."""
+    """doc_id, n_shingles, a digest of the whole set, and the runs of its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,26 +95,17 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     piece.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "sketch"])
+                    pa.array([_runs(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "runs"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest binary, sketch array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest binary, runs array<long>")
 
 
 def _lists(classes: DataFrame) -> DataFrame:
-    """Inverted lists (value, class) of the values by which similar classes are sure to meet.
-
-    Similar classes share at least ``least`` values of their sketches, hence one that
-    is among the ``size - least + 1`` rarest of each.
-    """
-    size = F.size("sketch")
-    least = F.when(F.col("n_shingles") <= SKETCH, F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100)).otherwise(SHARED)
-    values = classes.select("class", (size - least + 1).alias("prefix"), size.alias("size"), F.explode("sketch").alias("value"))
-    often = values.groupBy("value").agg(F.count("*").alias("often")).filter("often > 1")
-    shared = values.join(often, "value")
-    order = Window.partitionBy("class").orderBy("often", "value")  # at most SKETCH rows
-    alone = F.col("size") - F.count("*").over(Window.partitionBy("class"))
-    return shared.withColumn("place", F.row_number().over(order) + alone).filter("place <= prefix").select("value", "class")
+    """Inverted lists (value, class) of the runs that several classes hold."""
+    values = classes.select("class", F.explode("runs").alias("value"))
+    several = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value")
+    return values.join(several, "value", "left_semi").distinct()
 
 
 def _similar(left: np.ndarray, right: np.ndarray) -> bool:
@@ -141,9 +147,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     worded = known.filter(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     heads = stage(worded.groupBy("digest").agg(F.min("doc_id").alias("class")), "classes")
     classes = worded.join(heads.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("class"), "n_shingles", "sketch").dropDuplicates(["class"])
+        F.col("doc_id").alias("class"), "runs")
     lists = stage(_lists(classes), "lists")
-    lists = stage(lists.join(lists.groupBy("value").count().filter("count > 1").select("value"), "value", "left_semi"), "lists")
     names = _linked(docs, lists)
     named = heads.join(names, heads["class"] == names["node"], "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     result = known.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
@@ -161,8 +166,8 @@ def _linked(docs: DataFrame, lists: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     members = lists.select(F.col("class").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi")
-    sets = stage(texts.mapInArrow(full, f"class {kind}, shingles binary").dropDuplicates(["class"]), "sets")
+    texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stage(texts.mapInArrow(full, f"class {kind}, shingles binary"), "sets")
     names = lists.select(F.col("class").alias("node"), F.col("class").alias("component")).distinct()
     done = 0
     for hubs in HUBS:
