@@ -1,6 +1,6 @@
 """Command line: run the clean-up job or one report.
 
-    python -m ordersmith job --landing DIR --output DIR [--exact] [--validate-headers]
+    python -m ordersmith job --landing DIR --output DIR [--report DIR] [--exact] [--validate-headers]
     python -m ordersmith report NAME --tables DIR [--output DIR]
     python -m ordersmith list
 
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="clean, clip, enrich and write the uploads in a landing folder")
     job.add_argument("--landing", required=True)
     job.add_argument("--output", required=True)
+    job.add_argument("--report", help="keep everything the run reports there, as Parquet")
     job.add_argument("--exact", action="store_true", help="exact quartiles instead of the sketch")
     job.add_argument("--encoding", default="ISO-8859-1")
     job.add_argument("--validate-headers", action="store_true",
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         from ordersmith.sources.landed import read_landing_folder
 
         result = run_retail_etl(read_landing_folder(spark, args.landing), args.output, exact=args.exact,
-                                encoding=args.encoding, validate_headers=args.validate_headers)
+                                encoding=args.encoding, validate_headers=args.validate_headers,
+                                report_path=args.report)
         result.funnel.orderBy("step").show(truncate=False)
         result.report.show(200, truncate=False)
         return 0

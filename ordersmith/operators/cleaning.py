@@ -69,15 +69,6 @@ def parse_dates(df: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bool = F
     ])
 
 
-def drop_missing_dates(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
-    return df.dropna(subset=list(spec.date_columns))
-
-
-def filter_date_order(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
-    """Keep rows shipped on or after their order date (same day passes)."""
-    return df.where(F.col(spec.ship_date) >= F.col(spec.order_date))
-
-
 COPIES = "_copies"
 
 

@@ -155,3 +155,16 @@ def customer_order_summary(df: DataFrame) -> DataFrame:
         F.min("Order_Date").alias("first_order"), F.max("Order_Date").alias("last_order"),
         F.sum("Sales").alias("sales"), F.sum("Profit").alias("profit"),
     )
+
+
+def refresh_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines, sales and profit per order month in two enriched tables; a month missing from one has zeros there."""
+    month = ["Order_Year", "Order_Month"]
+    sides = [
+        df.groupBy(*month).agg(
+            F.count(F.lit(1)).alias(f"lines_{side}"), F.sum("Sales").alias(f"sales_{side}"),
+            F.sum("Profit").alias(f"profit_{side}"))
+        for df, side in ((before, "before"), (after, "after"))
+    ]
+    figures = [f"{figure}_{side}" for figure in ("lines", "sales", "profit") for side in ("before", "after")]
+    return sides[0].join(sides[1], month, "full").na.fill(0, figures).select(*month, *figures)

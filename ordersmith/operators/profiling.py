@@ -42,12 +42,6 @@ def with_rule_helpers(df: DataFrame, spec: RetailSpec = RETAIL, iso_fallback: bo
     return evaluated_once(df, [F.col(c) for c in df.columns] + helpers)
 
 
-def drop_rule_helpers(df: DataFrame, spec: RetailSpec = RETAIL) -> DataFrame:
-    names = [_helper(k, c) for c in spec.numeric for k in ("n", "p")]
-    names += [_helper("d", c) for c in spec.date_columns]
-    return df.drop(*names)
-
-
 def rule_flags(spec: RetailSpec = RETAIL) -> dict[str, Column]:
     """Which clean-up rule a row with :func:`with_rule_helpers` columns breaks first.
 

@@ -112,3 +112,11 @@ def quality_report(df: DataFrame, summary: tuple[str, ...] = SUMMARY_COLUMNS,
         F.col("n").cast("double").alias("value"),
     )
     return global_part.unionByName(count_part)
+
+
+def as_report_rows(table: DataFrame, section: str, item: str, metrics: tuple[str, ...]) -> DataFrame:
+    """The columns ``metrics`` of ``table`` as report rows of one section, named by its column ``item``."""
+    return table.select(F.inline(F.array(*[
+        F.struct(F.lit(section).alias("section"), F.col(item).alias("item"), F.lit(m).alias("metric"),
+                 F.col(m).cast("double").alias("value")) for m in metrics
+    ])))

@@ -2,7 +2,8 @@
 
 Read every upload in the landing folder, bound by header name -> clean ->
 clip -> enrich -> write one headed CSV that replaces the old output, and keep
-the quality report and the row funnel as tables.
+everything the run reports (row funnel, date failures, clipping, quality) as
+one table, at a path of the caller's choice.
 
 The parsed uploads are written once under the checkpoint folder, so parsing
 (the only Python step) runs once, and the funnel, the cleaned rows and the
@@ -29,11 +30,16 @@ from ordersmith.sources.landed import bind_by_header, parse_records, validated_r
 from ordersmith.spec import RETAIL, RetailSpec
 
 
+NAMED = 100
+
+
 @dataclass
 class JobResult:
     enriched: DataFrame
     report: DataFrame
     funnel: DataFrame
+    date_failures: DataFrame
+    clipped: DataFrame
     fences: FenceTable
     output_path: str
 
@@ -41,23 +47,37 @@ class JobResult:
 def check_landed_columns(records: DataFrame, spec: RetailSpec = RETAIL) -> None:
     """Fail, naming missing and found columns, unless some file supplies every needed name.
 
-    Only the distinct header names travel to the Spark driver: one short list,
-    however many files there are.
+    One flag per needed name travels to the Spark driver, however many files
+    there are.  A failure names up to ``NAMED`` of the names found.
     """
-    found = sorted(
-        r[0] for r in records.where(F.col("record_no") == 0)
-        .select(F.explode("header").alias("n")).distinct().collect()
-    )
-    missing = [n for n, _ in needed_columns(spec) if n not in found]
+    headers = records.where(F.col("record_no") == 0)
+    needed = [n for n, _ in needed_columns(spec)]
+    has = headers.agg(*[F.max(F.array_contains("header", n)).alias(n) for n in needed]).first()
+    missing = [n for n in needed if not has[n]]
     if missing:
-        raise MissingColumnsError(f"missing required columns: {missing} | found: {found}")
+        names = headers.select(F.explode("header").alias("n")).distinct().orderBy("n").limit(NAMED)
+        raise MissingColumnsError(f"missing required columns: {missing} | found: {[r.n for r in names.collect()]}")
+
+
+def run_report(result: JobResult) -> DataFrame:
+    """Everything the run reports, as (section, item, metric, value) rows."""
+    return (
+        result.report
+        .unionByName(reports.as_report_rows(result.funnel, "funnel", "stage", ("kept", "dropped")))
+        .unionByName(reports.as_report_rows(result.date_failures, "date_failures", "column_name", ("failures",)))
+        .unionByName(reports.as_report_rows(result.clipped, "clip", "column_name",
+                                            ("lower", "upper", "clipped_low", "clipped_high")))
+    )
 
 
 def run_retail_etl(landed: DataFrame, output_path: str, spec: RetailSpec = RETAIL, exact: bool = False,
                    encoding: str = "ISO-8859-1", single_file: bool = True,
-                   validate_headers: bool = False) -> JobResult:
+                   validate_headers: bool = False, report_path: str | None = None) -> JobResult:
     """Run the whole job over the files in ``landed`` and write the output CSV.
 
+    ``report_path`` names where :func:`run_report` is kept as Parquet, in place
+    of the last run's.
+
     With ``validate_headers``, files whose header lacks a needed name or has
     colliding names are kept out of the load (see
     :func:`ordersmith.sources.landed.schema_validation` for the per-file verdicts).
@@ -75,6 +95,11 @@ def run_retail_etl(landed: DataFrame, output_path: str, spec: RetailSpec = RETAI
     csv_sink.write_csv(enriched, output_path, single_file=single_file)
     report = stage(reports.quality_report(enriched), "quality_report")
     funnel = stage(profiling.funnel_from_distinct(distinct, spec), "row_funnel")
-    return JobResult(enriched, report, funnel, fences, output_path)
-
-
+    dated = cleaning.parse_dates(cleaning.cast_numeric(cleaning.drop_null_rows(
+        cleaning.nullify_sentinels(distinct.select(*spec.columns), spec), spec.numeric), spec), spec)
+    failures = stage(cleaning.date_failures(dated, spec), "date_failures")
+    clipped = stage(outliers.clip_report(clean, fences), "clip_report")
+    result = JobResult(enriched, report, funnel, failures, clipped, fences, output_path)
+    if report_path:
+        run_report(result).coalesce(1).write.mode("overwrite").parquet(report_path)
+    return result

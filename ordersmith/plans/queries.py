@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith.operators import (
-    cleaning, dashboards, drift, enrich, outliers, profiling, reports, runs, schema, uploads,
+    cleaning, current_lines, customers, dashboards, drift, enrich, labels, outliers, profiling, reports, runs,
+    schema, uploads,
 )
 from ordersmith.plans.enrich_job import (
     ENRICHED_DDL, EnrichedTable, enrich_clean, prepare_raw,
 )
-from ordersmith.plans.etl_job import run_retail_etl
+from ordersmith.plans.etl_job import run_report, run_retail_etl
 from ordersmith.session import scratch_path, stage
 from ordersmith.sources import csv_sink, landed as landed_src
 from ordersmith.sources.tables import read_raw_with_uid, read_table
@@ -32,6 +33,7 @@ RAW = "order_lines_raw"
 LANDED = "landed_files"
 REQUESTS = "upload_requests"
 RUN_STATES = "job_run_states"
+RUN_INPUTS = "run_inputs"
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,6 +368,48 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.customer_order_summary(_exact_enriched(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance."""
+    return customers.products_bought_together(_clean(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new customers that order again in later months."""
+    return customers.customer_retention(_clean(spark, folder))
+
+
+def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How the waiting uploads would change each month's figures; nothing published changes."""
+    old = stage(_distinct(spark, folder), "distinct_rows")
+    waiting = landed_src.csv_scan_folder(read_table(spark, folder, LANDED)).select(*RETAIL.columns)
+    both = cleaning.distinct_with_copies(old.select(*RETAIL.columns).unionByName(waiting))
+    tables = []
+    for distinct in (old, both):
+        clean = stage(cleaning.clean_distinct(distinct), "clean_rows")
+        tables.append(enrich_clean(clean, outliers.iqr_fences(clean, exact=True)))
+    return dashboards.refresh_impact(*tables)
+
+
+# -- labels and versions of order lines -------------------------------------
+
+def standardize_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a label with its standard; the enriched table is written with the standards."""
+    table = _exact(spark, folder)
+    standards = stage(labels.label_standards(table.clean), "label_standards")
+    stage(labels.with_standard_labels(table.enriched, standards), "standard_enriched")
+    return standards
+
+
+def fill_missing_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines with missing labels filled from lines of the same product, customer or state."""
+    return labels.fill_missing_labels(_clean_staged(spark, folder))
+
+
+def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest valid version of every order line."""
+    return current_lines.current_order_lines(_raw(spark, folder))
+
+
 # -- writing the output ---------------------------------------------------
 
 def write_processed_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,6 +426,13 @@ def retail_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.enriched
 
 
+def etl_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything one run of the job reports about its uploads, read back from where it was kept."""
+    base = scratch_path(spark, "processed")
+    run_retail_etl(read_table(spark, folder, LANDED), f"{base}/orders", report_path=f"{base}/report")
+    return spark.read.parquet(f"{base}/report")
+
+
 # -- the landing folder ---------------------------------------------------
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,6 +504,19 @@ def request_run_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return runs.request_run_outcome(read_table(spark, folder, REQUESTS), read_table(spark, folder, RUN_STATES))
 
 
+def run_duration_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's execution time against the number of raw rows it had to clean."""
+    return runs.run_duration_by_size(
+        read_table(spark, folder, RUN_STATES), read_table(spark, folder, RUN_INPUTS),
+        landed_src.record_counts(read_table(spark, folder, LANDED)), read_table(spark, folder, RAW))
+
+
+def upload_ready_time(spark: SparkSession, folder: str) -> DataFrame:
+    """When each requested upload was first in a finished output."""
+    return runs.upload_ready_time(
+        read_table(spark, folder, REQUESTS), read_table(spark, folder, RUN_INPUTS), read_table(spark, folder, RUN_STATES))
+
+
 def daily_upload_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, runs, arrivals and bytes landed per UTC day."""
     return runs.daily_upload_activity(

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
-from ordersmith.functions import names
+from ordersmith.functions import csv_text, names
 from ordersmith.spec import RETAIL, RetailSpec
 
 LANDED_SCHEMA = T.StructType([
@@ -45,9 +45,10 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("header", T.ArrayType(T.StringType())),
 ])
 
-# The name rule runs inside the parsing tasks; ship it by value so executors
-# need no copy of this package.
+# The record and name rules run inside the parsing tasks; ship them by value so
+# executors need no copy of this package.
 cloudpickle.register_pickle_by_value(names)
+cloudpickle.register_pickle_by_value(csv_text)
 
 LANDING_PREFIX = "landing/"
 _CHUNK_ROWS = 4096
@@ -81,19 +82,10 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1", drop_repeats:
     present, so header-only files still appear.  A blank line holds no record.
     """
     chunk_rows = _CHUNK_ROWS
-    normalize = names.normalize_name
 
-    # Defined here so that it travels to the Python workers by value: the
-    # executors need only PySpark, not this package.
     def split_files(batches: Iterator) -> Iterator:
-        import csv
-        import io
-        import re
-
         import pyarrow as pa
 
-        lone_return = re.compile("\r(?!\n)")
-        csv.field_size_limit(2**31 - 1)
         types = [pa.string(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string())]
         schema = pa.schema(list(zip(["path", "landed_us", "record_no", "fields", "header"], types)))
 
@@ -109,19 +101,11 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1", drop_repeats:
             buf = []
             for i, path in enumerate(paths):
                 at = landed[i]
-                raw = contents[i].as_py() or b""
                 header = None
                 n = 0
-                # The reader would end a record at a lone carriage return, too; a
-                # lone surrogate, which no decoded text holds, stands in for it.
-                text = lone_return.sub("\ud800", raw.decode(encoding))
-                for rec in csv.reader(io.StringIO(text, newline="")):
-                    if not rec:
-                        continue
-                    if "\ud800" in text:
-                        rec = [v.replace("\ud800", "\r") for v in rec]
+                for rec in csv_text.csv_records(contents[i].as_py(), encoding):
                     if header is None:
-                        header = [normalize(v) for v in rec]
+                        header = [names.normalize_name(v) for v in rec]
                         buf.append((path, at, 0, [v if v != "" else None for v in rec], header))
                         continue
                     n += 1
@@ -154,12 +138,6 @@ def normalize_name_col(name: Column) -> Column:
     return F.regexp_replace(text, "^_+|_+$", "")
 
 
-def normalized_header(header: str | Column = "header") -> Column:
-    """An array of names normalised in Spark, a blank name becoming the empty name."""
-    col = F.col(header) if isinstance(header, str) else header
-    return F.transform(col, lambda h: F.coalesce(normalize_name_col(h), F.lit("")))
-
-
 def fit_to_header(fields: Column, header: Column) -> Column:
     """Fields padded with NULL or cut to the header's length."""
     return F.transform(
@@ -228,11 +206,37 @@ def object_key(path: str | Column = "path") -> Column:
 
 
 def file_headers(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
-    """One row per file: path, its raw header names and the normalised ones."""
-    return (
-        parse_records(landed, encoding).where(F.col("record_no") == 0)
-        .select("path", F.col("fields").alias("raw_header"), "header")
-    )
+    """One row per file: path, its raw header names and the normalised ones.
+
+    Reading a file stops after its header.
+    """
+
+    def first_records(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            heads = [next(csv_text.csv_records(c.as_py(), encoding), []) for c in batch.column("content")]
+            text = pa.list_(pa.string())
+            yield pa.RecordBatch.from_arrays([
+                batch.column("path"), pa.array([[v or None for v in head] for head in heads], text),
+                pa.array([[names.normalize_name(v) for v in head] for head in heads], text),
+            ], ["path", "raw_header", "header"])
+
+    return landed.select("path", "content").mapInArrow(
+        first_records, "path string, raw_header array<string>, header array<string>")
+
+
+def record_counts(landed: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
+    """One row per file: path and its number of data records; no record leaves the parser."""
+
+    def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            found = [max(sum(1 for _ in csv_text.csv_records(c.as_py(), encoding)) - 1, 0) for c in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.int64())], ["path", "records"])
+
+    return landed.select("path", "content").mapInArrow(count, "path string, records long")
 
 
 def header_check(landed: DataFrame, spec: RetailSpec = RETAIL, encoding: str = "ISO-8859-1") -> DataFrame:
