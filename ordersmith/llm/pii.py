@@ -5,10 +5,11 @@ card number becomes another valid card number and a date another date.  The same
 value gets the same pseudonym in every document, which keeps records linked, and
 different values never meet.  Only who holds the key can reverse it.
 
-Covered: e-mail addresses, telephone numbers of the North American plan, payment
-cards (Luhn check), bank accounts (IBAN check), US social security numbers, IPv4
-addresses, calendar dates, and credentials (AWS access keys, ``password=`` and
-``token =`` values).  Numbers that fail their check are not personal data and stay.
+Covered: e-mail addresses, telephone numbers of the North American form (with any area
+code where a country code or brackets mark them), payment cards (Luhn check), bank
+accounts (IBAN check), US social security numbers, IPv4 addresses, calendar dates, and
+credentials (AWS access keys, ``password=`` and ``token =`` values).  Numbers that fail
+their check are not personal data and stay.
 
 Everything is built from column expressions, evaluated by Spark itself.
 """
@@ -31,7 +32,8 @@ PATTERNS = {
     "secret": r"AKIA[A-Z0-9]{16}|(?:password|passwd|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9_/+-]{8,}+\"?",
     "iban": r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}",
     "card": r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-]?)[2-9]\d{2}[ .-]?\d{4}",
+    "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-]?)[2-9]\d{2}[ .-]?\d{4}"
+    r"|(?:\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)|(?:1[ .-]?)?\(\d{3}\) ?|1[ .-]\d{3}[ .-])\d{3}[ .-]?\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "date": r"\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4}",
@@ -145,19 +147,31 @@ def _iban(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area and exchange codes run from 200 to 999; the country code stays."""
+    """The country code stays.
 
-    def index(number: Column) -> Column:
-        part = lambda start, length: number.substr(start, length).cast("bigint")
-        return ((part(1, 3) - 200) * 800 + part(4, 3) - 200) * 10_000 + part(7, 4)
+    Numbers whose area and exchange codes both run from 200 to 999 change places among
+    themselves, and so do all others, so that a number of the plan becomes another one.
+    """
+    pad = lambda number, width: F.lpad(number.cast("string"), width, "0")
+    codes_of = lambda area, exchange, line: F.concat(pad(area, 3), pad(exchange, 3), pad(line, 4))
+
+    def planned(area: Column, exchange: Column, line: Column) -> Column:
+        index = ((area - 200) * 800 + exchange - 200) * 10_000 + line
+        return _let(permute_index(index, 80_000, 80_000, key, "phone"), lambda moved: _let(F.floor(moved / 10_000), lambda codes: codes_of(
+            F.floor(codes / 800) + 200, codes % 800 + 200, moved % 10_000)))
+
+    def other(area: Column, exchange: Column, line: Column) -> Column:  # areas below 200 have 1000 exchanges, the rest 200
+        index = F.when(area < 200, area * 1_000 + exchange).otherwise(200_000 + (area - 200) * 200 + exchange) * 10_000 + line
+        return _let(permute_index(index, 60_000, 60_000, key, "other phone"), lambda moved: _let(F.floor(moved / 10_000), lambda codes: F.when(
+            codes < 200_000, codes_of(F.floor(codes / 1_000), codes % 1_000, moved % 10_000)).otherwise(
+            codes_of(F.floor((codes - 200_000) / 200) + 200, codes % 200, moved % 10_000))))
 
-    def digits(moved: Column) -> Column:
-        codes = F.floor(moved / 10_000)
-        return F.concat((F.floor(codes / 800) + 200).cast("string"), (codes % 800 + 200).cast("string"), F.lpad((moved % 10_000).cast("string"), 4, "0"))
+    def moved(number: Column) -> Column:
+        parts = [number.substr(start, length).cast("bigint") for start, length in ((1, 3), (4, 3), (7, 4))]
+        return F.when((parts[0] >= 200) & (parts[1] >= 200), planned(*parts)).otherwise(other(*parts))
 
     country = F.when(F.length(_digits(value)) > 10, "1").otherwise("")
-    moved = permute_index(_let(F.substring(_digits(value), -10, 10), index), 80_000, 80_000, key, "phone")
-    return _let(F.concat(country, _let(moved, digits)), lambda number: _refill(value, number))
+    return _let(F.concat(country, _let(F.substring(_digits(value), -10, 10), moved)), lambda number: _refill(value, number))
 
 
 def _ssn(value: Column, key: str) -> Column:

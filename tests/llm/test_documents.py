@@ -87,6 +87,26 @@ def test_pseudonyms_keep_format_and_links(documents):
     assert not any(value in changed for value in re.findall(r"[\w.@-]*\d[\w.@-]*", text) if len(value) > 4)
 
 
+def test_marked_telephone_numbers_of_any_area(documents):
+    # telephone numbers made up for the test
+    forms = ["+1 (017) 555-7713", "(017) 555-7713", "+10175557713", "1-017-555-7713", "1 (017) 555-7713"]
+    rows = pii.pseudonymize(documents(*forms, "017-555-7713 and 10175557713"), "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1] * len(forms) + [0]
+    shape = lambda text: re.sub(r"\d", "9", text)
+    assert [shape(r.text) for r in rows[:-1]] == [shape(form) for form in forms]
+    assert len({re.sub(r"\D", "", r.text)[-10:] for r in rows[:-1]}) == 1 and "0175557713" not in re.sub(r"\D", "", rows[0].text)
+
+
+def test_telephone_numbers_stay_distinct(spark):
+    # every area code with an exchange code on either side of the plan's bounds
+    numbers = spark.range(1_000 * 4).select(F.format_string("(%03d) %03d-0100", F.floor(F.col("id") / 4), F.element_at(
+        F.array(*map(F.lit, (0, 199, 200, 999))), (F.col("id") % 4 + 1).cast("int"))).alias("text"))
+    rows = pii.pseudonymize(numbers.withColumn("old", F.col("text")), "key").collect()
+    planned = lambda text: text[1] > "1" and text[6] > "1"
+    assert len({r.text for r in rows}) == 4_000 and all(re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}", r.text) for r in rows)
+    assert all(planned(r.text) == planned(r.old) for r in rows)
+
+
 def test_index_permutation_is_one_to_one(spark):
     moved = spark.range(21 * 487).select(pii.permute_index(F.col("id"), 21, 487, "key", "date").alias("m"))
     assert moved.agg(F.countDistinct("m"), F.min("m"), F.max("m")).first() == (21 * 487, 0, 21 * 487 - 1)
