@@ -26,10 +26,12 @@ ROUNDS = 4
 DATE_SPAN = (21, 487)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: In any case, and with any prefix that belongs to the name, as in ``DB_PASSWORD=`` or ``--api.token=``.
+_SECRET_NAME = r"[A-Za-z0-9_.%+-]*(?i:password|passwd|token|secret|api_key) ?[=:] ?"
 #: What each kind looks like; a full match tells the kind of a found value.
 PATTERNS = {
     "email": r"[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"AKIA[A-Z0-9]{16}|(?:password|passwd|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9_/+-]{8,}+\"?",
+    "secret": rf"AKIA[A-Z0-9]{{16}}|{_SECRET_NAME}\"?[A-Za-z0-9_/+-]{{8,}}+\"?",
     "iban": r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}",
     "card": r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-]?)[2-9]\d{2}[ .-]?\d{4}"
@@ -210,7 +212,7 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    name = F.regexp_extract(value, r"^(?:AKIA|\w+ ?[=:] ?)", 0)
+    name = F.regexp_extract(value, f"^(?:{_SECRET_NAME}|AKIA)", 0)
     return F.concat(name, permute_text(value.substr(F.length(name) + 1, F.length(value)), key, "secret"))
 
 

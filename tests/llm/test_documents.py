@@ -87,6 +87,14 @@ def test_pseudonyms_keep_format_and_links(documents):
     assert not any(value in changed for value in re.findall(r"[\w.@-]*\d[\w.@-]*", text) if len(value) > 4)
 
 
+def test_credential_names_in_any_case_and_with_prefix(documents):
+    # credentials made up for the test
+    names = ["token = ", "TOKEN = ", "Password: ", "API_KEY=", "db_password=", "--app.Secret=", "AKIA_TOKEN="]
+    rows = pii.pseudonymize(documents(*[f"set {name}9233A8ECF7C5 now" for name in names]), "key").orderBy("doc_id").collect()
+    assert all(r.n_replaced == 1 and r.text.startswith(f"set {name}") and r.text.endswith(" now") for r, name in zip(rows, names, strict=True))
+    assert len({r.text.split()[-2].split("=")[-1] for r in rows}) == 1 and "9233A8ECF7C5" not in rows[0].text
+
+
 def test_marked_telephone_numbers_of_any_area(documents):
     # telephone numbers made up for the test
     forms = ["+1 (017) 555-7713", "(017) 555-7713", "+10175557713", "1-017-555-7713", "1 (017) 555-7713"]
