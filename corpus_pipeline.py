@@ -15,6 +15,9 @@ from ordersmith.llm.queries import KEEP_SCORE, pseudonym_key, vocabulary_file
 from ordersmith.session import stage
 from ordersmith.sources.tables import read_table
 
+#: Words in a row that near copies are compared by; fewer would also remove texts that only share phrases.
+COPY_WORDS = 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -27,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    copies = near_copies.near_copies(docs).filter("not kept").select("doc_id")
+    copies = near_copies.near_copies(docs, COPY_WORDS).filter("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

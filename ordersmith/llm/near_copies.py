@@ -1,7 +1,7 @@
 """Find near-duplicate documents with bottom-k sketches.
 
-A document is its set of two-word shingles, hashed by one function.  Its sketch is the
-``SKETCH`` smallest hashes.  Documents with equal sets form a class at once.  Two other
+A document is its set of shingles (runs of so many words), hashed by one function.  Its
+sketch is the ``SKETCH`` smallest hashes.  Documents with equal sets form a class at once.  Two other
 classes that are similar enough share most of their sketches.  So somewhere they share
 ``RUN`` neighbouring values, and they meet in the inverted list of that run: where at
 most a fifth of the values differs, those that differ can't break up all longer runs.
@@ -57,8 +57,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str) -> np.ndarray:
-    """Sorted hashes of the distinct two-word shingles; of the whole text if it has one word."""
+def shingles(text: str, length: int) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``length`` words; of the whole text if it has fewer."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     blank = np.concatenate([[True], _SPACE[data], [True]])
     starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
@@ -69,9 +69,11 @@ def shingles(text: str) -> np.ndarray:
     letters = _mix(_LETTERS[data] + _POWERS[place & 4095] + (place >> 12).astype(np.uint64))
     letters[_SPACE[data]] = 0
     words = _mix(np.add.reduceat(letters, starts) + (ends - starts).astype(np.uint64))
-    if len(words) == 1:
-        return words
-    return np.unique(_mix(words[:-1] * np.uint64(3) + (words[1:] ^ np.uint64(_BASE))))
+    count = max(1, len(words) - length + 1)
+    found = words[:count]
+    for i in range(1, min(length, len(words))):
+        found = _mix(found * np.uint64(3) + (words[i : i + count] ^ np.uint64(_BASE)))
+    return np.unique(found)
 
 
 def _runs(hashes: np.ndarray) -> np.ndarray:
@@ -85,13 +87,13 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
+def _sketches(docs: DataFrame, length: int) -> DataFrame:
     """doc_id, n_shingles, a digest of the whole set, and the runs of its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, texts in text_slices(batch, 1):
-                sets = [shingles(text) for text in texts]
+                sets = [shingles(text, length) for text in texts]
                 yield pa.RecordBatch.from_arrays([
                     piece.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
@@ -134,35 +136,39 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, length: int) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): its component of near copies.
 
+    Two documents are linked if they share ``SIMILAR_PERCENT`` of their shingles of
+    ``length`` words.  Short shingles also link texts that reuse each other's phrases in
+    another order; long ones only link texts that run alike.
+
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links,
     itself included) and kept (whether that is its own).  Texts that are null or have
     no words have no shingles and link with nothing.  A row without doc_id can't be
     named and stays on its own, with a null component, kept.  An empty table gives an
     empty result.
     """
-    known = stage(_sketches(docs), "sketches")
+    known = stage(_sketches(docs, length), "sketches")
     worded = known.filter(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     heads = stage(worded.groupBy("digest").agg(F.min("doc_id").alias("class")), "classes")
     classes = worded.join(heads.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("class"), "runs")
     lists = stage(_lists(classes), "lists")
-    names = _linked(docs, lists)
+    names = _linked(docs, lists, length)
     named = heads.join(names, heads["class"] == names["node"], "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     result = known.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _linked(docs: DataFrame, lists: DataFrame) -> DataFrame:
+def _linked(docs: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     """Components (node, component) of the classes that have a similar one in a list."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, texts in text_slices(batch, 1):
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([shingles(t).tobytes() for t in texts], pa.binary())], ["class", "shingles"])
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([shingles(t, length).tobytes() for t in texts], pa.binary())], ["class", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     members = lists.select(F.col("class").alias("doc_id")).distinct()

@@ -78,8 +78,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near copies of every document, and the one of each group to keep."""
-    return near_copies.near_copies(read_table(spark, folder, "documents"))
+    """The group of near copies of every document by its word pairs, and the one of each group to keep."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"), 2)
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordersmith.llm import bpe, mixing, near_copies, pii, quality, queries, repeats, sharding, toxicity
 
 ODD = [None, "", " \t ", "one", "One", "one two", "x" * 30_000, "long text " * 3_000, "the same words here", "the same words here"]
@@ -42,11 +43,11 @@ def test_repeats_equal_brute_force(documents):
     assert repeats.remove_repeats(documents("a").limit(0)).count() == 0
 
 
-def components_by_force(texts):
+def components_by_force(texts, length):
     sets = []
     for text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append(set(zip(found, found[1:], strict=False)) if len(found) > 1 else {tuple(found)} if found else set())
+        sets.append({tuple(found[i : i + length]) for i in range(max(1, len(found) - length + 1))} if found else set())
     name = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
@@ -56,17 +57,27 @@ def components_by_force(texts):
     return [(len(s), n) for s, n in zip(sets, name, strict=True)]
 
 
-def test_near_copies_equal_brute_force(documents):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_copies_equal_brute_force(documents, length):
     base = words(5, 200).split()
     texts = [*ODD, " ".join(base)]
     for i in range(12):  # a chain: each text changes a few more words
         base[i * 9 : i * 9 + 3] = words(100 + i, 3).split()
         texts.append(" ".join(base))
-    rows = near_copies.near_copies(documents(*texts)).orderBy("doc_id").collect()
-    assert [(r.n_shingles, r.component_id) for r in rows] == components_by_force(texts)
+    rows = near_copies.near_copies(documents(*texts), length).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == components_by_force(texts, length)
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_corpus_keeps_texts_that_only_share_phrases(spark, documents):
+    text = words(7, 300).split()
+    other = list(text)
+    other[10::20] = words(8, 15).split()  # 0.82 of the word pairs stay, but 0.6 of the runs of five
+    docs = documents(" ".join(text), " ".join(other), " ".join(text[:-2]))
+    assert [r.component_id for r in near_copies.near_copies(docs, 2).orderBy("doc_id").collect()] == [0, 0, 0]
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [0, 1]
+
+
 def test_encoding_equals_the_library(documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = queries.vocabulary_file()
