@@ -88,5 +88,5 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    return sharding.assign_shards(read_table(spark, folder, "documents").select("doc_id"), ["doc_id"], list(SHARDS))
+    """Every document, whole, with its slot and shard."""
+    return sharding.assign_shards(read_table(spark, folder, "documents"), ["doc_id"], list(SHARDS))

@@ -163,6 +163,13 @@ def test_shard_of_every_row(documents):
     assert len({r.shard for r in placed if r.text == "the same words here"}) == 1
 
 
+def test_sharded_documents_are_whole(spark, tables):
+    docs = spark.read.parquet(tables("sf0.001") + "/documents.parquet")
+    placed = queries.sharded_documents(spark, tables("sf0.001"))
+    assert placed.columns == [*docs.columns, "slot", "shard"]
+    assert placed.filter("shard is null").isEmpty() and sorted(placed.select(*docs.columns).collect()) == sorted(docs.collect())
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [(queries.document_quality, "quality", 0.97), (queries.document_toxicity, "toxic", 0.94)])
 def test_held_out_accuracy(spark, tables, query, label, least):
     labels = spark.read.parquet(tables("sf0.1") + "/labels.parquet")
