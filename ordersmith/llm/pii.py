@@ -26,14 +26,25 @@ ROUNDS = 4
 DATE_SPAN = (21, 487)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Characters of an IBAN by country; they tell where one that is printed in groups ends.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN_GROUPS = "|".join(
+    rf"(?:{countries})\d{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf" [A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in _IBAN_LENGTHS.items())
+_CARD_GROUPS = r"\d{4}(?: \d{4}){3}"
 #: In any case, and with any prefix that belongs to the name, as in ``DB_PASSWORD=`` or ``--api.token=``.
 _SECRET_NAME = r"[A-Za-z0-9_.%+-]*(?i:password|passwd|token|secret|api_key) ?[=:] ?"
 #: What each kind looks like; a full match tells the kind of a found value.
 PATTERNS = {
     "email": r"[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": rf"AKIA[A-Z0-9]{{16}}|{_SECRET_NAME}\"?[A-Za-z0-9_/+-]{{8,}}+\"?",
-    "iban": r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}",
-    "card": r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "iban": r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}|" + _IBAN_GROUPS,
+    "card": rf"\d{{13,19}}|{_CARD_GROUPS}|" r"\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-]?)[2-9]\d{2}[ .-]?\d{4}"
     r"|(?:\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)|(?:1[ .-]?)?\(\d{3}\) ?|1[ .-]\d{3}[ .-])\d{3}[ .-]?\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
@@ -141,11 +152,18 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _iban(value: Column, key: str) -> Column:
-    """The country stays, and the check digits are those of the new account."""
-    country, account = value.substr(1, 2), value.substr(F.lit(5), F.length(value))
-    check = lambda moved: F.lpad((98 - _mod97(F.concat(moved, country, F.lit("00")))).cast("string"), 2, "0")
-    return F.when(_mod97(F.concat(account, value.substr(1, 4))) == 1, _let(
-        permute_text(account, key, "iban"), lambda moved: F.concat(country, check(moved), moved))).otherwise(value)
+    """The country and the grouping stay, and the check digits are those of the new account."""
+
+    def moved(number: Column) -> Column:
+        country, account = number.substr(1, 2), number.substr(F.lit(5), F.length(number))
+        check = lambda moved: F.lpad((98 - _mod97(F.concat(moved, country, F.lit("00")))).cast("string"), 2, "0")
+        return F.when(_mod97(F.concat(account, number.substr(1, 4))) == 1, _let(
+            permute_text(account, key, "iban"), lambda moved: F.concat(country, check(moved), moved)))
+
+    grouped = lambda number: F.when(value.contains(" "), F.regexp_replace(number, "(.{4})(?=.)", "$1 ")).otherwise(number)
+    card = value.substr(6, 19)  # groups that are no account can still be a card after a short code
+    other = F.when(card.rlike(f"^{_CARD_GROUPS}$"), F.concat(value.substr(1, 5), _card(card, key), value.substr(F.lit(25), F.length(value))))
+    return F.coalesce(_let(_let(F.replace(value, F.lit(" "), F.lit("")), moved), grouped), other, value)
 
 
 def _phone(value: Column, key: str) -> Column:

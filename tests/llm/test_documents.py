@@ -106,6 +106,18 @@ def test_credential_names_in_any_case_and_with_prefix(documents):
     assert len({r.text.split()[-2].split("=")[-1] for r in rows}) == 1 and "9233A8ECF7C5" not in rows[0].text
 
 
+def test_bank_accounts_in_groups(documents):
+    # example accounts and a test card number, with words made up around them
+    accounts = ["DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034", "GB29 NWBK 6016 1331 9268 19"]
+    texts = [f"to {a} EUR 2024" for a in accounts] + [a.replace(" ", "") for a in accounts] + ["AT12 4111 1111 1111 1111", "DE88 3704 0044 0532 0130 00"]
+    rows = [r.text for r in pii.pseudonymize(documents(*texts), "key").orderBy("doc_id").collect()]
+    for account, grouped, plain in zip(accounts, rows[:3], rows[3:6], strict=True):
+        new = grouped.removeprefix("to ").removesuffix(" EUR 2024")
+        assert new != account and new.replace(" ", "") == plain and [*map(len, new.split())] == [*map(len, account.split())]
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert rows[6].startswith("AT12 4") and rows[6] != texts[6] and rows[7] == texts[7]
+
+
 def test_marked_telephone_numbers_of_any_area(documents):
     # telephone numbers made up for the test
     forms = ["+1 (017) 555-7713", "(017) 555-7713", "+10175557713", "1-017-555-7713", "1 (017) 555-7713"]
