@@ -24,8 +24,8 @@ from ordersmith.llm.vectors import finite, matrix, nearest
 SCALE = 64
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 1_024
-#: Larger components could overflow a score; vectors that hold one take no part.
-MOST = 1 << 26
+#: Scores are longs; components that are cut to a long's range reach this, too.
+MOST_SCORE = (1 << 63) - 1
 
 
 def quantized(vector: Column, scale: int = SCALE) -> Column:
@@ -93,32 +93,41 @@ class BitSlices:
         rows = _places(sure)
         rows = np.concatenate([rows, _places(open_rows)[: k - len(rows)]])  # these are equal in every bit
         word, bit = rows // 64, (rows % 64).astype(np.uint64)
-        values = np.full(len(rows), constant, np.int64)
-        for place, plane in enumerate(score):
-            values += ((plane[word] >> bit) & np.uint64(1)).astype(np.int64) << place
-        return rows, values
+        values = np.full(len(rows), constant % (1 << 64), np.uint64)  # parts of a score may pass 64 bits, their sum doesn't
+        for place, plane in enumerate(score[:64]):
+            values += ((plane[word] >> bit) & np.uint64(1)) << np.uint64(place)
+        return rows, values.view(np.int64)
 
 
 def _places(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
+def _measured(vectors: DataFrame) -> tuple[int, int, int]:
+    """Number of vectors, their greatest width, and their largest component without its sign."""
+    low, high = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    count, width, low, high = vectors.agg(F.count("*"), F.max(F.size("vector")), low, high).first()
+    return count, width or 0, max(-(low or 0), high or 0)
+
+
 def top_scores(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query.
 
     Both tables hold vec_id (bigint) and vector (array of bigint); a query's own
     vec_id is no candidate for it.  Returns query_id, rank, vec_id and score; ties go
     to the smaller vec_id, and with fewer than ``k`` candidates all are returned.
-    Rows without an id, with a null or empty vector, or with a null component or one
-    beyond ``MOST`` take no part; a shorter vector counts as filled up with zeros.
-    Repeated rows are candidates each.
+    Rows without an id, with a null or empty vector, or with a null component take no
+    part; a shorter vector counts as filled up with zeros.  Repeated rows are candidates
+    each.  Raises ValueError if components are so large that a score could overflow.
     """
-    fits = lambda df: df.select("vec_id", "vector").filter(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall(
-        "vector", lambda x: F.coalesce(F.abs(x) <= MOST, F.lit(False))))
+    fits = lambda df: df.select("vec_id", "vector").filter(
+        F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull()))
     rows, queries = fits(rows), fits(queries)
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    asked, asked_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = max(width or 1, asked_width or 1)
+    count, width, largest = _measured(rows)
+    asked, asked_width, asked_largest = _measured(queries)
+    if min(width, asked_width) * largest * asked_largest >= MOST_SCORE:
+        raise ValueError(f"components of up to {largest} and {asked_largest} could overflow a score; use a smaller scale")
+    width = max(width, asked_width, 1)
     blocks, parts = max(1, math.ceil(count / BLOCK_ROWS)), max(1, math.ceil(asked / BLOCK_QUERIES))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -148,7 +157,6 @@ def quantized_search(vectors: DataFrame, queries: Column, k: int, scale: int = S
     ``queries`` tells which rows ask.  Vectors that are null, empty or hold null or
     non-finite components take no part.
     """
-    most = F.forall("embedding", lambda x: F.abs(x.cast("double")) * scale <= MOST)
-    valid = vectors.select("vec_id", "embedding").filter(finite(F.col("embedding"))).filter(most)
+    valid = vectors.select("vec_id", "embedding").filter(finite(F.col("embedding")))
     rows = valid.select("vec_id", quantized(F.col("embedding"), scale).alias("vector"))
     return top_scores(rows, rows.filter(queries), k)

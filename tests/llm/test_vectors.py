@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.llm import bit_sliced, multi_index
@@ -31,6 +32,20 @@ def test_exact_search_equals_brute_force(spark):
     assert all(r.score == whole[r.query_id] @ whole[r.vec_id] for r in found)
 
 
+def test_exact_search_keeps_large_components(spark):
+    rows = np.random.default_rng(4).integers(-9, 9, (40, 4)).astype(float)
+    rows[[0, 7, 20]] *= 1 << 21  # their scores need up to 61 bits
+    rows[21] = [-(1 << 24), 1 << 24, 0, 1]
+    table = lambda rows: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = bit_sliced.quantized_search(table(rows), F.col("vec_id") % 20 == 0, 20).orderBy("query_id", "rank").collect()
+    whole = np.floor(64 * rows).astype(np.int64)
+    assert [(r.query_id, r.vec_id) for r in found] == best(whole, 20)
+    assert all(r.score == whole[r.query_id] @ whole[r.vec_id] for r in found)
+    for large in (1e10, 1e300):
+        with pytest.raises(ValueError, match="overflow"):
+            bit_sliced.quantized_search(table(rows * large), F.col("vec_id") % 20 == 0, 20)
+
+
 def test_approximate_search_recalls_most(spark):
     rows, vectors = table(spark)
     found = multi_index.search(vectors, F.col("vec_id") % 20 == 0, 20).collect()
