@@ -7,20 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm import bit_sliced, bpe, mixing, multi_index, near_copies, pii, quality, repeats, sharding, toxicity
+from ordersmith.llm import (
+    bit_sliced, bpe, divergence, mixing, multi_index, near_copies, pii, quality, repeats, resampling, sharding, token_files, toxicity,
+)
 from ordersmith.llm.labels import fold
+from ordersmith.session import scratch_path
 from ordersmith.sources.tables import read_table
 
 KEEP_SCORE = 0.7
 TOXIC_SCORE = 0.5
 NEIGHBOURS = 20
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+DRAWN_PERCENT = 10
 SHARDS = tuple(f"shard-{i:05d}" for i in range(sharding.SHARDS))
 
 
-def vocabulary_file(folder: str | None = None) -> str:
-    """Path of the BPE vocabulary in ``folder``, or in the folder TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_file(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """Path of a BPE vocabulary in ``folder``, or in the folder TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def pseudonym_key(spark: SparkSession) -> str:
@@ -90,3 +95,23 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, whole, with its slot and shard."""
     return sharding.assign_shards(read_table(spark, folder, "documents"), ["doc_id"], list(SHARDS))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the benchmark's words, and the rank of those drawn."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample(docs, benchmark, DRAWN_PERCENT, length=1)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of every document's token ids, as read back from newly written token files."""
+    path = scratch_path(spark, "token-files")
+    with open(vocabulary_file(name=BYTE_VOCABULARY), encoding="utf-8") as file:
+        token_files.write_token_files(read_table(spark, folder, "documents"), path, file.read())
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", F.col("size").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
