@@ -13,8 +13,11 @@ so they are counted by their frequency on the other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
@@ -22,20 +25,30 @@ from pyspark.sql import functions as F
 
 from ordersmith.session import stage
 
-#: Anything but letters: in ASCII only A-Z and a-z are letters, and all other characters are.
-NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: What each byte becomes: a-z and all bytes outside ASCII stay, A-Z turn into a-z, the rest into blanks.
+BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+#: Terms of one group of the pairwise comparison, about.
+BLOCK_SHARES = 200_000
 
 
-def _terms(text: Column) -> Column:
-    """The terms of a text, after one empty term that every document has."""
-    found = F.split(F.translate(text, _UPPER, _UPPER.lower()), NO_LETTERS)
-    return F.concat(F.array(F.lit("")), F.filter(found, lambda term: term != ""))
+def _with_terms(docs: DataFrame) -> DataFrame:
+    """source and terms of every document; after one empty term, which every document has, come those of its text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                piece = batch.slice(start, 1_000)
+                found = [[b"", *text.translate(BYTES).split()] for text in piece.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, found)])
+                terms = pa.array(chain.from_iterable(found), pa.binary(), size=ends[-1]).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), terms)], ["source", "terms"])
+
+    return docs.select("source", F.col("text").cast("binary")).mapInArrow(run, "source string, terms array<string>")
 
 
 def _counted(docs: DataFrame, least_docs: int) -> DataFrame:
     """source, term and n, the occurrences in all of ``docs`` (source, text), of terms that ``least_docs`` documents hold."""
-    terms = docs.select("source", _terms(F.col("text")).alias("terms"))
+    terms = _with_terms(docs)
     # the empty term keeps the vocabulary from being empty, which the vectoriser rejects
     fitted = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_docs), vocabSize=2**31 - 1).fit(terms)
     vectors = fitted.transform(terms).select("source", F.unwrap_udt("vector").alias("vector"))
@@ -101,14 +114,34 @@ def _distances(sources: DataFrame, shares: DataFrame) -> DataFrame:
     # every term as if the other source lacked it, counted by frequency
     alike = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
     lone = alike.join(others, "lang").filter("source != other").groupBy("lang", "source", "other").agg(F.sum(F.col("n") * _gap(p, no_q)).alias("lone"))
+    lone = stage(lone, "gaps")
     turned = lone.select("lang", F.col("source").alias("other"), F.col("other").alias("source"), F.col("lone").alias("other_lone"))
     # what that gets wrong for the terms that both hold
-    right = shares.select("lang", "term", F.col("source").alias("other"), p.alias("q"), no_p.alias("other_absent"))
-    met = shares.join(right, ["lang", "term"]).filter("source < other")
-    met = met.groupBy("lang", "source", "other").agg(F.sum(_gap(p, q) - _gap(p, no_q) - _gap(no_p, q) + _gap(no_p, no_q)).alias("shared"))
+    blocks = shares.count() // BLOCK_SHARES + 1
+    met = shares.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks))).groupBy("lang", "block").applyInArrow(
+        _shared_gaps, "lang string, source string, other string, shared long")
+    met = stage(met.groupBy("lang", "source", "other").agg(F.sum("shared").alias("shared")), "gaps")
     met = met.unionByName(met.select("lang", F.col("source").alias("other"), F.col("other").alias("source"), "shared"))
     key = ["lang", "source", "other"]
     joined = pairs.join(lone, key, "left").join(turned, key, "left").join(met, key, "left").na.fill(0, ["lone", "other_lone", "shared"])
     neither = (F.col("terms") - F.col("held") - F.col("other_held")) * _gap(no_p, no_q)
     value = F.when(F.col("terms") > 0, F.col("lone") + F.col("other_lone") + F.col("shared") + neither).otherwise(0)
     return joined.select(*key, value.alias("value"))
+
+
+def _shared_gaps(shares: pa.Table) -> pa.Table:
+    """For each two sources that share terms: their gaps there, less those they would have if one or both lacked the term."""
+    shares = shares.select(["lang", "source", "term", "p", "absent"]).sort_by([("term", "ascending"), ("source", "ascending")]).combine_chunks()
+    names, terms = (shares[c].combine_chunks().dictionary_encode() for c in ("source", "term"))
+    name, term, p, absent = names.indices.to_numpy(), terms.indices.to_numpy(), shares["p"].to_numpy(), shares["absent"].to_numpy()
+    gap = lambda a, b: (a - b) ** 2 // (a + b)
+    found, ahead = [], 1
+    while len(near := np.flatnonzero(term[ahead:] == term[:-ahead])):  # each row with the one so many places on, if it's the same term
+        one, two = near, near + ahead
+        shared = gap(p[one], p[two]) - gap(p[one], absent[two]) - gap(absent[one], p[two]) + gap(absent[one], absent[two])
+        pairs = pa.table({"source": name[one], "other": name[two], "shared": shared})
+        found.append(pairs.group_by(["source", "other"]).aggregate([("shared", "sum")]))
+        ahead += 1
+    sums = pa.concat_tables(found) if found else pa.table({"source": name[:0], "other": name[:0], "shared_sum": p[:0]})
+    source, other = (names.dictionary.take(sums[c].combine_chunks()) for c in ("source", "other"))
+    return pa.table({"lang": shares["lang"][: 1].combine_chunks().take(pa.array(np.zeros(len(source), np.int32))), "source": source, "other": other, "shared": sums["shared_sum"]})

@@ -8,9 +8,8 @@ A folder of token files holds two Parquet tables:
   and checkpoints with checksums.  Blocks decode in parallel, and a document in a long
   block is read from the checkpoint before it.
 
-Texts are encoded by the tokenizers library, word by word: a space between two words
-always starts a new piece, so the ids of a word don't depend on its neighbours and are
-remembered.
+Texts are encoded by the tokenizers library, in units whose ids don't depend on their
+neighbours, mostly single words.  So the ids of frequent units are remembered.
 """
 
 from __future__ import annotations
@@ -32,18 +31,22 @@ from ordersmith.session import stage
 
 #: Tokens after which a block ends with the current document.
 BLOCK_TOKENS = 1 << 20
-#: Remembered words per process, and characters of the longest; the store is emptied when it is full.
-MEMORY_WORDS, WORD_CHARS = 300_000, 40
+#: Remembered units per process, and characters of the longest.
+MEMORY_UNITS, UNIT_CHARS = 500_000, 40
 
-#: A space that belongs to a longer run of white space and isn't its last character before a word.
-_INNER_SPACE = re.compile(r"\s (?!\S)")
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+_PUNCTUATION = r"!-/:-@\[-`{-~"
+#: The vocabulary's own rule always starts a new piece where a unit ends: a word before other ASCII characters, punctuation
+#: before white space, a lone line break, or anything up to a single space between other characters.
+_UNITS = re.compile(
+    rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-\x7F]|\Z)| ?[{_PUNCTUATION}]++(?=\s|\Z)|\n(?=\S)|.+?(?=(?<=\S) \S|\Z)", re.DOTALL)
+#: Units that are a single piece and that the vocabulary spells as they are, but for the space.
+_PLAIN = re.compile(rf" ?(?:[A-Za-z]+|[{_PUNCTUATION}]+)")
 
 BLOCK_COLUMNS = "part long, before long, size long, doc_ids array<{kind}>, sizes array<long>, words binary, states binary, left array<long>, checksums array<long>"
 
 
-class WordEncoder(dict):
-    """Token ids of texts as bytes, two or four each, as the library's byte-level vocabulary gives them."""
+class TextEncoder(dict):
+    """Token ids of texts as bytes, two or four each, as the library gives them for a byte-level vocabulary."""
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -55,27 +58,30 @@ class WordEncoder(dict):
             raise ValueError("expected a byte-level vocabulary that takes texts as they are")
         self.size = self.tokenizer.get_vocab_size()
         self.type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        """The ids of a word after a space."""
-        ids = self._ids(" " + word)
-        if len(word) <= WORD_CHARS:
-            if len(self) >= MEMORY_WORDS:
-                self.clear()
-            self[word] = ids
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = self.tokenizer.model.tokenize
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.type).tobytes()
+
+    def __missing__(self, unit: str) -> bytes:
+        if _PLAIN.fullmatch(unit):
+            ids = self._packed([piece.id for piece in self.pieces(unit.replace(" ", "Ġ"))])
+        else:
+            ids = self._packed(self.tokenizer.encode(unit, add_special_tokens=False).ids)
+        if len(self) < MEMORY_UNITS and len(unit) <= UNIT_CHARS:  # frequent units come early
+            self[unit] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ") if not _INNER_SPACE.search(text) else _GAP.split(text)
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+        if any(token in text for token in self.special):
+            return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self.__getitem__, _UNITS.findall(text)))
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> WordEncoder:
-    return WordEncoder(vocabulary)
+def _encoder(vocabulary: str) -> TextEncoder:
+    return TextEncoder(vocabulary)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, end: int = 0) -> DataFrame:
@@ -116,7 +122,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end: int = 0)
     order of doc_id, nulls first; repeated ids follow each other.  A null text counts as
     an empty one, which leaves only the id ``end``.
     """
-    encoder = WordEncoder(vocabulary)
+    encoder = TextEncoder(vocabulary)
     encoded = stage(encode_documents(docs, vocabulary, end), "tokens")
     frequencies = scaled_frequencies(_token_counts(encoded, encoder.size, encoder.type))
     table = pa.table({"token": np.arange(encoder.size), "frequency": frequencies})

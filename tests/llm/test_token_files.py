@@ -25,12 +25,13 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return token_files.WordEncoder(vocabulary)
+    return token_files.TextEncoder(vocabulary)
 
 
-@settings(max_examples=400, deadline=None)
-@given(text=st.text(st.sampled_from("ab'sé9,. \n\t  \x1c日"), max_size=40))
-def test_word_by_word_equals_whole_texts(encoder, text):
+@settings(max_examples=3_000, deadline=None)
+@given(text=st.lists(st.sampled_from("ab'sé9,. \n\t  \x1c日"), max_size=40))
+def test_units_encode_like_whole_texts(encoder, text):
+    text = "".join(text)
     assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
