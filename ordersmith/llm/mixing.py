@@ -152,7 +152,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: f
 def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
     """The documents of the mix: each row of ``docs`` as often as the mix takes it."""
     mix = mix_sources(docs, weights, budget).groupBy(F.col("doc_id").alias("mix_doc"), F.col("source").alias("mix_source")).agg(
-        F.max("copies").alias("mix_copies"))
-    near = docs["doc_id"].eqNullSafe(mix["mix_doc"]) & docs["source"].eqNullSafe(mix["mix_source"])
-    taken = docs.join(mix.filter("mix_copies > 0"), near)
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*[docs[f"`{c}`"] for c in docs.columns])
+        F.max("copies").alias("copies")).filter("copies > 0")
+    copies = mix.select("mix_doc", "mix_source", F.explode(F.sequence(F.lit(1), "copies")))
+    near = docs["doc_id"].eqNullSafe(copies["mix_doc"]) & docs["source"].eqNullSafe(copies["mix_source"])
+    return docs.join(copies, near).select(*[docs[f"`{c}`"] for c in docs.columns])

@@ -7,10 +7,11 @@ classes that are similar enough share most of their sketches.  So somewhere they
 most a fifth of the values differs, those that differ can't break up all longer runs.
 Documents that only share common phrases hardly ever share such a run.
 
-A list of n classes isn't turned into n * n pairs.  Its classes are compared with a few
-hubs first, and similar ones join into components.  A comparison estimates the
-similarity from the union of the two sketches and, if that comes close, settles it on
-the full sets.  Lists that still hold several components are joined into families.  In
+A list of n classes isn't turned into n * n pairs.  Each class is compared with a single
+hub first, the one that meets the most other classes, and similar ones join into
+components.  What lists still hold apart is compared with a few hubs of other components.
+A comparison estimates the similarity from the union of the two sketches.  Only where
+that comes close are the full sets fetched to settle it.  Lists that still hold several components are joined into families.  In
 each family, whatever is outside its largest component is compared with all of it, in
 blocks of fixed size, so that no link between two components is missed.
 """
@@ -37,7 +38,7 @@ RUN = 4
 SMALL = 16
 #: Estimates this far below the threshold are still settled on the full sets.
 MARGIN = 0.25
-#: Hubs of each list in the first and the second round.
+#: Hubs of each list in the rounds after the first.
 HUBS = (2, 10)
 BLOCK = 512
 
@@ -88,7 +89,8 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole set, and the runs of its sketch."""
+    """doc_id, n_shingles, a digest of the whole set, its sketch, and the runs of the sketch."""
+    signed = lambda hashes: (hashes[:SKETCH] ^ np.uint64(1 << 63)).view(np.int64)  # in the same order
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,38 +99,47 @@ def _sketches(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     piece.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([_runs(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "runs"])
+                    pa.array([signed(s) for s in sets], pa.list_(pa.int64())), pa.array([_runs(s) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "sketch", "runs"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest binary, runs array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest binary, sketch array<long>, runs array<long>")
 
 
 def _lists(classes: DataFrame) -> DataFrame:
-    """Inverted lists (value, class) of the runs that several classes hold."""
-    values = classes.select("class", F.explode("runs").alias("value"))
-    several = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value")
-    return values.join(several, "value", "left_semi").distinct()
+    """Inverted lists (value, class, alone) of the runs that several classes hold.
+
+    ``alone`` is lowest for the class that meets the most others, counted over all its
+    lists.  Where many texts vary one original, that is the original, and it is similar
+    to all of them even if they aren't to each other.
+    """
+    values = classes.select("class", F.explode(F.array_distinct("runs")).alias("value"))
+    several = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
+    lists = stage(values.join(several, "value"), "lists")
+    return lists.drop("n").join(lists.groupBy("class").agg((-F.sum("n")).alias("alone")), "class")
 
 
-def _similar(left: np.ndarray, right: np.ndarray) -> bool:
-    """Estimate on the union of the sketches, then compare the full sets."""
-    if 100 * min(len(left), len(right)) < SIMILAR_PERCENT * max(len(left), len(right)):
-        return False
-    union = np.union1d(left[:SKETCH], right[:SKETCH])[:SKETCH]
-    both = np.isin(union, left[:SKETCH], assume_unique=True) & np.isin(union, right[:SKETCH], assume_unique=True)
-    if both.mean() < SIMILAR_PERCENT / 100 - MARGIN:
-        return False
-    common = len(np.intersect1d(left, right, assume_unique=True))
-    return 100 * common >= SIMILAR_PERCENT * (len(left) + len(right) - common)
+def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be similar by their sizes and the union of their sketches."""
+    one, two = (classes.select(F.col("class").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}")) for name in "ab")
+    joined = pairs.join(one, "a").join(two, "b")
+    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
+    both = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
+    sizes = 100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")
+    return joined.filter(sizes).filter(both >= (SIMILAR_PERCENT / 100 - MARGIN) * F.size(union)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
+    def similar(left: np.ndarray, right: np.ndarray) -> bool:
+        common = len(np.intersect1d(left, right, assume_unique=True))
+        return 100 * common >= SIMILAR_PERCENT * (len(left) + len(right) - common)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column(2), batch.column(3)
-            keep = [_similar(np.frombuffer(left[i].as_py(), np.uint64), np.frombuffer(right[i].as_py(), np.uint64)) for i in range(batch.num_rows)]
+            keep = [similar(np.frombuffer(left[i].as_py(), np.uint64), np.frombuffer(right[i].as_py(), np.uint64)) for i in range(batch.num_rows)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     one, two = (sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab")
@@ -153,16 +164,16 @@ def near_copies(docs: DataFrame, length: int) -> DataFrame:
     worded = known.filter(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     heads = stage(worded.groupBy("digest").agg(F.min("doc_id").alias("class")), "classes")
     classes = worded.join(heads.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("class"), "runs")
+        F.col("doc_id").alias("class"), "n_shingles", "sketch", "runs")
     lists = stage(_lists(classes), "lists")
-    names = _linked(docs, lists, length)
+    names = _linked(docs, classes, lists, length)
     named = heads.join(names, heads["class"] == names["node"], "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     result = known.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _linked(docs: DataFrame, lists: DataFrame, length: int) -> DataFrame:
+def _linked(docs: DataFrame, classes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     """Components (node, component) of the classes that have a similar one in a list."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,24 +185,37 @@ def _linked(docs: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     members = lists.select(F.col("class").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stage(texts.mapInArrow(full, f"class {kind}, shingles binary"), "sets")
-    names = lists.select(F.col("class").alias("node"), F.col("class").alias("component")).distinct()
+    names = stage(members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")), "components")
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        """``names`` after joining the components of the similar ones among ``pairs`` (a, b)."""
+        links = _verified(stage(_promising(pairs.distinct(), classes), "pairs"), sets)
+        one, two = (names.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab")
+        return _merged(names, links.join(one, "a").join(two, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+
+    names = joined(_nearest(lists))
     done = 0
     for hubs in HUBS:
         named = stage(_open(lists, names), "lists")
-        order = Window.partitionBy("value").orderBy(F.xxhash64("class"), "class")
+        order = Window.partitionBy("value").orderBy("alone", "class")
         hub = named.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= hubs).filter(F.col("place") > done).select(
-            "value", F.col("class").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = named.join(hub, "value").filter("component != hub_component").select(
-            F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
-        links = _verified(pairs, sets).join(names.select(F.col("node").alias("a"), F.col("component").alias("one")), "a").join(
-            names.select(F.col("node").alias("b"), F.col("component").alias("two")), "b").select(F.col("one").alias("a"), F.col("two").alias("b"))
-        names, done = _merged(names, links), hubs
+            "value", F.col("class").alias("hub"), F.col("alone").alias("hub_alone"), F.col("component").alias("hub_component"))
+        others = named.join(hub, "value").filter("component != hub_component")
+        nearest = others.groupBy("class", "hub_component").agg(F.min_by("hub", F.struct("hub_alone", "hub")).alias("hub"))  # one stands for its component
+        names, done = joined(nearest.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))), hubs
     return _merged(names, _family_links(_open(lists, names), sets))
 
 
+def _nearest(lists: DataFrame) -> DataFrame:
+    """Each class with one hub (a, b): of all that share a list with it, the one that meets the most others."""
+    first = lists.groupBy("value").agg(F.min(F.struct("alone", "class")).alias("hub"))
+    hubs = lists.join(first, "value").groupBy("class").agg(F.min("hub")["class"].alias("hub")).filter("class != hub")
+    return hubs.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+
+
 def _open(lists: DataFrame, names: DataFrame) -> DataFrame:
     """The lists (value, class, component) that still hold several components."""
-    named = lists.join(names, lists["class"] == names["node"]).select("value", "class", "component")
+    named = lists.join(names, lists["class"] == names["node"]).select("value", "class", "alone", "component")
     several = named.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return named.join(several.select("value"), "value", "left_semi")
 

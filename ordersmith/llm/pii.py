@@ -39,9 +39,11 @@ _IBAN_GROUPS = "|".join(
 _CARD_GROUPS = r"\d{4}(?: \d{4}){3}"
 #: In any case, and with any prefix that belongs to the name, as in ``DB_PASSWORD=`` or ``--api.token=``.
 _SECRET_NAME = r"[A-Za-z0-9_.%+-]*(?i:password|passwd|token|secret|api_key) ?[=:] ?"
+#: A part of a domain.  Possessive repeats keep Java from nesting a call for each part or hyphen.
+_LABEL = r"-*+[A-Za-z0-9]++(?:-++[A-Za-z0-9]++)*+"
 #: What each kind looks like; a full match tells the kind of a found value.
 PATTERNS = {
-    "email": r"[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": rf"[A-Za-z0-9_.%+-]++@{_LABEL}(?:\.{_LABEL})++",
     "secret": rf"AKIA[A-Z0-9]{{16}}|{_SECRET_NAME}\"?[A-Za-z0-9_/+-]{{8,}}+\"?",
     "iban": r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}|" + _IBAN_GROUPS,
     "card": rf"\d{{13,19}}|{_CARD_GROUPS}|" r"\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",

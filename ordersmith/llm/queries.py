@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ordersmith.sources.tables import read_table
 KEEP_SCORE = 0.7
 TOXIC_SCORE = 0.5
 NEIGHBOURS = 20
+PSEUDONYM_KEY = "spark.ordersmith.pseudonymKey"
 VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 DRAWN_PERCENT = 10
@@ -29,8 +31,15 @@ def vocabulary_file(folder: str | None = None, name: str = VOCABULARY) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms; set spark.ordersmith.pseudonymKey to one of your own."""
-    return spark.conf.get("spark.ordersmith.pseudonymKey", "ordersmith")
+    """The secret of the pseudonyms, from spark.ordersmith.pseudonymKey; without it, the session draws one and keeps it there.
+
+    Only a key of your own gives equal pseudonyms in later sessions.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(PSEUDONYM_KEY, key)
+    return key
 
 
 def _scored(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:

@@ -24,6 +24,14 @@ def text_slices(batch: pa.RecordBatch, column: int, chars: int = BATCH_CHARS) ->
             start, size = end, 0
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added while a column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(docs: DataFrame, fields: list[StructField], compute: Callable[[list[str]], list[pa.Array]],
                       column: str = "text", drop_text: bool = False) -> DataFrame:
     """``docs`` with new columns ``compute`` derives from a list of texts.
@@ -33,7 +41,7 @@ def with_text_columns(docs: DataFrame, fields: list[StructField], compute: Calla
     """
     new = {field.name.lower() for field in fields}
     names = [c for c in docs.columns if c.lower() not in new and not (drop_text and c == column)]
-    given = docs.select(F.col(f"`{column}`").alias("_text"), *[F.col(f"`{c}`") for c in names])
+    given = docs.select(F.col(f"`{column}`").alias(free_name(docs, "_text")), *[F.col(f"`{c}`") for c in names])
     schema = StructType([*given.schema.fields[1:], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
