@@ -53,12 +53,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("ordersmith").getOrCreate()
     if args.command == "job":
-        from ordersmith.plans.etl_job import run_retail_etl
-        from ordersmith.sources.landed import read_landing_folder
+        from ordersmith.plans.etl_job import run_on_records
+        from ordersmith.sources.landed import read_records
 
-        result = run_retail_etl(read_landing_folder(spark, args.landing), args.output, exact=args.exact,
-                                encoding=args.encoding, validate_headers=args.validate_headers,
-                                report_path=args.report)
+        result = run_on_records(read_records(spark, args.landing, encoding=args.encoding), args.output, exact=args.exact,
+                                validate_headers=args.validate_headers, report_path=args.report)
         result.funnel.orderBy("step").show(truncate=False)
         result.report.show(200, truncate=False)
         return 0

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersmith.operators.outliers import exact_quantiles
 from ordersmith.session import stage
 
 
@@ -45,3 +48,17 @@ def customer_retention(clean: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
     return active.withColumn("cohort_size", size).select(
         "cohort_month", "months_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share"))
+
+
+def value_scores(customers: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for ``customers`` (Customer_ID, last_order, orders, sales), which is read several times.
+
+    A score is 1 and a fifth for each fifth of all customers that do worse.  So it tells
+    how many of four bounds a value passes, and the bounds are exact quantiles: no task
+    has to rank all customers.
+    """
+    values = {"recency_score": F.unix_date("last_order"), "frequency_score": F.col("orders"), "money_score": F.round(F.col("sales") * 100)}
+    valued = customers.select("*", *[value.cast("double").alias(name) for name, value in values.items()])
+    bounds = exact_quantiles(valued, tuple(values), tuple(Fraction(k, 5) for k in range(1, 5)))
+    score = lambda name: sum((F.when(F.col(name) > bound, 1).otherwise(0) for bound in bounds[name][1]), F.lit(1))
+    return valued.select("Customer_ID", "last_order", "orders", "sales", *[score(name).cast("int").alias(name) for name in values])

@@ -16,6 +16,7 @@ whole column in one task.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,7 +111,7 @@ class _Bracket:
 
 
 def exact_quantiles(df: DataFrame, columns: tuple[str, ...] = RETAIL.clipped,
-                    probs: tuple[float, ...] = QUARTILES, max_buffer: int = 100_000,
+                    probs: tuple[float | Fraction, ...] = QUARTILES, max_buffer: int = 100_000,
                     accuracy: int = 10_000, max_passes: int = 64) -> dict[str, tuple[int, list[float]]]:
     """Per column: (n, values at ranks ceil(p * n)), exact and never interpolated.
 

@@ -41,7 +41,7 @@ def require_columns(df: DataFrame, spec: RetailSpec = RETAIL, with_report: bool
     needed = [n for n, by in needed_columns(spec) if with_report or by == "etl"]
     missing = [c for c in needed if c not in df.columns]
     if missing:
-        raise MissingColumnsError(f"missing required columns: {missing} | found: {df.columns}")
+        raise MissingColumnsError(f"the order lines lack {missing}; the columns found are {df.columns}")
     return df
 
 

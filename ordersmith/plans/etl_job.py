@@ -56,7 +56,7 @@ def check_landed_columns(records: DataFrame, spec: RetailSpec = RETAIL) -> None:
     missing = [n for n in needed if not has[n]]
     if missing:
         names = headers.select(F.explode("header").alias("n")).distinct().orderBy("n").limit(NAMED)
-        raise MissingColumnsError(f"missing required columns: {missing} | found: {[r.n for r in names.collect()]}")
+        raise MissingColumnsError(f"no upload has a column {missing}; the columns found are {[r.n for r in names.collect()]}")
 
 
 def run_report(result: JobResult) -> DataFrame:
@@ -73,7 +73,16 @@ def run_report(result: JobResult) -> DataFrame:
 def run_retail_etl(landed: DataFrame, output_path: str, spec: RetailSpec = RETAIL, exact: bool = False,
                    encoding: str = "ISO-8859-1", single_file: bool = True,
                    validate_headers: bool = False, report_path: str | None = None) -> JobResult:
-    """Run the whole job over the files in ``landed`` and write the output CSV.
+    """:func:`run_on_records` over the files in ``landed``."""
+    return run_on_records(parse_records(landed, encoding), output_path, spec, exact, single_file, validate_headers, report_path)
+
+
+def run_on_records(parsed: DataFrame, output_path: str, spec: RetailSpec = RETAIL, exact: bool = False,
+                   single_file: bool = True, validate_headers: bool = False, report_path: str | None = None) -> JobResult:
+    """Run the whole job over the records of uploads and write the output CSV.
+
+    Records come from :func:`ordersmith.sources.landed.read_records`, which reads a
+    landing folder with uploads of any size, or from ``parse_records``.
 
     ``report_path`` names where :func:`run_report` is kept as Parquet, in place
     of the last run's.
@@ -82,7 +91,6 @@ def run_retail_etl(landed: DataFrame, output_path: str, spec: RetailSpec = RETAI
     colliding names are kept out of the load (see
     :func:`ordersmith.sources.landed.schema_validation` for the per-file verdicts).
     """
-    parsed = parse_records(landed, encoding)
     if validate_headers:
         parsed = validated_records(parsed, spec)
     records = stage(parsed, "parsed_uploads")

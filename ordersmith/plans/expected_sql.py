@@ -376,3 +376,25 @@ SELECT b.column_name, b.lower AS before_lower, b.upper AS before_upper,
      <> least(greatest(CASE b.column_name WHEN 'Sales' THEN ec."Sales" WHEN 'Profit' THEN ec."Profit"
                        ELSE ec."Quantity" END, a.lower), a.upper)) AS BIGINT) FROM ec) AS changed_rows
 FROM b JOIN a ON a.column_name = b.column_name"""
+
+# -- backlog, customer scores and bursts of uploads ---------------------------
+
+ORDER_BACKLOG_SQL = _with(_CLEAN_CTES + """,
+days AS (SELECT "Order_Date" AS day FROM clean UNION SELECT "Ship_Date" FROM clean)""", """SELECT day,
+  CAST((SELECT count(*) FROM clean WHERE "Order_Date" = day) AS BIGINT) AS ordered,
+  CAST((SELECT count(*) FROM clean WHERE "Ship_Date" = day) AS BIGINT) AS shipped,
+  CAST((SELECT count(*) FROM clean WHERE "Order_Date" <= day AND "Ship_Date" > day) AS BIGINT) AS waiting,
+  (SELECT min("Order_Date") FROM clean WHERE "Order_Date" <= day AND "Ship_Date" > day) AS oldest_order
+FROM days""")
+_scored = """1 + CAST(floor(5 * (rank() OVER (ORDER BY {0}) - 1) / (count(*) OVER ())) AS INT) AS {1}"""
+CUSTOMER_VALUE_SCORES_SQL = f"""SELECT "Customer_ID", last_order, orders, sales, {_scored.format("last_order", "recency_score")},
+  {_scored.format("orders", "frequency_score")}, {_scored.format("round(sales * 100)", "money_score")}
+FROM ({CUSTOMER_ORDER_SUMMARY_SQL})"""
+UPLOAD_BURSTS_SQL = _with(_REQUESTS + ",\n" + _LATEST + """,
+gaps AS (SELECT *, coalesce(epoch_us(requested_at) - epoch_us(lag(requested_at) OVER (ORDER BY requested_at)) < 300000000, false) AS near FROM req),
+numbered AS (SELECT *, count_if(NOT near) OVER (ORDER BY requested_at) AS burst FROM gaps),
+bursts AS (SELECT burst, min(requested_at) AS burst_start, max(requested_at) AS burst_end, count(*) AS requests FROM numbered GROUP BY burst),
+ran AS (SELECT DISTINCT burst, run_id FROM numbered WHERE run_id IS NOT NULL)""", """SELECT burst_start, burst_end, CAST(requests AS BIGINT) AS requests,
+  CAST((SELECT count(*) FROM ran WHERE ran.burst = bursts.burst) AS BIGINT) AS runs,
+  CAST(coalesce((SELECT sum(execution_seconds) FROM ran JOIN latest USING (run_id) WHERE ran.burst = bursts.burst), 0) AS BIGINT) AS run_seconds
+FROM bursts""")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith.operators import (
-    cleaning, current_lines, customers, dashboards, drift, enrich, labels, outliers, profiling, reports, runs,
+    backlog, cleaning, current_lines, customers, dashboards, drift, enrich, labels, outliers, profiling, reports, runs,
     schema, uploads,
 )
 from ordersmith.plans.enrich_job import (
@@ -69,6 +69,11 @@ def _exact(spark: SparkSession, folder: str) -> EnrichedTable:
     return EnrichedTable(clean, fences, enrich_clean(clean, fences))
 
 
+def _unclipped(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched rows before clipping, for reports on columns that clipping doesn't change."""
+    return enrich.add_features(enrich.truncate_quantity(_clean(spark, folder)))
+
+
 def _exact_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return _exact(spark, folder).enriched
 
@@ -278,7 +283,7 @@ def revenue_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched lines per discount band."""
-    return reports.value_counts(_exact_enriched(spark, folder), "Discount_Band")
+    return reports.value_counts(_unclipped(spark, folder), "Discount_Band")
 
 
 def loss_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,12 +293,12 @@ def loss_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched lines per order year."""
-    return reports.value_counts(_exact_enriched(spark, folder), "Order_Year")
+    return reports.value_counts(_unclipped(spark, folder), "Order_Year")
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched lines per category, NULL a group of its own."""
-    return reports.value_counts(_exact_enriched(spark, folder), "Category")
+    return reports.value_counts(_unclipped(spark, folder), "Category")
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +308,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Columns, types and row count of the enriched table."""
-    return reports.table_shape(_exact_enriched(spark, folder))
+    return reports.table_shape(_unclipped(spark, folder))
 
 
 # -- dashboards -----------------------------------------------------------
@@ -340,7 +345,7 @@ def top_customers_by_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def ship_mode_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and delivery days per ship mode."""
-    return dashboards.ship_mode_delivery(_exact_enriched(spark, folder))
+    return dashboards.ship_mode_delivery(_unclipped(spark, folder))
 
 
 def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,6 +373,16 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.customer_order_summary(_exact_enriched(spark, folder))
 
 
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How recently, how often and for how much each customer buys, scored from 1 to 5."""
+    return customers.value_scores(stage(customer_order_summary(spark, folder), "customers"))
+
+
+def order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that wait for shipment at the end of each day, and the oldest of them."""
+    return backlog.order_backlog(_clean(spark, folder))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products in the same order, and how much more often than chance."""
     return customers.products_bought_together(_clean(spark, folder))
@@ -517,6 +532,11 @@ def upload_ready_time(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, REQUESTS), read_table(spark, folder, RUN_INPUTS), read_table(spark, folder, RUN_STATES))
 
 
+def upload_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads requested in quick succession, and the runs that one run per burst would have saved."""
+    return runs.upload_bursts(read_table(spark, folder, REQUESTS), runs.run_latest_state(read_table(spark, folder, RUN_STATES)))
+
+
 def daily_upload_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, runs, arrivals and bytes landed per UTC day."""
     return runs.daily_upload_activity(

@@ -16,6 +16,7 @@ field to its column is one ``array_position`` per record.  Cap the bytes per Arr
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,10 @@ cloudpickle.register_pickle_by_value(names)
 cloudpickle.register_pickle_by_value(csv_text)
 
 LANDING_PREFIX = "landing/"
+#: Uploads above this size are streamed by Spark's CSV reader instead of being held whole.
+WHOLE_BYTES = 256 << 20
+#: Lines a header may be spread over by line breaks in quoted names.
+HEADER_LINES = 100
 _CHUNK_ROWS = 4096
 
 
@@ -130,6 +135,39 @@ def parse_records(landed: DataFrame, encoding: str = "ISO-8859-1", drop_repeats:
     )
 
 
+def read_records(spark: SparkSession, folder: str, glob: str = "*.csv", encoding: str = "ISO-8859-1",
+                 whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """The records of all uploads in a landing folder, of any size, as :func:`parse_records` gives them.
+
+    An upload above ``whole_bytes``, or above Spark's own limit for binary files, is
+    never held in memory: one task streams it through Spark's CSV reader.  Each such
+    upload has a plan of its own, so they should be few.  That reader turns a carriage
+    return and line feed inside a quoted value into a line feed.
+    """
+    limit = min(whole_bytes, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    uploads = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    small = uploads.filter(F.col("length") <= limit).select("path", F.col("modificationTime").alias("modification_time"), "content")
+    records = parse_records(small, encoding)
+    large = uploads.filter(F.col("length") > limit).select("path", F.unix_micros("modificationTime").alias("at"))
+    for path, at in sorted(tuple(row) for row in large.collect()):
+        records = records.unionByName(_streamed_records(spark, path, at, encoding))
+    return records
+
+
+def _streamed_records(spark: SparkSession, path: str, landed_us: int, encoding: str) -> DataFrame:
+    """The records of one upload; as a file with line breaks in its values it is a single task's, which numbers them."""
+    plain = re.sub(r"([\\*?{}\[\]])", r"\\\1", path)  # not a pattern
+    top = spark.read.text(plain).select(F.col("value").cast("binary")).head(HEADER_LINES)
+    header = next(csv_text.csv_records(b"\n".join(bytes(line.value) for line in top), encoding), [])
+    columns = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max(1, len(header)))])
+    rows = spark.read.schema(columns).options(multiLine="true", quote='"', escape='"', encoding=encoding).csv(plain)
+    return rows.select(
+        F.lit(path).alias("path"), F.timestamp_micros(F.lit(landed_us)).alias("landed_at"),
+        F.monotonically_increasing_id().cast("int").alias("record_no"),
+        F.array(*[F.nullif(F.col(c), F.lit("")) for c in rows.columns]).alias("fields"),
+        F.array(*[F.lit(names.normalize_name(v)) for v in header]).cast("array<string>").alias("header"))
+
+
 def normalize_name_col(name: Column) -> Column:
     """Spark form of :func:`ordersmith.functions.names.normalize_name`."""
     text = F.regexp_replace(name, r"^\s+|\s+$", "")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import csv
-import os
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from ordersmith.operators import uploads
 from ordersmith.sources import landed as L
 from ordersmith.sources.tables import read_table
@@ -113,29 +114,29 @@ def test_reupload_detection_brute_force(spark):
                    ("landing/uploads/4_d.csv", "landing/uploads/1_a.csv")]
 
 
-def test_positional_folder_reader_and_strict_headers(spark, scratch):
-    import pytest
-
-    from ordersmith.sources.csv_sink import read_csv_folder
-
-    # Made-up uploads: the same two columns, once reordered, once with a BOM.
-    same = f"{scratch}/same"
-    swapped = f"{scratch}/swapped"
-    for folder in (same, swapped):
-        os.makedirs(folder)
-    with open(f"{same}/1_a.csv", "wb") as f:
-        f.write("\ufeffSales,Profit\n1,2\n".encode("utf-8"))
-    with open(f"{same}/2_b.csv", "wb") as f:
-        f.write(b"Sales,Profit\n3,4\n")
-    with open(f"{swapped}/1_a.csv", "wb") as f:
-        f.write(b"Sales,Profit\n1,2\n")
-    with open(f"{swapped}/2_b.csv", "wb") as f:
-        f.write(b"Profit,Sales\n4,3\n")
-    assert read_csv_folder(spark, same).count() == 2
-    rows = read_csv_folder(spark, swapped).collect()
-    assert sorted(tuple(r) for r in rows) == [("1", "2"), ("4", "3")]
-    with pytest.raises(Exception):
-        read_csv_folder(spark, swapped, strict_headers=True).collect()
+def test_uploads_above_the_size_limit(spark, scratch):
+    # Made-up uploads: quoted commas, quotes and line breaks, Latin-1 letters, short, long and blank lines, moved columns.
+    values = ",".join(f"v{i}" for i in range(18))
+    files = {
+        "1_small.csv": STANDARD_HEADER + f"\n{values},1,0,2\n",
+        "2 [large].csv": STANDARD_HEADER + "\r\n" + f'"a, ""b""","x\r\ny",\xe9,"", z \r\n\r\n{values},1,0,2,extra\r\n' * 40,
+        "3_moved.csv": "\xef\xbb\xbfSales,Row ID\n" + "1,2\n3\n" * 300,
+        "4_head.csv": STANDARD_HEADER + "\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(text.encode("latin-1"))
+    fields = F.transform(L.fit_to_header(F.col("fields"), F.col("header")), lambda v: F.replace(v, F.lit("\r\n"), F.lit("\n")))
+    rows = lambda df: sorted(map(tuple, df.select("path", "landed_at", "record_no", fields, "header").collect()))
+    expected = rows(L.parse_records(L.read_landing_folder(spark, scratch)))
+    setting = "spark.sql.sources.binaryFile.maxLength"
+    given = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, 300)
+        assert rows(L.read_records(spark, scratch)) == expected and len(expected) == 2 + 81 + 601 + 1
+    finally:
+        spark.conf.set(setting, given)
+    assert rows(L.read_records(spark, scratch)) == rows(L.read_records(spark, scratch, whole_bytes=0)) == expected
 
 
 def test_drop_repeats_keeps_one_copy_per_chunk(spark):
