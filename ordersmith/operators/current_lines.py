@@ -13,6 +13,12 @@ from ordersmith.operators.cleaning import evaluated_once, typed_columns, valid_r
 from ordersmith.spec import RETAIL, RetailSpec
 
 
+def current_schema(spec: RetailSpec = RETAIL) -> str:
+    """Columns and types of the table of current lines."""
+    kinds = dict.fromkeys(spec.numeric, "double") | dict.fromkeys(spec.date_columns, "date")
+    return ", ".join(f"{c} {kinds.get(c, 'string')}" for c in (*spec.columns, spec.source_column))
+
+
 def _newest(versions: DataFrame, spec: RetailSpec) -> DataFrame:
     key, upload = spec.columns[0], F.col(spec.source_column)
     number = F.regexp_extract(upload, r"^uploads/([0-9]+)", 1).try_cast("decimal(38,0)")

@@ -9,6 +9,8 @@ map partition's top k before shuffling, so no task ever ranks a whole group.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,3 +170,41 @@ def refresh_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     ]
     figures = [f"{figure}_{side}" for figure in ("lines", "sales", "profit") for side in ("before", "after")]
     return sides[0].join(sides[1], month, "full").na.fill(0, figures).select(*month, *figures)
+
+
+# Columns of a drill-down dashboard, from coarse to fine.
+DRILL_DOWN = {
+    "time_level": {"year": "Order_Year", "month": "Order_Month"},
+    "place_level": {"region": "Region", "state": "State"},
+    "product_level": {"category": "Category", "sub_category": "Sub_Category"},
+}
+
+
+def dashboard_cube(df: DataFrame) -> DataFrame:
+    """Lines, orders, customers, sales and profit for every choice of period, place and product level.
+
+    Lines shrink to one row per finest group before the 27 choices multiply them, and
+    orders and customers to one row per finest group and id.  An id counts once in each
+    group of each choice.
+    """
+    columns = [c for levels in DRILL_DOWN.values() for c in levels.values()]
+    cuts = [[list(levels.values())[:depth] for depth in range(3)] for levels in DRILL_DOWN.values()]
+    sets = [[F.col(c) for part in choice for c in part] for choice in product(*cuts)]
+    chosen = [
+        F.when(F.grouping(fine) == 0, fine_name).when(F.grouping(coarse) == 0, coarse_name).otherwise("all").alias(name)
+        for name, levels in DRILL_DOWN.items() for (coarse_name, coarse), (fine_name, fine) in [levels.items()]
+    ]
+    keys = [*DRILL_DOWN, *columns]
+    zero = F.lit(0).cast("bigint")
+
+    finest = df.groupBy(*columns).agg(F.count("*").alias("n"), F.sum("Sales").alias("s"), F.sum("Profit").alias("p"))
+    sums = finest.groupingSets(sets, *columns).agg(*chosen, F.sum("n").alias("lines"), F.sum("s").alias("sales"), F.sum("p").alias("profit")) \
+        .select(*keys, "lines", zero.alias("orders"), zero.alias("customers"), "sales", "profit")
+
+    ids = df.select(*columns, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in ("Order_ID", "Customer_ID")]))).where("id is not null").distinct()
+    once = ids.groupingSets([[*choice, F.col("kind"), F.col("id")] for choice in sets], *columns, "kind", "id").agg(*chosen)
+    counts = once.groupBy(*keys).agg(F.count_if(F.col("kind") == "Order_ID").alias("orders"), F.count_if(F.col("kind") == "Customer_ID").alias("customers")) \
+        .select(*keys, zero.alias("lines"), "orders", "customers", F.lit(0.0).alias("sales"), F.lit(0.0).alias("profit"))
+    figures = ("lines", "orders", "customers", "sales", "profit")
+    return sums.unionByName(counts).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in figures])

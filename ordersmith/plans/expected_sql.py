@@ -398,3 +398,37 @@ ran AS (SELECT DISTINCT burst, run_id FROM numbered WHERE run_id IS NOT NULL)"""
   CAST((SELECT count(*) FROM ran WHERE ran.burst = bursts.burst) AS BIGINT) AS runs,
   CAST(coalesce((SELECT sum(execution_seconds) FROM ran JOIN latest USING (run_id) WHERE ran.burst = bursts.burst), 0) AS BIGINT) AS run_seconds
 FROM bursts""")
+
+# -- drill-down, late arrivals and published outputs ---------------------------
+
+_drill = "CASE WHEN grouping({1}) = 0 THEN '{3}' WHEN grouping({0}) = 0 THEN '{2}' ELSE 'all' END AS {4}"
+_cuts = lambda coarse, fine: f"GROUPING SETS ((), ({coarse}), ({coarse}, {fine}))"
+DASHBOARD_CUBE_SQL = f"""SELECT {_drill.format("Order_Year", "Order_Month", "year", "month", "time_level")},
+  {_drill.format("Region", "State", "region", "state", "place_level")},
+  {_drill.format("Category", "Sub_Category", "category", "sub_category", "product_level")},
+  "Order_Year", "Order_Month", "Region", "State", "Category", "Sub_Category", CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(DISTINCT "Order_ID") AS BIGINT) AS orders, CAST(count(DISTINCT "Customer_ID") AS BIGINT) AS customers,
+  sum("Sales") AS sales, sum("Profit") AS profit
+FROM ({CLEAN_AND_ENRICH_EXACT_SQL})
+GROUP BY {_cuts("Order_Year", "Order_Month")}, {_cuts("Region", "State")}, {_cuts("Category", "Sub_Category")}"""
+_RAW_TIME = "coalesce(TRY_CAST(regexp_extract(source_file, '^uploads/([0-9]+)', 1) AS BIGINT), 0)"
+_ARRIVED = f"""timed AS (SELECT min({_RAW_TIME}) AS ms, {_COLS} FROM order_lines_raw GROUP BY {_COLS})"""
+MONTH_COMPLETENESS_SQL = f"""WITH fence AS (SELECT lower, upper FROM ({EXACT_IQR_FENCES_SQL}) WHERE column_name = 'Sales'),
+{_ARRIVED},
+typed AS (SELECT ms, {_num(f"CASE WHEN Sales NOT IN {_TOKENS} THEN Sales END")} AS s, {_date("Order_Date")} AS o, {_date("Ship_Date")} AS d,
+  {", ".join(f"{_num(_q(c))} AS n{i}" for i, c in enumerate(_NUMERIC))} FROM timed),
+lines AS (SELECT CAST(date_trunc('month', o) AS DATE) AS order_month, CAST(date_trunc('month', make_timestamp(ms * 1000)) AS DATE) AS arrival_month,
+  least(greatest(s, (SELECT lower FROM fence)), (SELECT upper FROM fence)) AS s
+  FROM typed WHERE d >= o AND n0 + n1 + n2 + n3 IS NOT NULL)
+SELECT order_month, arrival_month, CAST((SELECT count(*) FROM lines l WHERE l.order_month = m.order_month AND l.arrival_month <= m.arrival_month) AS BIGINT) AS lines,
+  (SELECT sum(s) FROM lines l WHERE l.order_month = m.order_month AND l.arrival_month <= m.arrival_month) AS sales,
+  (SELECT count_if(l.arrival_month <= m.arrival_month) / count(*) FROM lines l WHERE l.order_month = m.order_month) AS share
+FROM (SELECT DISTINCT order_month, arrival_month FROM lines) m"""
+PUBLISHED_OUTPUT_CHANGES_SQL = _with(_LATEST + """,
+done AS (SELECT l.run_id, l.observed_at, min(i.listed_at) AS listed_at FROM latest l JOIN run_inputs i USING (run_id) WHERE l.state = 'SUCCEEDED' GROUP BY ALL),
+numbered AS (SELECT *, lag(run_id) OVER w AS previous, coalesce(listed_at < lag(listed_at) OVER w, false) AS rollback FROM done
+  WINDOW w AS (ORDER BY observed_at, run_id)),
+gained AS (SELECT run_id, object_key FROM numbered JOIN run_inputs USING (run_id) EXCEPT SELECT n.run_id, object_key FROM numbered n JOIN run_inputs i ON i.run_id = n.previous),
+lost AS (SELECT n.run_id, object_key FROM numbered n JOIN run_inputs i ON i.run_id = n.previous EXCEPT SELECT run_id, object_key FROM run_inputs)""",
+                                       """SELECT run_id, observed_at AS published_at, object_key, change, rollback FROM numbered
+JOIN (SELECT *, 'gained' AS change FROM gained UNION ALL SELECT *, 'lost' FROM lost) USING (run_id)""")

@@ -9,11 +9,13 @@ exact-quartile fences, so they are repeatable from run to run; the
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith.operators import (
-    backlog, cleaning, current_lines, customers, dashboards, drift, enrich, labels, outliers, profiling, reports, runs,
-    schema, uploads,
+    backlog, cleaning, completeness, customer_counts, customers, dashboards, drift, enrich, labels, outliers, profiling,
+    publishing, repair, reports, runs, schema, upload_drift, uploads,
 )
 from ordersmith.plans.enrich_job import (
     ENRICHED_DDL, EnrichedTable, enrich_clean, prepare_raw,
@@ -25,6 +27,9 @@ from ordersmith.sources.tables import read_raw_with_uid, read_table
 from ordersmith.spec import RETAIL
 from ordersmith.streaming.incremental import start_incremental
 from ordersmith.streaming.ingest import landed_stream_from_table, read_ingested, start_ingest
+from ordersmith.streaming.order_tables import (
+    raw_stream, read_current_lines, read_daily_customers, start_current_lines, start_daily_customers,
+)
 from ordersmith.streaming.refresh import start_refresh
 from ordersmith.streaming.run_states import read_run_states, snapshot_stream_from_table, start_run_state_upserts
 from ordersmith.streaming.validation import read_file_validation, start_file_validation
@@ -35,6 +40,9 @@ REQUESTS = "upload_requests"
 RUN_STATES = "job_run_states"
 RUN_INPUTS = "run_inputs"
 
+#: Setting with the secret behind customer names in the public dataset.
+PUBLIC_SECRET = "spark.ordersmith.publicSecret"
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_raw(read_table(spark, folder, RAW))
@@ -393,6 +401,32 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_retention(_clean(spark, folder))
 
 
+def customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many customers ordered in each span of months, from the daily summaries that uploads add to."""
+    base = scratch_path(spark, "daily_customers")
+    start_daily_customers(raw_stream(spark, f"{folder}/{RAW}[.]parquet"), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return customer_counts.customers_per_period(read_daily_customers(spark, f"{base}/table"))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, orders and customers for every mix of period, place and product level, totals included."""
+    return dashboards.dashboard_cube(_exact_enriched(spark, folder))
+
+
+def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each order month had arrived by the end of each later month."""
+    return completeness.month_completeness(_raw(spark, folder))
+
+
+def public_sales_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table as it may be published, in a folder of its own.
+
+    The secret behind the customers' names comes from ``PUBLIC_SECRET``; without it, each call draws a new one.
+    """
+    secret = spark.conf.get(PUBLIC_SECRET, None) or secrets.token_hex(32)
+    return stage(publishing.public_sales_dataset(_exact_enriched(spark, folder), secret), "public_sales")
+
+
 def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How the waiting uploads would change each month's figures; nothing published changes."""
     old = stage(_distinct(spark, folder), "distinct_rows")
@@ -421,8 +455,18 @@ def fill_missing_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest valid version of every order line."""
-    return current_lines.current_order_lines(_raw(spark, folder))
+    """The newest valid version of every order line, from the table that each upload updates."""
+    base = scratch_path(spark, "current_lines")
+    start_current_lines(raw_stream(spark, f"{folder}/{RAW}[.]parquet"), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return read_current_lines(spark, f"{base}/table")
+
+
+def repair_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines won back from quarantine; the repaired cells and the rows that stay bad are kept beside them."""
+    repairs = repair.repair_bad_rows(quarantine_bad_rows(spark, folder))
+    stage(repairs.cells, "repaired_cells")
+    stage(repairs.remaining, "still_quarantined")
+    return stage(repairs.lines, "repaired_lines")
 
 
 # -- writing the output ---------------------------------------------------
@@ -480,6 +524,12 @@ def upload_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.upload_manifest(read_table(spark, folder, LANDED))
 
 
+def upload_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the numbers of each landed upload stray from the clean rows known so far."""
+    landed = read_table(spark, folder, LANDED)
+    return upload_drift.upload_drift_check(landed, landed_src.csv_scan_folder(landed), _clean(spark, folder))
+
+
 # -- runs and requests ----------------------------------------------------
 
 def run_latest_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -532,6 +582,11 @@ def upload_ready_time(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, REQUESTS), read_table(spark, folder, RUN_INPUTS), read_table(spark, folder, RUN_STATES))
 
 
+def published_output_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads that each successful run added to or removed from the published output."""
+    return runs.published_output_changes(runs.run_latest_state(read_table(spark, folder, RUN_STATES)), read_table(spark, folder, RUN_INPUTS))
+
+
 def upload_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads requested in quick succession, and the runs that one run per burst would have saved."""
     return runs.upload_bursts(read_table(spark, folder, REQUESTS), runs.run_latest_state(read_table(spark, folder, RUN_STATES)))

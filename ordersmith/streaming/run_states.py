@@ -5,22 +5,17 @@ table and written as the next version, ``version=<batch id>``.  Merging is a
 per-run maximum (latest observation, most advanced state on a tie), so it is
 associative and idempotent: re-running a batch after a failure, or merging
 snapshots in any grouping, gives the same table as one pass over all of them.
-A batch reads only versions older than itself, so it never reads the folder
-it overwrites.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersmith.operators.runs import LATEST_COLUMNS, merge_run_states, run_latest_state
-from ordersmith.session import is_missing
 from ordersmith.streaming.ingest import ANY_AGE
+from ordersmith.streaming.versions import read_latest, write_next
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -30,46 +25,17 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("execution_seconds", T.LongType()),
 ])
 
-_VERSION = re.compile(r"/version=(\d+)/")
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    try:
-        files = spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path).inputFiles()
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return []
-    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
-
-
-def read_run_states(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The latest version of the run-state table (older than ``before``), or None if there is none."""
-    versions = [v for v in _versions(spark, table_path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{table_path.rstrip('/')}/version={versions[-1]}") \
-        .select(*LATEST_COLUMNS)
-
 
-def _previous(spark: SparkSession, table_path: str, version: int) -> DataFrame | None:
-    """The version just before ``version``; batch ids are consecutive, so it is
-    usually ``version - 1`` and found without listing the table."""
-    try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(
-            f"{table_path.rstrip('/')}/version={version - 1}").select(*LATEST_COLUMNS)
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return read_run_states(spark, table_path, before=version)
+def read_run_states(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The latest version of the run-state table, or None if there is none."""
+    latest = read_latest(spark, table_path, SNAPSHOT_SCHEMA)
+    return latest.select(*LATEST_COLUMNS) if latest else None
 
 
 def upsert_run_states(snapshots: DataFrame, table_path: str, version: int) -> None:
     """Merge ``snapshots`` into the table and write the result as ``version``."""
-    spark = snapshots.sparkSession
-    current = _previous(spark, table_path, version)
-    merged = run_latest_state(snapshots) if current is None else merge_run_states(current, snapshots)
-    merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={version}")
+    write_next(snapshots.sparkSession, table_path, SNAPSHOT_SCHEMA, version,
+               lambda current: merge_run_states(current, snapshots) if current else run_latest_state(snapshots))
 
 
 def start_run_state_upserts(snapshot_stream: DataFrame, table_path: str, checkpoint_path: str,

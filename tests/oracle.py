@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("order_lines_raw", "landed_files", "upload_requests", "job_run_states")
+TABLES = ("order_lines_raw", "landed_files", "upload_requests", "job_run_states", "run_inputs")
 
 
 def data_dir(name: str) -> str:
