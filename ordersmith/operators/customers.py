@@ -11,20 +11,28 @@ from ordersmith.operators.outliers import exact_quantiles
 from ordersmith.session import stage
 
 
+#: Products of one order that a task pairs with the rest of the order.
+BLOCK_PRODUCTS = 1_000
+
+
 def products_bought_together(clean: DataFrame) -> DataFrame:
     """Pairs of products in the same order, with their lift over chance.
 
     Each order's products are made distinct and written once; the pairs come
     from joining that narrow table with itself by order, so a pair is counted
-    where its order lies and only counts are shuffled again.
+    where its order lies and only counts are shuffled again.  An order with very many
+    products, such as one that stands for a missing number, is dealt out in blocks.
     """
     baskets = stage(
         clean.where(F.col("Order_ID").isNotNull() & F.col("Product_ID").isNotNull())
         .select("Order_ID", "Product_ID").distinct(), "baskets")
     total = baskets.select("Order_ID").distinct().count()
     sizes = baskets.groupBy("Product_ID").agg(F.count(F.lit(1)).alias("n"))
-    a, b = (baskets.select("Order_ID", F.col("Product_ID").alias(f"product_{side}")) for side in "ab")
-    pairs = a.join(b, "Order_ID").where(F.col("product_a") < F.col("product_b")) \
+    large = baskets.groupBy("Order_ID").agg(F.ceil(F.count("*") / BLOCK_PRODUCTS).alias("blocks")).where("blocks > 1")
+    blocked = stage(baskets.join(large, "Order_ID", "left").na.fill(1, ["blocks"]), "baskets")
+    a = blocked.select("Order_ID", F.pmod(F.xxhash64("Product_ID"), "blocks").alias("block"), F.col("Product_ID").alias("product_a"))
+    b = blocked.select("Order_ID", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), F.col("Product_ID").alias("product_b"))
+    pairs = a.join(b, ["Order_ID", "block"]).where(F.col("product_a") < F.col("product_b")) \
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     for side in "ab":
         pairs = pairs.join(sizes.select(F.col("Product_ID").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")),

@@ -62,17 +62,17 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_distinct(_distinct(spark, folder))
 
 
-def _clean_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean rows written once for this call, for reports that read them several times."""
-    return stage(_clean(spark, folder), "clean_rows")
+def _clean_staged(spark: SparkSession, folder: str, columns: tuple[str, ...] = RETAIL.columns) -> DataFrame:
+    """``columns`` of the clean rows written once for this call, for reports that read them several times."""
+    return stage(_clean(spark, folder).select(*columns), "clean_rows")
 
 
 def _fences(spark: SparkSession, folder: str) -> outliers.FenceTable:
-    return outliers.iqr_fences(_clean_staged(spark, folder), exact=True)
+    return outliers.iqr_fences(_clean_staged(spark, folder, RETAIL.clipped), exact=True)
 
 
-def _exact(spark: SparkSession, folder: str) -> EnrichedTable:
-    clean = _clean_staged(spark, folder)
+def _exact(spark: SparkSession, folder: str, columns: tuple[str, ...] = RETAIL.columns) -> EnrichedTable:
+    clean = _clean_staged(spark, folder, columns)
     fences = outliers.iqr_fences(clean, exact=True)
     return EnrichedTable(clean, fences, enrich_clean(clean, fences))
 
@@ -86,6 +86,11 @@ def _exact_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return _exact(spark, folder).enriched
 
 
+def _measures(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
+    """The enriched rows with their numbers, dates and derived columns, and of the other columns only ``labels``."""
+    return _exact(spark, folder, (*labels, *RETAIL.date_columns, *RETAIL.numeric)).enriched
+
+
 # -- cleaning steps ----------------------------------------------------------
 
 def drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +219,7 @@ def segment_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Q1 and Q3 of Sales, Profit and Quantity over the clean lines."""
-    return outliers.quartile_frame(spark, outliers.exact_quantiles(_clean_staged(spark, folder), RETAIL.clipped))
+    return outliers.quartile_frame(spark, outliers.exact_quantiles(_clean_staged(spark, folder, RETAIL.clipped), RETAIL.clipped))
 
 
 def approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,14 +245,14 @@ def winsorize(spark: SparkSession, folder: str) -> DataFrame:
 
 def clip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per clipped column, the sketch fences and how many values lie beyond them."""
-    clean = _clean_staged(spark, folder)
+    clean = _clean_staged(spark, folder, RETAIL.clipped)
     return outliers.clip_report(clean, outliers.iqr_fences(clean))
 
 
 def exact_clip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per clipped column, the exact fences and how many values lie beyond them."""
-    table = _exact(spark, folder)
-    return outliers.clip_report(table.clean, table.fences)
+    clean = _clean_staged(spark, folder, RETAIL.clipped)
+    return outliers.clip_report(clean, outliers.iqr_fences(clean, exact=True))
 
 
 def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,12 +286,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, stddev, min and max of the core measures."""
-    return reports.numeric_summary(_exact_enriched(spark, folder))
+    return reports.numeric_summary(_measures(spark, folder))
 
 
 def revenue_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched lines per revenue band."""
-    return reports.value_counts(_exact_enriched(spark, folder), "Revenue_Band")
+    return reports.value_counts(_measures(spark, folder), "Revenue_Band")
 
 
 def discount_band_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +301,7 @@ def discount_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def loss_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched lines per loss flag."""
-    return reports.value_counts(_exact_enriched(spark, folder), "Is_Loss")
+    return reports.value_counts(_measures(spark, folder), "Is_Loss")
 
 
 def year_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +316,7 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of the derived columns that can be NULL."""
-    return reports.null_counts(_exact_enriched(spark, folder))
+    return reports.null_counts(_measures(spark, folder))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,32 +328,32 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders, sales, profit and margin per order month."""
-    return dashboards.monthly_sales_trend(_exact_enriched(spark, folder))
+    return dashboards.monthly_sales_trend(_measures(spark, folder, "Order_ID"))
 
 
 def category_profitability(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit, loss lines and margin per category and sub-category."""
-    return dashboards.category_profitability(_exact_enriched(spark, folder))
+    return dashboards.category_profitability(_measures(spark, folder, "Category", "Sub_Category"))
 
 
 def region_state_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, customers, sales and profit per region and state."""
-    return dashboards.region_state_sales(_exact_enriched(spark, folder))
+    return dashboards.region_state_sales(_measures(spark, folder, "Region", "State", "Customer_ID"))
 
 
 def segment_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders, customers, sales, profit and mean discount per segment."""
-    return dashboards.segment_sales(_exact_enriched(spark, folder))
+    return dashboards.segment_sales(_measures(spark, folder, "Segment", "Order_ID", "Customer_ID"))
 
 
 def top_products_by_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products per category, ties kept."""
-    return dashboards.top_products_by_sales(_exact_enriched(spark, folder))
+    return dashboards.top_products_by_sales(_measures(spark, folder, "Category", "Product_ID"))
 
 
 def top_customers_by_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with the largest sales, ties kept."""
-    return dashboards.top_customers_by_sales(_exact_enriched(spark, folder))
+    return dashboards.top_customers_by_sales(_measures(spark, folder, "Customer_ID", "Order_ID"))
 
 
 def ship_mode_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,27 +363,27 @@ def ship_mode_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, losses, sales and mean margin per discount and revenue band."""
-    return dashboards.discount_impact(_exact_enriched(spark, folder))
+    return dashboards.discount_impact(_measures(spark, folder))
 
 
 def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose total clipped profit is negative."""
-    return dashboards.loss_making_products(_exact_enriched(spark, folder))
+    return dashboards.loss_making_products(_measures(spark, folder, "Product_ID"))
 
 
 def quarterly_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per quarter with growth against the same quarter a year earlier."""
-    return dashboards.quarterly_yoy_growth(_exact_enriched(spark, folder))
+    return dashboards.quarterly_yoy_growth(_measures(spark, folder))
 
 
 def weekday_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines and sales per weekday."""
-    return dashboards.weekday_order_counts(_exact_enriched(spark, folder))
+    return dashboards.weekday_order_counts(_measures(spark, folder, "Order_ID"))
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines, first and last order, sales and profit per customer."""
-    return dashboards.customer_order_summary(_exact_enriched(spark, folder))
+    return dashboards.customer_order_summary(_measures(spark, folder, "Customer_ID", "Order_ID"))
 
 
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,7 +415,7 @@ def customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, orders and customers for every mix of period, place and product level, totals included."""
-    return dashboards.dashboard_cube(_exact_enriched(spark, folder))
+    return dashboards.dashboard_cube(_measures(spark, folder, "Order_ID", "Customer_ID", "Region", "State", "Category", "Sub_Category"))
 
 
 def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,11 +446,11 @@ def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- labels and versions of order lines -------------------------------------
 
-def standardize_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Every spelling of a label with its standard; the enriched table is written with the standards."""
+def standardize_labels(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every spelling of a label with its standard; the enriched table is written to ``output`` with the standards."""
     table = _exact(spark, folder)
     standards = stage(labels.label_standards(table.clean), "label_standards")
-    stage(labels.with_standard_labels(table.enriched, standards), "standard_enriched")
+    labels.with_standard_labels(table.enriched, standards).write.parquet(output or scratch_path(spark, "standard_enriched"))
     return standards
 
 

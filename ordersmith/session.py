@@ -32,6 +32,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ordersmith/{name}-{uuid.uuid4().hex}"
 
 
+#: Tables that stage() has written in this process and that are still there.
+_staged: list[str] = []
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
@@ -41,10 +45,27 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _staged.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def remove_staged(result: DataFrame) -> int:
+    """Remove the intermediate tables of this process but for those that ``result`` reads; returns how many.
+
+    Call it once a result is written or is itself a staged table.  Other lazy results of
+    the process that are still to be computed would miss their tables.
+    """
+    jvm, conf = result.sparkSession._jvm, result.sparkSession._jsc.hadoopConfiguration()
+    used = result.inputFiles()
+    done = [path for path in _staged if not any(path.rsplit("/", 1)[-1] in file for file in used)]
+    for path in done:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+        _staged.remove(path)
+    return len(done)
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing is there yet, and not for damage or a mismatch."""
     return error.getCondition() == "PATH_NOT_FOUND"

@@ -12,6 +12,7 @@ import pytest
 from ordersmith.operators import completeness, customer_counts, publishing, repair, upload_drift
 from ordersmith.operators.current_lines import current_order_lines
 from ordersmith.plans import queries
+from ordersmith.session import remove_staged, stage
 from ordersmith.sources.tables import read_table
 from ordersmith.spec import EXPORT_COLUMNS, RETAIL
 from ordersmith.streaming import order_tables as kept
@@ -162,3 +163,12 @@ def test_a_line_arrives_with_its_earliest_upload(spark):
     rows = [_line("1", "10", march), _line("1", "10", january), _line("2", "30", march), (*_line("3", "20", 1)[:-1], "by hand")]
     got = {r.arrival_month: tuple(r)[2:] for r in completeness.month_completeness(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
     assert got == {dt.date(1970, 1, 1): (1, 20.0, 1 / 3), dt.date(2024, 1, 1): (2, 30.0, 2 / 3), dt.date(2024, 3, 1): (3, 60.0, 1.0)}
+
+
+def test_staged_tables_go_but_for_those_in_use(spark):
+    first = stage(spark.range(5), "first")
+    second = stage(first.selectExpr("id + 1 AS id"), "second")
+    assert remove_staged(second) >= 1
+    assert second.count() == 5 and remove_staged(second) == 0
+    with pytest.raises(Exception, match="first"):
+        spark.read.parquet(first.inputFiles()[0])

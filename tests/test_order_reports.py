@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from ordersmith.operators import current_lines, dashboards, labels, runs
+from ordersmith.operators import current_lines, customers, dashboards, labels, runs
 from ordersmith.plans import queries
 from ordersmith.plans.etl_job import run_report, run_retail_etl
 from ordersmith.sources.tables import read_table
@@ -84,6 +84,14 @@ def test_products_bought_together(spark, folder, clean):
         assert r.lift == pytest.approx(r.orders * len(baskets) / (single[a] * single[b]))
 
 
+def test_large_orders_are_paired_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(customers, "BLOCK_PRODUCTS", 3)
+    lines = [("o1", f"p{i}") for i in range(10)] + [("o2", "p1"), ("o2", "p2"), ("o3", "p4")]
+    got = {(r.product_a, r.product_b): r.orders for r in customers.products_bought_together(
+        spark.createDataFrame(lines, "Order_ID string, Product_ID string")).collect()}
+    assert got == {pair: 1 + (pair == ("p1", "p2")) for pair in combinations([f"p{i}" for i in range(10)], 2)}
+
+
 def test_customer_retention(spark, folder, clean):
     months = defaultdict(set)
     for r in clean:
