@@ -2,11 +2,11 @@
 
 Each source gets a target number of words.  Among all ways to repeat or drop its
 documents that reach the target, the one closest to the corpus (smallest relative
-entropy) takes document i at the rate ``min(2, exp(lambda * tilt_i))``, where
+entropy) takes document i at the rate ``min(2, exp(lambda * size_i))``, where
 ``lambda`` solves the convex dual problem of the source's word constraint.  Newton
 steps find every source's ``lambda`` at once: each step is one aggregate over a
-compact table of document sizes.  The tilt grows from 1 for short documents to 2
-for long ones, so long documents give way first when a source shrinks.
+compact table of document sizes.  So long documents give way first when a source
+shrinks, and are repeated first when it grows.
 
 Rates become whole copies by systematic rounding inside small blocks of documents
 sorted by size, and two repair steps then move single documents to close what is
@@ -69,13 +69,17 @@ def solve_dual(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """``sources`` with ``multiplier``, at which the rates give each source its target.
 
     Newton steps on the logarithm of the words taken, kept inside a bracket that
-    each step narrows; they stop once every source is within ``TOLERANCE``.
+    each step narrows; they stop once every source is within ``TOLERANCE``.  The first
+    bracket holds the solution: below it, ``x * exp(multiplier * x)`` is too small for
+    any x, and above it every document with a word is taken ``MAX_COPIES`` times.
     """
     target, words, multiplier = F.col("target"), F.col("source_size"), F.col("multiplier")
     ratio = F.when((target > 0) & (words > 0), F.ln(target / words)).otherwise(0.0)
     state = stage(sources.withColumns({
-        "mean_size": words / F.col("docs"), "low": F.least(ratio, F.lit(0.0)), "high": F.lit(math.log(MAX_COPIES)),
-        "multiplier": F.when(target >= F.col("most"), math.log(MAX_COPIES)).otherwise(ratio / 1.5)}), "mix-dual")
+        "mean_size": words / F.col("docs"),
+        "low": F.when((target > 0) & (target < words), -words / (math.e * target)).otherwise(0.0),
+        "high": F.when(target > words, math.log(MAX_COPIES) * words / F.col("docs")).otherwise(0.0),
+        "multiplier": F.when(target >= F.col("most"), math.log(MAX_COPIES) * words / F.col("docs")).otherwise(ratio)}), "mix-dual")
     mass, rate = F.col("size") * F.col("docs"), _rate(multiplier, _tilt())
     gap = F.col("taken") - target
     for _ in range(STEPS):
@@ -96,7 +100,8 @@ def solve_dual(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _tilt() -> Column:
-    return 1.0 + F.col("size") / (F.col("size") + F.col("mean_size"))
+    """The size in units of the source's mean, which keeps the multipliers of all sources alike."""
+    return F.coalesce(F.try_divide(F.col("size"), F.col("mean_size")), F.lit(0.0))
 
 
 def _blocks(docs: DataFrame) -> DataFrame:

@@ -156,6 +156,9 @@ def test_mix_meets_its_targets(spark, documents):
     for row in mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
         assert row.target == pytest.approx(target[row.source]) and abs(row.taken - row.target) <= 0.02 * row.target
     assert mix.filter("taken > 2 * size").isEmpty()
+    # the closest mix has one exponent per source: log(rate) grows with the size, up to the limit of 2 copies
+    exponents = mix.filter("size > 0 and rate < 2").groupBy("source").agg(F.min(F.ln("rate") / F.col("size")).alias("a"), F.max(F.ln("rate") / F.col("size")).alias("b")).collect()
+    assert exponents and all(r.a == pytest.approx(r.b) for r in exponents)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
