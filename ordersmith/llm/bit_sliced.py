@@ -1,7 +1,7 @@
 """Exact top-k search by integer inner product over a bit-sliced index.
 
 Rows are dealt into blocks.  A block stores one bitmap for each bit of each attribute,
-over all its rows.  For a query, the bitmaps are added like numbers written in binary,
+over all its rows; they are built once, and every group of queries gets a copy.  For a query, the bitmaps are added like numbers written in binary,
 64 rows per machine word, which gives the bits of every row's score.  The best rows are
 then picked from the most significant bit downward, and rows that tie at the boundary
 are resolved by their exact score and id.
@@ -34,21 +34,25 @@ def quantized(vector: Column, scale: int = SCALE) -> Column:
 
 
 class BitSlices:
-    """The bitmaps of one block; rows come in the order in which ties are broken."""
-
-    def __init__(self, rows: np.ndarray):
-        self.count = len(rows)
-        self.low = rows.min(axis=0)
-        shifted = (rows - self.low).astype(np.uint64)
-        self.bits = max(1, int(shifted.max()).bit_length())
-        padded = np.zeros((-(-self.count // 64) * 64, rows.shape[1]), np.uint64)
-        padded[: self.count] = shifted
-        planes = (padded.T[:, None, :] >> np.arange(self.bits, dtype=np.uint64)[None, :, None]) & np.uint64(1)
-        self.slices = np.packbits(planes.astype(np.uint8), axis=2, bitorder="little").view(np.uint64)
-        valid = np.zeros(len(padded), np.uint8)
-        valid[: self.count] = 1
+    """The bitmaps of one block of ``count`` rows, by attribute and bit, and what was taken from each attribute."""
+
+    def __init__(self, count: int, low: np.ndarray, slices: np.ndarray):
+        self.low, self.slices, self.bits = low, slices, slices.shape[1]
+        valid = np.zeros(slices.shape[2] * 64, np.uint8)
+        valid[:count] = 1
         self.valid = np.packbits(valid, bitorder="little").view(np.uint64)
 
+    @classmethod
+    def of(cls, rows: np.ndarray) -> BitSlices:
+        """The bitmaps of ``rows``, which come in the order in which ties are broken."""
+        low = rows.min(axis=0)
+        shifted = (rows - low).astype(np.uint64)
+        padded = np.zeros((-(-len(rows) // 64) * 64, rows.shape[1]), np.uint64)
+        padded[: len(rows)] = shifted
+        places = np.arange(max(1, int(shifted.max()).bit_length()), dtype=np.uint64)
+        planes = (padded.T[:, None, :] >> places[None, :, None]) & np.uint64(1)
+        return cls(len(rows), low, np.packbits(planes.astype(np.uint8), axis=2, bitorder="little").view(np.uint64))
+
     def add(self, query: np.ndarray) -> tuple[list[np.ndarray], int]:
         """Bitmaps of every row's score, least significant first, and the constant to add to it."""
         size = np.abs(query)
@@ -116,12 +120,12 @@ def top_scores(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables hold vec_id (bigint) and vector (array of bigint); a query's own
     vec_id is no candidate for it.  Returns query_id, rank, vec_id and score; ties go
     to the smaller vec_id, and with fewer than ``k`` candidates all are returned.
-    Rows without an id, with a null or empty vector, or with a null component take no
-    part; a shorter vector counts as filled up with zeros.  Repeated rows are candidates
+    Rows without an id, with a null vector or with a null component take no part; a
+    shorter vector counts as filled up with zeros, so an empty one scores 0.  Repeated rows are candidates
     each.  Raises ValueError if components are so large that a score could overflow.
     """
     fits = lambda df: df.select("vec_id", "vector").filter(
-        F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull()))
+        F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     rows, queries = fits(rows), fits(queries)
     count, width, largest = _measured(rows)
     asked, asked_width, asked_largest = _measured(queries)
@@ -131,22 +135,28 @@ def top_scores(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     blocks, parts = max(1, math.ceil(count / BLOCK_ROWS)), max(1, math.ceil(asked / BLOCK_QUERIES))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = rows.withColumn("block", deal(blocks)).withColumn("part", every(parts))
-    right = queries.withColumn("part", deal(parts)).withColumn("block", every(blocks))
 
-    def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
+    def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        ids, asking = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+        index = BitSlices.of(matrix(rows["vector"], np.int64, width))
+        return pa.table({"block": rows["block"][:1], "ids": [rows["vec_id"].to_numpy()], "low": [index.low], "slices": [index.slices.tobytes()]})
+
+    def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 3]
-        if len(ids):
-            index = BitSlices(matrix(rows["vector"], np.int64, width))
-            for query, vector in zip(asking, matrix(queries["vector"], np.int64, width), strict=True):
+        for row in range(index.num_rows):  # one, or none
+            ids, low = (index[name][row].values.to_numpy() for name in ("ids", "low"))
+            slices = np.frombuffer(index["slices"][row].as_buffer(), np.uint64).reshape(width, -1, -(-len(ids) // 64))
+            block = BitSlices(len(ids), low, slices)
+            for query, vector in zip(queries["vec_id"].to_numpy(), matrix(queries["vector"], np.int64, width), strict=True):
                 own, after = np.searchsorted(ids, query), np.searchsorted(ids, query, "right")
-                best, scores = index.top(vector, k + max(0, after - own - 1), own if own < after else -1)
+                best, scores = block.top(vector, k + max(0, after - own - 1), own if own < after else -1)
                 keep = np.flatnonzero(ids[best] != query)
                 found.append([np.full(len(keep), query), ids[best][keep], scores[keep]])
         return pa.table({name: np.concatenate([f[i] for f in found]) for i, name in enumerate(("query_id", "vec_id", "score"))})
 
+    index = rows.withColumn("block", deal(blocks)).groupBy("block").applyInArrow(build, "block int, ids array<long>, low array<long>, slices binary")
+    left = index.withColumn("part", every(parts))
+    right = queries.withColumn("part", deal(parts)).withColumn("block", every(blocks))
     pairs = left.groupBy("block", "part").cogroup(right.groupBy("block", "part"))
     return nearest(pairs.applyInArrow(search, "query_id long, vec_id long, score long"), k)
 
@@ -154,8 +164,8 @@ def top_scores(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def quantized_search(vectors: DataFrame, queries: Column, k: int, scale: int = SCALE) -> DataFrame:
     """``top_scores`` over the quantised embeddings of a table (vec_id, embedding).
 
-    ``queries`` tells which rows ask.  Vectors that are null, empty or hold null or
-    non-finite components take no part.
+    ``queries`` tells which rows ask.  Vectors that are null or hold null or non-finite
+    components take no part.
     """
     valid = vectors.select("vec_id", "embedding").filter(finite(F.col("embedding")))
     rows = valid.select("vec_id", quantized(F.col("embedding"), scale).alias("vector"))

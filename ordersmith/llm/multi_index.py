@@ -6,9 +6,11 @@ A query walks the pairs of centroids by the sum of their two distances, kept in
 until it has seen enough of the index, and the entries of the cells on its way are
 ranked by their exact inner product.
 
-Cells are packed into blocks of bounded size, a large cell into several; a query only
-goes to the blocks on its way.  How far to walk is measured on the sample: far enough
-to meet ``RECALL`` of the true neighbours there.
+Cells are packed into blocks of bounded size, a large cell into several.  A query only
+goes to the blocks on its way, and a block is only copied as often as its queries need.
+The codebooks grow with the table, so that a cell stays about as small as a block.  How
+far to walk is measured on the sample: far enough to meet ``RECALL`` of the true
+neighbours there.
 """
 
 from __future__ import annotations
@@ -24,10 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.llm.vectors import finite, matrix, nearest
+from ordersmith.session import stage
 
+#: The codebooks are fitted on this many rows, or on ``ROWS_PER_CENTROID`` for each centroid if that is more.
 SAMPLE_ROWS = 10_000
+ROWS_PER_CENTROID = 64
 SAMPLE_QUERIES = 300
-CENTROIDS = 32
+#: Fewest and most centroids of a codebook.
+CENTROIDS = (32, 256)
 RECALL = 0.96
 BLOCK_ROWS = 8_192
 BLOCK_QUERIES = 2_048
@@ -108,13 +114,15 @@ def _walk_share(index: MultiIndex, sample: np.ndarray, k: int) -> float:
     return float(min(1.0, np.quantile(np.concatenate(needed), RECALL)))
 
 
-def fit_index(vectors: DataFrame, width: int, k: int) -> MultiIndex:
-    """Codebooks from at most ``SAMPLE_ROWS`` rows of ``vectors`` (vec_id, vector)."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()
+def fit_index(vectors: DataFrame, count: int, width: int, k: int) -> MultiIndex:
+    """Codebooks for the ``count`` rows of ``vectors`` (vec_id, vector), from a sample of 10,000 to 16,384 of them."""
+    least, most = CENTROIDS
+    centroids = min(most, max(least, math.isqrt(count // BLOCK_ROWS)))
+    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE_ROWS, ROWS_PER_CENTROID * centroids)).select("vector").toArrow()
     sample = np.unique(matrix(rows["vector"], np.float64, width), axis=0)
     sample = np.random.default_rng(7).permutation(sample)
     half = width // 2
-    index = MultiIndex(_codebook(sample[:, :half], CENTROIDS), _codebook(sample[:, half:], CENTROIDS))
+    index = MultiIndex(_codebook(sample[:, :half], centroids), _codebook(sample[:, half:], centroids))
     index.share = _walk_share(index, sample, k)
     return index
 
@@ -136,7 +144,7 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    index = fit_index(rows, width, k)
+    index = fit_index(rows, count, width, k)
     fitted = spark.sparkContext.broadcast(index)
     given = f"vec_id long, vector {rows.schema['vector'].dataType.simpleString()}"
 
@@ -150,7 +158,7 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     index.weight = np.zeros(len(index.first) * len(index.second), np.int64)
     index.blocks = np.zeros((len(index.weight), 2), np.int64)
     last, room = -1, 0
-    for cell, n, different in sorted(sizes):  # at most CENTROIDS ** 2 cells
+    for cell, n, different in sorted(sizes):  # one for each pair of centroids at most
         index.weight[cell] = different
         if n > room:
             last, room = last + 1, BLOCK_ROWS
@@ -159,22 +167,19 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
         room -= min(room, math.ceil(n / index.blocks[cell, 1]))
     known = spark.sparkContext.broadcast(index)
     asking = rows.filter(queries)
-    parts = max(1, math.ceil(asking.count() / BLOCK_QUERIES))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ways: list[tuple[int, int, list[int]]] = []
-            for row, query in enumerate(matrix(pa.chunked_array([batch.column(1)]), np.float64, width) if batch.num_rows else []):
+            ways: list[list[tuple[int, list[int]]]] = []
+            for query in matrix(pa.chunked_array([batch.column(1)]), np.float64, width) if batch.num_rows else []:
                 by_block: dict[int, list[int]] = {}
                 for cell in known.value.visited(query):
                     first, filled = known.value.blocks[cell].tolist()
                     for block in range(first, first + filled):
                         by_block.setdefault(block, []).append(cell)
-                ways.extend((row, block, cells) for block, cells in by_block.items())
-            taken = pa.array([way[0] for way in ways], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(taken), batch.column(1).take(taken), pa.array([w[1] for w in ways], pa.int32()), pa.array([w[2] for w in ways], pa.list_(pa.int32()))],
-                ["vec_id", "vector", "block", "cells"])
+                ways.append(list(by_block.items()))
+            kind = pa.map_(pa.int32(), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ways, kind)], ["vec_id", "vector", "ways"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,10 +189,13 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
             spread = np.abs(batch.column(0).to_numpy() * 2_654_435_761 % (1 << 32))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.int32()), pa.array(first + spread % filled, pa.int32())], ["vec_id", "vector", "cell", "block"])
 
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    left = rows.mapInArrow(settle, f"{given}, cell int, block int").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    right = asking.mapInArrow(route, f"{given}, block int, cells array<int>").withColumn("part", part)
+    routed = stage(asking.mapInArrow(route, f"{given}, ways map<int, array<int>>"), "queries")
+    needed = routed.select(F.explode(F.map_keys("ways")).alias("block")).groupBy("block").agg(
+        F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("parts"))
+    left = rows.mapInArrow(settle, f"{given}, cell int, block int").join(needed, "block").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    right = routed.select("vec_id", "vector", F.explode("ways").alias("block", "cells")).join(needed, "block").withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).drop("parts")
 
     def rank(entries: pa.Table, queries_in: pa.Table) -> pa.Table:
         empty = pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})

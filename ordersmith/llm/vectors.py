@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 
 def finite(vector: Column) -> Column:
-    """Whether a vector is not null, not empty, and free of null, NaN and infinite components."""
+    """Whether a vector is not null and free of null, NaN and infinite components."""
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
-    return F.coalesce(vector.isNotNull() & (F.size(vector) > 0) & fine, F.lit(False))
+    return F.coalesce(fine, F.lit(False))
 
 
 def matrix(column: pa.ChunkedArray, kind: type, width: int) -> np.ndarray:

@@ -46,6 +46,22 @@ def test_exact_search_keeps_large_components(spark):
             bit_sliced.quantized_search(table(rows * large), F.col("vec_id") % 20 == 0, 20)
 
 
+def test_empty_vectors_score_zero(spark):
+    vectors = spark.createDataFrame([(0, []), (1, [0.5]), (2, None), (3, [-0.5])], "vec_id long, embedding array<double>")
+    found = bit_sliced.quantized_search(vectors, F.col("vec_id") < 2, 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, 1, 0), (0, 3, 0), (1, 0, 0), (1, 3, -1024)]
+
+
+@pytest.mark.parametrize("module", [bit_sliced, multi_index])
+def test_many_blocks_and_groups_of_queries(spark, monkeypatch, module):
+    rows, vectors = table(spark)
+    search = bit_sliced.quantized_search if module is bit_sliced else multi_index.search
+    whole = search(vectors, F.col("vec_id") % 20 == 0, 20).collect()
+    monkeypatch.setattr(module, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(module, "BLOCK_QUERIES", 40)
+    assert sorted(search(vectors, F.col("vec_id") % 20 == 0, 20).collect()) == sorted(whole)
+
+
 def test_approximate_search_recalls_most(spark):
     rows, vectors = table(spark)
     found = multi_index.search(vectors, F.col("vec_id") % 20 == 0, 20).collect()
