@@ -5,9 +5,12 @@ It starts with one state that every single character returns to.  Then each merg
 ``x y -> xy`` adds its gadget, in order: the state after ``x`` becomes a copy that no
 longer lets ``y`` follow, and an arc ``xy`` is added wherever ``x`` may start and ``y``
 could follow.  What the finished automaton accepts are exactly the token sequences
-that byte-pair encoding produces, one for each word, so a word is encoded by following
-its arcs from left to right, in time proportional to its length.  Decoding emits the
-labels of the arcs.
+that byte-pair encoding produces, one for each word.
+
+A second table reads the letters of a word and names the tokens that end at each one.
+Just one of them has an arc from the state at its start, since the letters up to there
+are a word with one encoding, too.  So a word is encoded in a single pass from left to
+right, in time proportional to its length.  Decoding emits the labels of the arcs.
 
 The arcs a state lost are kept, not those it has: numbered along the tree of left
 parts, the tokens lost with one merge form one interval.
@@ -23,6 +26,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -55,12 +59,11 @@ class MergeAutomaton:
         model = spec["model"]
         splits = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         kinds = [n["type"] for n in spec["normalizer"]["normalizers"]]
-        if model["type"] != "BPE" or len(splits) != 1 or kinds != ["NFC", "Replace", "Lowercase"]:
-            raise ValueError("expected a BPE vocabulary with one split pattern, composed and lower-cased texts")
-        self.pattern, self.suffix = splits[0]["pattern"]["Regex"], model["end_of_word_suffix"] or ""
+        self.pattern, self.suffix = splits[0]["pattern"]["Regex"] if len(splits) == 1 else "", model.get("end_of_word_suffix")
+        if model["type"] != "BPE" or not self.pattern or not self.suffix or kinds != ["NFC", "Replace", "Lowercase"]:
+            raise ValueError("expected a BPE vocabulary with one split pattern, a suffix of words, and composed and lower-cased texts")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids: dict[str, int] = model["vocab"]
-        self.longest = max(map(len, self.ids))
         self.labels = [""] * (max(*self.ids.values(), *self.special.values()) + 1)
         for label, i in chain(self.ids.items(), self.special.items()):
             self.labels[i] = label
@@ -111,10 +114,17 @@ class MergeAutomaton:
         self._marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._closed: dict[int, tuple[list[int], list[int]]] = {}
         self._blank = regex.compile(r"\s+")
+        self._ending = ahocorasick.Automaton()  # the tokens that end at each letter
+        for label, token in self.ids.items():
+            if label == self.suffix:
+                continue  # no word is empty
+            last = label.endswith(self.suffix)
+            self._ending.add_word(label, (len(label) - last * len(self.suffix), token, last))
+        self._ending.make_automaton()
         self._words, self._parts = _Memory(self.encode_word), _Memory(self._encode_part)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_split", "_marks", "_closed", "_blank", "_words", "_parts", "_letters")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_split", "_marks", "_closed", "_blank", "_ending", "_words", "_parts", "_letters")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -146,26 +156,24 @@ class MergeAutomaton:
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The only accepted path that spells ``word``."""
         letters = word.encode("utf-8").decode("latin-1").translate(self._letters)
-        size, ids = len(letters), self.ids
-        path, ends, states = [], [0], [0]  # tokens of the path so far, where they end, what they lead to
-        dead = set()  # tokens that were tried at a place and led nowhere
-        reach = min(size, self.longest)
-        while ends[-1] < size:
-            start, state = ends[-1], states[-1]
-            for end in range(start + reach, start, -1):
-                token = ids.get(letters[start:end] + (self.suffix if end == size else ""), -1)
-                if token >= 0 and self.follows(state, token) and (end, token) not in dead:
-                    path.append(token)
-                    ends.append(end)
-                    states.append(self.state_of[token])
-                    reach = min(size - end, self.longest)
-                    break
+        size, end_of_all = len(letters), len(letters) + len(self.suffix)
+        states, arcs = [0] + [-1] * size, [(0, 0)] * (size + 1)  # by letter: the state there, and the arc that leads to it
+        for at, (length, token, last) in self._ending.iter(letters + self.suffix):
+            if last:
+                if at + 1 < end_of_all:
+                    continue  # the word itself holds the suffix's letters
+                end = size
+            elif at + 1 < size:
+                end = at + 1
             else:
-                dead.add((start, path.pop()))
-                ends.pop()
-                states.pop()
-                reach = min(size - ends[-1], self.longest)
-        return tuple(path)
+                continue
+            if states[end] < 0 and self.follows(states[end - length], token):
+                states[end], arcs[end] = self.state_of[token], (end - length, token)
+        path, end = [], size
+        while end:
+            end, token = arcs[end]
+            path.append(token)
+        return tuple(reversed(path))
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text."""

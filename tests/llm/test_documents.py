@@ -82,7 +82,7 @@ def test_encoding_equals_the_library(documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = queries.vocabulary_file()
     library = tokenizers.Tokenizer.from_file(path)
-    texts = [*ODD, words(6, 300), "It's <|endoftext|> ΑΣ ½ ² 日本 é e\u0301 🙂!!! a\x1cb", "aaaaaa hahaha"]
+    texts = [*ODD, words(6, 300), "It's <|endoftext|> ΑΣ ½ ² 日本 é e\u0301 🙂!!! a\x1cb", "aaaaaa hahaha", "a</w>b w></w> </w>", "banana" * 7_000]
     for row, text in zip(bpe.encode_and_decode(documents(*texts), path).orderBy("doc_id").collect(), texts, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert row.token_ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
