@@ -147,28 +147,26 @@ class MergeAutomaton:
             self._closed[state] = (starts, ends)
         return self._closed[state]
 
-    def follows(self, state: int, token: int) -> bool:
-        """Whether ``state`` has an arc labelled with ``token``."""
-        starts, ends = self._lost(state)
-        i = bisect_right(starts, self.place[token]) - 1
-        return i < 0 or self.place[token] >= ends[i]
-
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The only accepted path that spells ``word``."""
         letters = word.encode("utf-8").decode("latin-1").translate(self._letters)
         size, end_of_all = len(letters), len(letters) + len(self.suffix)
         states, arcs = [0] + [-1] * size, [(0, 0)] * (size + 1)  # by letter: the state there, and the arc that leads to it
+        closed, place = self._closed, self.place
         for at, (length, token, last) in self._ending.iter(letters + self.suffix):
+            end = at + 1
             if last:
-                if at + 1 < end_of_all:
+                if end < end_of_all:
                     continue  # the word itself holds the suffix's letters
                 end = size
-            elif at + 1 < size:
-                end = at + 1
-            else:
+            elif end >= size:
                 continue
-            if states[end] < 0 and self.follows(states[end - length], token):
-                states[end], arcs[end] = self.state_of[token], (end - length, token)
+            if states[end] < 0:
+                state, number = states[end - length], place[token]
+                starts, ends = closed.get(state) or self._lost(state)
+                i = bisect_right(starts, number) - 1
+                if i < 0 or number >= ends[i]:  # the state has an arc labelled with the token
+                    states[end], arcs[end] = self.state_of[token], (end - length, token)
         path, end = [], size
         while end:
             end, token = arcs[end]
