@@ -398,6 +398,12 @@ ran AS (SELECT DISTINCT burst, run_id FROM numbered WHERE run_id IS NOT NULL)"""
   CAST((SELECT count(*) FROM ran WHERE ran.burst = bursts.burst) AS BIGINT) AS runs,
   CAST(coalesce((SELECT sum(execution_seconds) FROM ran JOIN latest USING (run_id) WHERE ran.burst = bursts.burst), 0) AS BIGINT) AS run_seconds
 FROM bursts""")
+CONCURRENT_RUNS_SQL = """WITH spans AS (SELECT min(observed_at) AS s, max(observed_at) AS e FROM job_run_states GROUP BY run_id),
+times AS (SELECT s AS t FROM spans UNION SELECT e FROM spans),
+counted AS (SELECT t, (SELECT count(*) FROM spans WHERE s <= t AND t < e) AS runs FROM times),
+changed AS (SELECT t, runs FROM counted QUALIFY runs != lag(runs, 1, 0) OVER (ORDER BY t)),
+periods AS (SELECT t AS period_start, lead(t) OVER (ORDER BY t) AS period_end, CAST(runs AS BIGINT) AS runs FROM changed)
+SELECT * FROM periods WHERE runs > 0"""
 
 # -- drill-down, late arrivals and published outputs ---------------------------
 

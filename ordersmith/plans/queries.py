@@ -597,6 +597,11 @@ def upload_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return runs.upload_bursts(read_table(spark, folder, REQUESTS), runs.run_latest_state(read_table(spark, folder, RUN_STATES)))
 
 
+def concurrent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clean-up runs were active at once, and when, to see where runs should wait for each other."""
+    return runs.concurrent_runs(read_table(spark, folder, RUN_STATES))
+
+
 def daily_upload_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, runs, arrivals and bytes landed per UTC day."""
     return runs.daily_upload_activity(

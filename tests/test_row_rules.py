@@ -61,3 +61,14 @@ def test_bursts_end_after_five_quiet_minutes(spark, scratch):
         f"{scratch}/job_run_states.parquet")
     rows = queries.upload_bursts(spark, scratch).selectExpr("unix_seconds(burst_start)", "unix_seconds(burst_end)", "requests", "runs", "run_seconds")
     assert sorted(map(tuple, rows.collect())) == [(0, 299, 2, 2, 7), (599, 898, 2, 2, 0), (3_590, 3_650, 2, 1, 0), (90_000, 90_000, 1, 1, 7)]
+
+
+def test_runs_that_overlap(spark, scratch):
+    # Made-up runs as (first seen, last seen) in seconds; the fourth is seen once, the fifth starts as the third ends.
+    spans = {"a": (0, 100), "b": (50, 100_000), "c": (60, 70), "d": (65, 65), "e": (70, 80), "f": (300_000, 300_010)}
+    seen = [(run, at) for run, span in spans.items() for at in span] + [("b", 90_000)]
+    spark.createDataFrame(seen, "run_id string, at long").selectExpr("run_id", "timestamp_seconds(at) observed_at").write.parquet(
+        f"{scratch}/job_run_states.parquet")
+    rows = queries.concurrent_runs(spark, scratch).selectExpr("unix_seconds(period_start)", "unix_seconds(period_end)", "runs")
+    assert sorted(map(tuple, rows.collect())) == [
+        (0, 50, 1), (50, 60, 2), (60, 80, 3), (80, 100, 2), (100, 100_000, 1), (300_000, 300_010, 1)]
