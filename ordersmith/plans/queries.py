@@ -409,7 +409,7 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 def customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
     """About how many customers ordered in each span of months, from the daily summaries that uploads add to."""
     base = scratch_path(spark, "daily_customers")
-    start_daily_customers(raw_stream(spark, f"{folder}/{RAW}[.]parquet"), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    start_daily_customers(raw_stream(spark, _stream_path(folder, RAW)), f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return customer_counts.customers_per_period(read_daily_customers(spark, f"{base}/table"))
 
 
@@ -462,7 +462,7 @@ def fill_missing_labels(spark: SparkSession, folder: str) -> DataFrame:
 def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The newest valid version of every order line, from the table that each upload updates."""
     base = scratch_path(spark, "current_lines")
-    start_current_lines(raw_stream(spark, f"{folder}/{RAW}[.]parquet"), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    start_current_lines(raw_stream(spark, _stream_path(folder, RAW)), f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return read_current_lines(spark, f"{base}/table")
 
 
@@ -540,7 +540,7 @@ def upload_drift_check(spark: SparkSession, folder: str) -> DataFrame:
 def run_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current state per run, kept as an upserted table fed by the snapshot log."""
     base = scratch_path(spark, "run_states")
-    stream = snapshot_stream_from_table(spark, folder, glob=f"{RUN_STATES}.parquet")
+    stream = snapshot_stream_from_table(spark, _stream_path(folder, RUN_STATES))
     start_run_state_upserts(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     latest = read_run_states(spark, f"{base}/table")
     return latest if latest is not None else runs.run_latest_state(read_table(spark, folder, RUN_STATES))
@@ -618,8 +618,13 @@ def revenue_bands_of_valid_lines(spark: SparkSession, folder: str) -> DataFrame:
 # Each runs its stream with an available-now trigger over the landed-file
 # listing, then reads back what the sink committed.
 
+def _stream_path(folder: str, name: str) -> str:
+    """The table ``name`` as a wildcard, which streams read whether it is one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
+
+
 def _landed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return landed_stream_from_table(spark, folder, glob=f"{LANDED}.parquet")
+    return landed_stream_from_table(spark, _stream_path(folder, LANDED))
 
 
 def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from ordersmith.operators import outliers
+from ordersmith.plans import queries
 from ordersmith.plans.enrich_job import ENRICHED_DDL, clean_and_enrich, clean_stage
 from ordersmith.sources import csv_sink
 from ordersmith.sources.landed import csv_scan_folder
@@ -132,3 +133,19 @@ def test_refresh_from_prepared_history_tables(spark, tables, scratch):
     got = csv_sink.read_csv(spark, f"{scratch}/out", ENRICHED_DDL)
     expected = clean_and_enrich(history.unionByName(ingested_rows(landed)), exact=True).enriched
     assert _rows(got) == _rows(expected)
+
+
+def _as_folders(spark, path, scratch, *names):
+    """The tables ``names`` of ``path``, each written as a folder of files."""
+    for name in names:
+        read_table(spark, path, name).repartition(2).write.parquet(f"{scratch}/tables/{name}.parquet")
+    return f"{scratch}/tables"
+
+
+def test_uploads_listed_in_several_files_are_streamed(spark, tables, scratch):
+    path = tables("sf0.001")
+    folder = _as_folders(spark, path, scratch, "landed_files", "job_run_states")
+    landed = read_table(spark, path, "landed_files")
+    assert _rows(queries.file_validation_stream(spark, folder)) == _rows(file_validation_counts(landed))
+    assert _rows(queries.ingest_landed_files(spark, folder)) == _rows(ingested_rows(landed))
+    assert _rows(queries.run_latest_state(spark, folder)) == _rows(queries.run_latest_state(spark, path))
