@@ -149,3 +149,10 @@ def test_uploads_listed_in_several_files_are_streamed(spark, tables, scratch):
     assert _rows(queries.file_validation_stream(spark, folder)) == _rows(file_validation_counts(landed))
     assert _rows(queries.ingest_landed_files(spark, folder)) == _rows(ingested_rows(landed))
     assert _rows(queries.run_latest_state(spark, folder)) == _rows(queries.run_latest_state(spark, path))
+
+
+def test_refresh_reads_uploads_listed_in_several_files(spark, tables, scratch):
+    path = tables("sf0.001")
+    folder = _as_folders(spark, path, scratch, "landed_files", "order_lines_raw")
+    keys = lambda at: _rows(queries.refresh_on_arrival(spark, at).select("Row_ID", "Order_ID", "Order_Date"))
+    assert keys(folder) == keys(path)
