@@ -77,19 +77,19 @@ def shingles(text: str, length: int) -> np.ndarray:
     return np.unique(found)
 
 
-def _runs(hashes: np.ndarray) -> np.ndarray:
+def _runs(sketch: np.ndarray) -> np.ndarray:
     """A value for each run of neighbouring values in the sketch."""
-    sketch, found = hashes[:SKETCH], []
-    for size in (RUN, 2)[: 1 + (len(hashes) <= SMALL)]:
+    found = []
+    for size in (RUN, 2)[: 1 + (len(sketch) <= SMALL)]:
         value = np.full(max(0, len(sketch) - size + 1), size, np.uint64)
         for i in range(size if len(value) else 0):
             value = _mix(value * np.uint64(3) + sketch[i : i + len(value)])
         found.append(value)
-    return np.concatenate(found).view(np.int64)
+    return np.unique(np.concatenate(found)).view(np.int64)
 
 
 def _sketches(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole set, its sketch, and the runs of the sketch."""
+    """doc_id, n_shingles, a digest of the whole set, and its sketch."""
     signed = lambda hashes: (hashes[:SKETCH] ^ np.uint64(1 << 63)).view(np.int64)  # in the same order
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +99,10 @@ def _sketches(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     piece.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([signed(s) for s in sets], pa.list_(pa.int64())), pa.array([_runs(s) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "sketch", "runs"])
+                    pa.array([signed(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest binary, sketch array<long>, runs array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest binary, sketch array<long>")
 
 
 def _lists(classes: DataFrame) -> DataFrame:
@@ -113,9 +112,16 @@ def _lists(classes: DataFrame) -> DataFrame:
     lists.  Where many texts vary one original, that is the original, and it is similar
     to all of them even if they aren't to each other.
     """
-    values = classes.select("class", F.explode(F.array_distinct("runs")).alias("value"))
-    several = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
-    lists = stage(values.join(several, "value"), "lists")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_runs(np.array(s, np.int64).view(np.uint64) ^ np.uint64(1 << 63)) for s in batch.column(1).to_pylist()]
+            name = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+            yield pa.RecordBatch.from_arrays([name, pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["class", "value"])
+
+    kind = classes.schema["class"].dataType.simpleString()
+    values = classes.select("class", "sketch").mapInArrow(run, f"class {kind}, value long")
+    lists = stage(values.withColumn("n", F.count("*").over(Window.partitionBy("value"))).filter("n > 1"), "lists")
     return lists.drop("n").join(lists.groupBy("class").agg((-F.sum("n")).alias("alone")), "class")
 
 
@@ -164,7 +170,7 @@ def near_copies(docs: DataFrame, length: int) -> DataFrame:
     worded = known.filter(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     heads = stage(worded.groupBy("digest").agg(F.min("doc_id").alias("class")), "classes")
     classes = worded.join(heads.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("class"), "n_shingles", "sketch", "runs")
+        F.col("doc_id").alias("class"), "n_shingles", "sketch")
     lists = stage(_lists(classes), "lists")
     names = _linked(docs, classes, lists, length)
     named = heads.join(names, heads["class"] == names["node"], "left").select("digest", F.coalesce("component", "class").alias("component_id"))
@@ -182,10 +188,11 @@ def _linked(docs: DataFrame, classes: DataFrame, lists: DataFrame, length: int)
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([shingles(t, length).tobytes() for t in texts], pa.binary())], ["class", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    members = lists.select(F.col("class").alias("doc_id")).distinct()
+    names = stage(lists.select(F.col("class").alias("node"), F.col("class").alias("component")).distinct(), "components")
+    members = names.select(F.col("node").alias("doc_id"))
+    classes = stage(classes.join(members, F.col("class") == F.col("doc_id"), "left_semi"), "classes")
     texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stage(texts.mapInArrow(full, f"class {kind}, shingles binary"), "sets")
-    names = stage(members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")), "components")
 
     def joined(pairs: DataFrame) -> DataFrame:
         """``names`` after joining the components of the similar ones among ``pairs`` (a, b)."""
@@ -241,12 +248,13 @@ def _family_links(named: DataFrame, sets: DataFrame) -> DataFrame:
     member = named.select("class", "component").distinct().join(families, F.col("class") == F.col("node")).select("class", "component", "family")
     member = stage(member.join(sets, "class"), "families")
     sizes = member.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "component"))["component"].alias("largest"))
-    member = member.join(sizes, "family")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    deal, every = F.pmod(F.xxhash64("class"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
-    small = member.filter("component != largest").withColumn("left", deal).withColumn("right", every)
-    whole = member.withColumn("right", deal).withColumn("left", every)
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
+    # families of a single component have nothing to compare
+    member = member.join(sizes.filter("n > largest.n"), "family")
+    lefts, rights = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n") - F.col("largest.n"), F.col("n")))
+    deal, every = lambda n: F.pmod(F.xxhash64("class"), n).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    small = member.filter("component != largest.component").withColumn("left", deal(lefts)).withColumn("right", every(rights))
+    whole = member.withColumn("right", deal(rights)).withColumn("left", every(lefts))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found: set[tuple[object, object]] = set()

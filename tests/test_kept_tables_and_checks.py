@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from math import ceil
@@ -172,3 +173,14 @@ def test_staged_tables_go_but_for_those_in_use(spark):
     assert second.count() == 5 and remove_staged(second) == 0
     with pytest.raises(Exception, match="first"):
         spark.read.parquet(first.inputFiles()[0])
+
+
+def test_shuffle_files_go_with_the_write(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").splitlines() if "shuffle_" in f}
+    before, end = files(), time.time() + 10
+    numbers = stage(spark.range(1000).repartition(4, "id"), "numbers")
+    while files() - before and time.time() < end:  # executors remove them on their own time
+        time.sleep(0.1)
+    assert not files() - before
+    assert numbers.count() == 1000
