@@ -179,13 +179,17 @@ DRILL_DOWN = {
     "product_level": {"category": "Category", "sub_category": "Sub_Category"},
 }
 
+#: Rows of orders and customers that a task of the drill-down dashboard multiplies by the choices of levels, about.
+CUBE_ROWS = 25_000
+
 
 def dashboard_cube(df: DataFrame) -> DataFrame:
     """Lines, orders, customers, sales and profit for every choice of period, place and product level.
 
     Lines shrink to one row per finest group before the 27 choices multiply them, and
     orders and customers to one row per finest group and id.  An id counts once in each
-    group of each choice.
+    group of each choice.  All rows of an id meet in one task, which settles that for
+    about ``CUBE_ROWS`` rows, so its memory doesn't grow with the table.
     """
     columns = [c for levels in DRILL_DOWN.values() for c in levels.values()]
     cuts = [[list(levels.values())[:depth] for depth in range(3)] for levels in DRILL_DOWN.values()]
@@ -203,7 +207,12 @@ def dashboard_cube(df: DataFrame) -> DataFrame:
 
     ids = df.select(*columns, F.inline(F.array(*[
         F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in ("Order_ID", "Customer_ID")]))).where("id is not null").distinct()
-    once = ids.groupingSets([[*choice, F.col("kind"), F.col("id")] for choice in sets], *columns, "kind", "id").agg(*chosen)
+    choices = F.array(*[F.struct(
+        *[F.lit(("all", *levels)[depth]).alias(name) for (name, levels), depth in zip(DRILL_DOWN.items(), depths)],
+        *[F.when(F.lit(place < depth), F.col(c)).alias(c) for levels, depth in zip(DRILL_DOWN.values(), depths) for place, c in enumerate(levels.values())],
+    ) for depths in product(range(3), repeat=len(DRILL_DOWN))])
+    tasks = 2 * df.count() // CUBE_ROWS + 1
+    once = ids.repartition(tasks, "kind", "id").select("kind", "id", F.inline(choices)).distinct()
     counts = once.groupBy(*keys).agg(F.count_if(F.col("kind") == "Order_ID").alias("orders"), F.count_if(F.col("kind") == "Customer_ID").alias("customers")) \
         .select(*keys, zero.alias("lines"), "orders", "customers", F.lit(0.0).alias("sales"), F.lit(0.0).alias("profit"))
     figures = ("lines", "orders", "customers", "sales", "profit")

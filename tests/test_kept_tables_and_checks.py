@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from math import ceil
 
 import pytest
 
-from ordersmith.operators import completeness, customer_counts, publishing, repair, upload_drift
+from ordersmith.operators import completeness, customer_counts, dashboards, publishing, repair, upload_drift
 from ordersmith.operators.current_lines import current_order_lines
 from ordersmith.plans import queries
 from ordersmith.session import remove_staged, stage
@@ -184,3 +185,15 @@ def test_shuffle_files_go_with_the_write(spark):
         time.sleep(0.1)
     assert not files() - before
     assert numbers.count() == 1000
+
+
+def test_tasks_of_the_cube_grow_in_number_not_in_size(spark, tables, monkeypatch):
+    folder = tables("sf0.001")
+    rows = lambda df: sorted(df.drop("sales", "profit").collect(), key=str)
+    whole = rows(queries.dashboard_cube(spark, folder))
+    monkeypatch.setattr(dashboards, "CUBE_ROWS", 100)
+    cube = queries.dashboard_cube(spark, folder)
+    lines = queries.clean_rows(spark, folder).count()
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(kind#\d+, id#\d+, {2 * lines // 100 + 1}\)", plan)
+    assert rows(cube) == whole
