@@ -41,6 +41,7 @@ MARGIN = 0.25
 #: Hubs of each list in the rounds after the first.
 HUBS = (2, 10)
 BLOCK = 512
+NODE_BITS = 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -135,8 +136,11 @@ def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.filter(sizes).filter(both >= (SIMILAR_PERCENT / 100 - MARGIN) * F.size(union)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _verified(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Texts travel and not their sets, which take several times the room.
+    """
 
     def similar(left: np.ndarray, right: np.ndarray) -> bool:
         common = len(np.intersect1d(left, right, assume_unique=True))
@@ -145,10 +149,10 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column(2), batch.column(3)
-            keep = [similar(np.frombuffer(left[i].as_py(), np.uint64), np.frombuffer(right[i].as_py(), np.uint64)) for i in range(batch.num_rows)]
+            keep = [similar(shingles(left[i].as_py(), length), shingles(right[i].as_py(), length)) for i in range(batch.num_rows)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    one, two = (sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab")
+    one, two = (texts.select(F.col("class").alias(name), F.col("text").alias(f"of_{name}")) for name in "ab")
     joined = pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b")
     return joined.mapInArrow(run, pairs.select("a", "b").schema)
 
@@ -169,34 +173,25 @@ def near_copies(docs: DataFrame, length: int) -> DataFrame:
     known = stage(_sketches(docs, length), "sketches")
     worded = known.filter(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     heads = stage(worded.groupBy("digest").agg(F.min("doc_id").alias("class")), "classes")
-    classes = worded.join(heads.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("class"), "n_shingles", "sketch")
-    lists = stage(_lists(classes), "lists")
-    names = _linked(docs, classes, lists, length)
+    sketches = worded.select(F.col("doc_id").alias("class"), "n_shingles", "sketch")
+    lists = stage(_lists(sketches.join(heads, "class", "left_semi")), "lists")
+    names = _linked(docs, sketches, lists, length)
     named = heads.join(names, heads["class"] == names["node"], "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     result = known.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _linked(docs: DataFrame, classes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
+def _linked(docs: DataFrame, sketches: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     """Components (node, component) of the classes that have a similar one in a list."""
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece, texts in text_slices(batch, 1):
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([shingles(t, length).tobytes() for t in texts], pa.binary())], ["class", "shingles"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
     names = stage(lists.select(F.col("class").alias("node"), F.col("class").alias("component")).distinct(), "components")
-    members = names.select(F.col("node").alias("doc_id"))
-    classes = stage(classes.join(members, F.col("class") == F.col("doc_id"), "left_semi"), "classes")
-    texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stage(texts.mapInArrow(full, f"class {kind}, shingles binary"), "sets")
+    classes = stage(_listed(sketches, names), "classes")
+    texts = docs.select(F.col("doc_id").alias("class"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = stage(_listed(texts, names).dropDuplicates(["class"]), "texts")
 
     def joined(pairs: DataFrame) -> DataFrame:
         """``names`` after joining the components of the similar ones among ``pairs`` (a, b)."""
-        links = _verified(stage(_promising(pairs.distinct(), classes), "pairs"), sets)
+        links = _verified(stage(_promising(pairs.distinct(), classes), "pairs"), texts, length)
         one, two = (names.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab")
         return _merged(names, links.join(one, "a").join(two, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
 
@@ -210,7 +205,24 @@ def _linked(docs: DataFrame, classes: DataFrame, lists: DataFrame, length: int)
         others = named.join(hub, "value").filter("component != hub_component")
         nearest = others.groupBy("class", "hub_component").agg(F.min_by("hub", F.struct("hub_alone", "hub")).alias("hub"))  # one stands for its component
         names, done = joined(nearest.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))), hubs
-    return _merged(names, _family_links(_open(lists, names), sets))
+    return _merged(names, _family_links(_open(lists, names), texts, length))
+
+
+def _listed(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The ``rows`` whose class is a node of ``names``.
+
+    Most documents resemble no other.  A bitmap of the hashed nodes, about ``NODE_BITS``
+    bits each, drops nearly all of those before the join shuffles whole texts.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(NODE_BITS * names.count() + 1))
+    bit = F.bitmap_bit_position("place").cast("int")
+    bitmap = names.select(place("node").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = rows.withColumn("place", place("class")).join(F.broadcast(bitmap), F.bitmap_bucket_number("place") == F.col("bucket")).filter(
+        F.getbit(byte, bit % 8) == 1)
+    # nodes are unique; a semi-join would be moved below the bitmap's
+    return likely.join(names.select("node"), F.col("class") == F.col("node")).select(*rows.columns)
 
 
 def _nearest(lists: DataFrame) -> DataFrame:
@@ -236,7 +248,7 @@ def _merged(names: DataFrame, links: DataFrame) -> DataFrame:
     return stage(names.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component")), "components")
 
 
-def _family_links(named: DataFrame, sets: DataFrame) -> DataFrame:
+def _family_links(named: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Links between components (a, b) whose members meet in a list."""
     named = stage(named, "lists")
     first = named.groupBy("value").agg(F.min("class").alias("b"))
@@ -246,7 +258,7 @@ def _family_links(named: DataFrame, sets: DataFrame) -> DataFrame:
         return spokes
     families = components(spokes).withColumnRenamed("component", "family")
     member = named.select("class", "component").distinct().join(families, F.col("class") == F.col("node")).select("class", "component", "family")
-    member = stage(member.join(sets, "class"), "families")
+    member = stage(member.join(texts, "class"), "families")
     sizes = member.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(
         F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
     # families of a single component have nothing to compare
@@ -256,26 +268,28 @@ def _family_links(named: DataFrame, sets: DataFrame) -> DataFrame:
     small = member.filter("component != largest.component").withColumn("left", deal(lefts)).withColumn("right", every(rights))
     whole = member.withColumn("right", deal(rights)).withColumn("left", every(lefts))
 
+    def sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+        return [shingles(text.as_py(), length) for text in column]
+
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found: set[tuple[object, object]] = set()
         if left.num_rows and right.num_rows:
             one, two = left["component"].to_pylist(), right["all_component"].to_pylist()
-            for i, j in zip(*np.nonzero(_similar_rows(left["shingles"].to_pylist(), right["all_shingles"].to_pylist())), strict=True):
+            for i, j in zip(*np.nonzero(_similar_rows(sets(left["text"]), sets(right["all_text"]))), strict=True):
                 if one[i] != two[j]:
                     found.add((one[i], two[j]))
         both = list(zip(*found, strict=True)) or [(), ()]
         return pa.table({name: pa.array(side, left["component"].type) for name, side in zip("ab", both, strict=True)})
 
-    keys, columns = ("family", "left", "right"), ("family", "left", "right", "component", "shingles")
+    keys, columns = ("family", "left", "right"), ("family", "left", "right", "component", "text")
     blocks_of_all = whole.select(*columns).toDF(*(f"all_{c}" for c in columns)).groupBy(*(f"all_{c}" for c in keys))
     return small.select(*columns).groupBy(*keys).cogroup(blocks_of_all).applyInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _similar_rows(left: list[bytes], right: list[bytes]) -> np.ndarray:
+def _similar_rows(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Which rows of two blocks of sets are similar, from the exact sizes of all intersections."""
-    sides = [[np.frombuffer(row, np.uint64) for row in side] for side in (left, right)]
-    sizes = [np.array([len(row) for row in side]) for side in sides]
-    values = [np.concatenate(side) for side in sides]
+    sizes = [np.array([len(row) for row in side]) for side in (left, right)]
+    values = [np.concatenate(side) for side in (left, right)]
     rows = [np.repeat(np.arange(len(size)), size) for size in sizes]
     common = np.intersect1d(*values)
     shared = np.zeros((len(left), len(right)), np.float32)

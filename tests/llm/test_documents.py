@@ -78,6 +78,21 @@ def test_corpus_keeps_texts_that_only_share_phrases(spark, documents):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [0, 1]
 
 
+def test_only_listed_documents_are_shuffled(spark, capsys):
+    rows = spark.range(2_000).selectExpr("id AS class", "'some text' AS text")
+    names = spark.range(0, 3_000, 100).selectExpr("id AS node", "id AS component")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        listed = near_copies._listed(rows, names)
+        assert sorted(r["class"] for r in listed.collect()) == list(range(0, 2_000, 100))
+        near_copies._listed(rows, names).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Exchange hashpartitioning(class") < plan.index("BroadcastHashJoin")
+
+
 def test_encoding_equals_the_library(documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = queries.vocabulary_file()
