@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordersmith.functions.names import normalize_name
 from ordersmith.operators.schema import MissingColumnsError
@@ -61,6 +63,31 @@ def test_write_twice_keeps_only_the_second_result(spark, scratch):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
 
 
+def test_single_csv_file_is_copied_and_read_in_pieces(spark, scratch, monkeypatch):
+    # Made-up texts in which quotes, commas and line breaks fall on the edges of the pieces.
+    texts = [None, 'a"b', "\n", '"\n"', 'x,\r\n"', " y ", "é\n\n,", '""', "z"]
+    rows = [(i, texts[i % 9], texts[i % 7], i / 7) for i in range(900)]
+    df = spark.createDataFrame(rows, "id int, a string, b string, x double").repartition(3)
+    monkeypatch.setattr(csv_sink, "PIECE", 5000)
+    path = f"{scratch}/out"
+    csv_sink.write_csv(df, path)
+    [name] = [f for f in os.listdir(path) if f.endswith(".csv")]
+    with open(os.path.join(path, name), encoding="utf-8", newline="") as f:
+        assert f.readline() == "id,a,b,x\n"
+    assert os.path.exists(f"{path}/_SUCCESS")
+    sizes = {"spark.sql.files.maxPartitionBytes": "1001b", "spark.sql.files.openCostInBytes": "1b"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        got = csv_sink.read_csv(spark, path, df.schema).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(tuple(r)[:4] for r in got) == rows
+    assert max(Counter(r.task for r in got).values()) < 100
+
+
 def test_column_name_reports(spark, tables):
     path = tables("sf0.001")
     raw = read_table(spark, path, "order_lines_raw")
