@@ -163,6 +163,6 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 started = [value]
             else:
                 records.append(value)
-        yield pa.record_batch([pa.array(records, pa.string())], ["value"])
+        yield pa.record_batch([pa.array(records, values.type)], ["value"])
     if started:
         raise ValueError("a quoted value does not end")
